@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides up to this many rows are shipped whole to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    The check is a bounded ``limit(max_rows + 1).count()``, which stops reading
+    as soon as the bound is exceeded. Larger sides are returned unchanged and
+    the join falls back to a shuffle join, which adaptive execution may still
+    turn into a broadcast from measured sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
