@@ -1,8 +1,11 @@
 """Runnable jobs: each takes a session and the folder of bronze extracts.
 
 These are the entry points a scheduler or notebook calls. Each reads the
-bronze tables it needs from ``bronze_dir`` and returns a DataFrame; jobs that
-load a warehouse create a fresh one under the session's checkpoint folder.
+bronze tables it needs from ``bronze_dir`` and returns a DataFrame. Jobs that
+load a warehouse create a fresh one (and a fresh key-map archive) under the
+session's checkpoint folder; reports about "the warehouse after one refresh"
+are planned straight from the extracts (see ``plans.model``), which gives the
+same rows without writing anything.
 """
 
 from __future__ import annotations
@@ -11,9 +14,24 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import reports
+from salesmart.plans import currency, gold, quality, reports, stores
+from salesmart.plans.loading import (
+    archive_store_duplicates as _archive,
+    load_dimension,
+    load_fact,
+    new_run_id,
+    refresh_warehouse as _refresh,
+)
 from salesmart.plans.model import SilverModel
-from salesmart.sources.bronze import read_all_bronze
+from salesmart.plans.orders import current_order_snapshot as _current
+from salesmart.plans.orders import order_version_history as _history
+from salesmart.plans.profiles import profile
+from salesmart.plans.silver import DIMENSIONS
+from salesmart import schemas as S
+from salesmart.session import new_work_dir
+from salesmart.sources.archive import read_key_map
+from salesmart.sources.bronze import read_all_bronze, read_bronze
+from salesmart.sources.warehouse import Warehouse
 
 
 def _today() -> _dt.date:
@@ -24,7 +42,365 @@ def _model(spark: SparkSession, bronze_dir: str, run_date: _dt.date | None = Non
     return SilverModel(read_all_bronze(spark, bronze_dir), run_date or _today())
 
 
+class _Workspace:
+    """A fresh warehouse and key-map archive for one job run."""
+
+    def __init__(self, spark: SparkSession):
+        root = new_work_dir(spark, "warehouse")
+        self.warehouse = Warehouse(spark, f"{root}/silver")
+        self.archive = f"{root}/store_duplicates.csv"
+
+
+# -- flagship --------------------------------------------------------------
+
+
 def revenue_by_store(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Revenue and orders per store after duplicate stores are merged."""
     m = _model(spark, bronze_dir)
     return reports.revenue_by_store(m.fact(), m.dimension("store"))
+
+
+# -- orders ----------------------------------------------------------------
+
+
+def current_order_snapshot(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The current state of every order after the last extract."""
+    return _current(read_bronze(spark, bronze_dir, "sales_order_header"))
+
+
+def order_version_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """How each order arrived over the extracts."""
+    return _history(read_bronze(spark, bronze_dir, "sales_order_header"))
+
+
+# -- loads -----------------------------------------------------------------
+
+
+def _load_dimension_job(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame:
+    ws = _Workspace(spark)
+    raw = read_bronze(spark, bronze_dir, source)
+    quality.require_valid_schema(source, raw)
+    if source == "store":
+        _archive(raw, ws.archive)
+    load_dimension(ws.warehouse, source, raw, _today(), f"{new_run_id()}-{source}")
+    table = DIMENSIONS[source].table
+    return ws.warehouse.read(table.name, table.schema)
+
+
+def load_dim_address(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "address")
+
+
+def load_dim_credit_card(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "credit_card")
+
+
+def load_dim_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "sales_territory")
+
+
+def load_dim_ship_method(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "ship_method")
+
+
+def load_dim_store(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "store")
+
+
+def load_dim_person(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "person")
+
+
+def load_dim_currency_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _load_dimension_job(spark, bronze_dir, "currency_rate")
+
+
+def load_fact_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Archive the store map, then load FactSales from the current order versions."""
+    ws = _Workspace(spark)
+    orders = read_bronze(spark, bronze_dir, "sales_order_header")
+    customers = read_bronze(spark, bronze_dir, "sales_customer")
+    store = read_bronze(spark, bronze_dir, "store")
+    for name, df in (("sales_order_header", orders), ("sales_customer", customers), ("store", store)):
+        quality.require_valid_schema(name, df)
+    _archive(store, ws.archive)
+    load_fact(ws.warehouse, orders, customers, ws.archive, _today(), f"{new_run_id()}-fact")
+    return ws.warehouse.read(S.FACT_SALES.name, S.FACT_SALES.schema)
+
+
+def _bronze_checked(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
+    bronze = read_all_bronze(spark, bronze_dir)
+    for name, df in bronze.items():
+        quality.require_valid_schema(name, df)
+    return bronze
+
+
+def refresh_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The whole bronze-to-silver refresh; returns the metric rows it logged."""
+    ws = _Workspace(spark)
+    return _refresh(spark, _bronze_checked(spark, bronze_dir), ws.warehouse, ws.archive, _today())
+
+
+def gold_full_view(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Refresh a warehouse, then publish the reporting view over its stored tables."""
+    ws = _Workspace(spark)
+    _refresh(spark, _bronze_checked(spark, bronze_dir), ws.warehouse, ws.archive, _today())
+    tables = {name: ws.warehouse.read(name, spec.schema) for name, spec in S.SILVER_TABLES.items()}
+    return gold.publish_full_view(spark, tables)
+
+
+# -- store keys ------------------------------------------------------------
+
+
+def archive_store_duplicates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """This run's duplicate-store map, also appended to a fresh archive."""
+    ws = _Workspace(spark)
+    _archive(read_bronze(spark, bronze_dir, "store"), ws.archive)
+    return stores.store_duplicate_groups(read_bronze(spark, bronze_dir, "store")).where(
+        "BusinessEntityID != smallest"
+    ).select("BusinessEntityID", "Name", "smallest")
+
+
+def read_store_key_map(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive at ``archive_path`` reduced to one replacement per store."""
+    return read_key_map(spark, archive_path)
+
+
+def store_duplicate_groups(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return stores.store_duplicate_groups(read_bronze(spark, bronze_dir, "store"))
+
+
+def duplicate_card_numbers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return stores.duplicate_card_numbers(read_bronze(spark, bronze_dir, "credit_card"))
+
+
+# -- profiles --------------------------------------------------------------
+
+
+def _profile_job(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame:
+    return profile(source, read_bronze(spark, bronze_dir, source), _today(), "Before")
+
+
+def profile_address(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "address")
+
+
+def profile_credit_card(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "credit_card")
+
+
+def profile_ship_method(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "ship_method")
+
+
+def profile_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "sales_territory")
+
+
+def profile_store(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "store")
+
+
+def profile_person(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "person")
+
+
+def profile_currency_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "currency_rate")
+
+
+def profile_sales_order_header(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _profile_job(spark, bronze_dir, "sales_order_header")
+
+
+def profile_all_columns(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.profile_all_columns(spark, read_all_bronze(spark, bronze_dir))
+
+
+def approx_distinct_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.approx_distinct_profile(read_all_bronze(spark, bronze_dir))
+
+
+def profile_before_after(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Before and After metrics of one refresh into an empty warehouse, side by side.
+
+    After profiles of an empty warehouse's first load are profiles of the
+    clean rows, so both sides are planned from the extracts.
+    """
+    m = _model(spark, bronze_dir)
+    parts = []
+    for source in DIMENSIONS:
+        parts.append(profile(source, m.bronze[source], m.run_date, "Before"))
+        parts.append(profile(source, m.dimension(source), m.run_date, "After"))
+    parts.append(profile("sales_order_header", m.bronze["sales_order_header"], m.run_date, "Before"))
+    parts.append(profile("sales_order_header", m.fact(), m.run_date, "After"))
+    metrics = parts[0]
+    for p in parts[1:]:
+        metrics = metrics.unionByName(p)
+    return quality.profile_before_after(metrics)
+
+
+# -- quality ---------------------------------------------------------------
+
+
+def validate_bronze_schema(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.validate_bronze_schema(spark, read_all_bronze(spark, bronze_dir))
+
+
+def constraint_violations(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.constraint_violations(read_all_bronze(spark, bronze_dir), _today())
+
+
+def orphan_foreign_keys(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.orphan_foreign_keys(_model(spark, bronze_dir).tables())
+
+
+def rejected_rows_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return quality.rejected_rows_report(read_all_bronze(spark, bronze_dir), _today())
+
+
+# -- reports over FactSales ------------------------------------------------
+
+
+def _fact(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _model(spark, bronze_dir).fact()
+
+
+def sales_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    m = _model(spark, bronze_dir)
+    return reports.sales_summary(m.fact(), m.dimension("sales_territory"))
+
+
+def monthly_revenue_by_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.monthly_revenue_by_territory(_fact(spark, bronze_dir))
+
+
+def revenue_pivot_year_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.revenue_pivot_year_month(_fact(spark, bronze_dir))
+
+
+def top_stores_per_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    m = _model(spark, bronze_dir)
+    return reports.top_stores_per_territory(m.fact(), m.dimension("store"))
+
+
+def top_accounts_by_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.top_accounts_by_revenue(_fact(spark, bronze_dir))
+
+
+def running_revenue_by_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.running_revenue_by_territory(_fact(spark, bronze_dir))
+
+
+def monthly_revenue_growth(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.monthly_revenue_growth(_fact(spark, bronze_dir))
+
+
+def account_order_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.account_order_gaps(_fact(spark, bronze_dir))
+
+
+def account_first_last_order(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.account_first_last_order(_fact(spark, bronze_dir))
+
+
+def repeat_purchase_share(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.repeat_purchase_share(_fact(spark, bronze_dir))
+
+
+def cohort_retention(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.cohort_retention(_fact(spark, bronze_dir))
+
+
+def late_shipments(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.late_shipments(_fact(spark, bronze_dir))
+
+
+def order_total_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.order_total_mismatch(_fact(spark, bronze_dir))
+
+
+def order_date_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.order_date_anomalies(_fact(spark, bronze_dir))
+
+
+def expired_card_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    m = _model(spark, bronze_dir)
+    return reports.expired_card_orders(m.fact(), m.dimension("credit_card"))
+
+
+def persons_without_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    m = _model(spark, bronze_dir)
+    return reports.persons_without_orders(m.fact(), m.dimension("person"))
+
+
+def stores_without_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    m = _model(spark, bronze_dir)
+    return reports.stores_without_orders(m.fact(), m.dimension("store"))
+
+
+def bill_ship_address_split(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.bill_ship_address_split(_fact(spark, bronze_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.approx_order_value_quantiles(_fact(spark, bronze_dir))
+
+
+def approx_heavy_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.approx_heavy_accounts(_fact(spark, bronze_dir))
+
+
+def revenue_by_sales_person(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    m = _model(spark, bronze_dir)
+    return reports.revenue_by_sales_person(_current(m.bronze["sales_order_header"]), m.dimension("person"))
+
+
+def online_vs_reseller_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return reports.online_vs_reseller_revenue(current_order_snapshot(spark, bronze_dir))
+
+
+# -- reports over the gold view --------------------------------------------
+
+
+def _view(spark: SparkSession, bronze_dir: str, lookups: list[str]) -> DataFrame:
+    return gold.full_view(_model(spark, bronze_dir).tables(), lookups)
+
+
+def revenue_by_city(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return gold.revenue_by_city(_view(spark, bronze_dir, ["bill_to"]))
+
+
+def sales_by_currency(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return gold.sales_by_currency(_view(spark, bronze_dir, ["currency_rate"]))
+
+
+def sales_rollup_territory_group(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return gold.sales_rollup_territory_group(_view(spark, bronze_dir, ["territory"]))
+
+
+def sales_cube_ship_method_status(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return gold.sales_cube_ship_method_status(_view(spark, bronze_dir, ["ship_method"]))
+
+
+# -- exchange rates --------------------------------------------------------
+
+
+def _rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return _model(spark, bronze_dir).dimension("currency_rate")
+
+
+def duplicate_currency_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return currency.duplicate_currency_rates(_rates(spark, bronze_dir))
+
+
+def daily_rates_filled(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return currency.daily_rates_filled(_rates(spark, bronze_dir))
+
+
+def currency_rate_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return currency.currency_rate_gaps(_rates(spark, bronze_dir))
+
+
+def currency_rate_monthly(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    return currency.currency_rate_monthly(_rates(spark, bronze_dir))

@@ -7,9 +7,11 @@ as DECIMAL(20,4); order counts count fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.cleaning import cast_date, cast_decimal
+
 
 def revenue(col: str = "TotalDue") -> Column:
     return F.sum(col).cast("decimal(20,4)")
@@ -22,3 +24,340 @@ def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     return agg.join(names, agg["StoreID"] == names["_sid"], "left").select(
         "StoreID", "StoreName", "orders", "revenue"
     )
+
+
+def _orders_revenue() -> list[Column]:
+    return [F.count(F.lit(1)).alias("orders"), revenue().alias("revenue")]
+
+
+def order_month(col: str = "OrderDate") -> Column:
+    return F.trunc(F.col(col), "month")
+
+
+def sales_summary(fact: DataFrame, dim_territory: DataFrame) -> DataFrame:
+    """Orders and money totals per order year and territory, with the territory's name."""
+    agg = fact.groupBy(F.year("OrderDate").alias("order_year"), "TerritoryID").agg(
+        F.count(F.lit(1)).alias("orders"),
+        revenue("SubTotal").alias("subtotal"),
+        revenue("TaxAmt").alias("tax"),
+        revenue("Freight").alias("freight"),
+        revenue("TotalDue").alias("revenue"),
+    )
+    names = dim_territory.select(F.col("TerritoryID").alias("_tid"), F.col("Name").alias("TerritoryName"))
+    return agg.join(names, agg["TerritoryID"] == names["_tid"], "left").select(
+        "order_year", "TerritoryID", "TerritoryName", "orders", "subtotal", "tax", "freight", "revenue"
+    )
+
+
+def monthly_revenue_by_territory(fact: DataFrame) -> DataFrame:
+    return (
+        fact.where(F.col("OrderDate").isNotNull())
+        .groupBy(order_month().alias("order_month"), "TerritoryID")
+        .agg(*_orders_revenue())
+    )
+
+
+def revenue_pivot_year_month(fact: DataFrame) -> DataFrame:
+    """One row per year, one revenue column per calendar month, and the year's total."""
+    dated = fact.where(F.col("OrderDate").isNotNull()).select(
+        F.year("OrderDate").alias("order_year"), F.month("OrderDate").alias("m"), "TotalDue"
+    )
+    grid = dated.groupBy("order_year").pivot("m", list(range(1, 13))).agg(revenue())
+    totals = dated.groupBy(F.col("order_year").alias("_y")).agg(revenue().alias("total"))
+    months = [F.col(str(k)).alias(f"m{k:02d}") for k in range(1, 13)]
+    return grid.join(totals, grid["order_year"] == totals["_y"]).select("order_year", *months, "total")
+
+
+def top_stores_per_territory(fact: DataFrame, dim_store: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` stores with the highest revenue in each territory.
+
+    Revenue per (territory, store) is aggregated first; the per-territory
+    ranking is a window whose ``rank <= k`` filter Spark applies per partition
+    before the shuffle, so a territory with many stores still moves only k rows
+    per partition.
+    """
+    agg = (
+        fact.where(F.col("TerritoryID").isNotNull() & F.col("StoreID").isNotNull())
+        .groupBy("TerritoryID", "StoreID")
+        .agg(revenue().alias("revenue"))
+    )
+    w = Window.partitionBy("TerritoryID").orderBy(F.col("revenue").desc_nulls_last(), F.col("StoreID"))
+    top = agg.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    names = dim_store.select(F.col("BusinessEntityID").alias("_sid"), F.col("Name").alias("StoreName"))
+    return top.join(names, top["StoreID"] == names["_sid"], "left").select(
+        "TerritoryID", F.col("rank").cast("int").alias("rank"), "StoreID", "StoreName", "revenue"
+    )
+
+
+def top_accounts_by_revenue(fact: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` accounts with the highest revenue (ties by account, binary order)."""
+    agg = fact.groupBy("AccountNumber").agg(*_orders_revenue())
+    order = [F.col("revenue").desc_nulls_last(), F.col("AccountNumber").asc()]
+    top = agg.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "AccountNumber",
+        "orders",
+        "revenue",
+    )
+
+
+def running_revenue_by_territory(fact: DataFrame) -> DataFrame:
+    """Monthly revenue per territory and the cumulative revenue to date."""
+    monthly = (
+        fact.where(F.col("OrderDate").isNotNull())
+        .groupBy("TerritoryID", order_month().alias("order_month"))
+        .agg(revenue().alias("revenue"))
+    )
+    w = Window.partitionBy("TerritoryID").orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("cumulative_revenue", F.sum("revenue").over(w).cast("decimal(20,4)"))
+
+
+def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Every calendar month from the first to the last order month, with growth over the previous."""
+    monthly = (
+        fact.where(F.col("OrderDate").isNotNull())
+        .groupBy(order_month().alias("order_month"))
+        .agg(*_orders_revenue())
+    )
+    bounds = monthly.agg(F.min("order_month").alias("lo"), F.max("order_month").alias("hi"))
+    calendar = bounds.select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("order_month")
+    )
+    full = calendar.join(monthly, "order_month", "left").select(
+        "order_month", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue"
+    )
+    prev = F.lag("revenue").over(Window.orderBy("order_month"))
+    growth = F.when(
+        F.col("revenue").isNotNull() & F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
+        F.col("revenue").cast("double") / F.col("prev_revenue").cast("double") - 1,
+    )
+    return full.withColumn("prev_revenue", prev).withColumn("growth", growth)
+
+
+def account_order_gaps(fact: DataFrame) -> DataFrame:
+    """Days since the account's previous order, for every dated order.
+
+    Orders are ordered by (OrderDate, SalesOrderID) within an account. To keep
+    a hot account from landing in one window partition, the lag is taken per
+    (account, month); each month's first order then takes the previous
+    non-empty month's last order date from a per-(account, month) summary,
+    whose size is bounded by the calendar.
+    """
+    rows = fact.where(F.col("OrderDate").isNotNull()).select(
+        "AccountNumber", "SalesOrderID", "OrderDate", order_month().alias("_month")
+    )
+    w_in = Window.partitionBy("AccountNumber", "_month").orderBy("OrderDate", "SalesOrderID")
+    rows = rows.withColumn("_prev_in_month", F.lag("OrderDate").over(w_in))
+    month_last = rows.groupBy(F.col("AccountNumber").alias("_acct"), F.col("_month").alias("_m")).agg(
+        F.max("OrderDate").alias("_last")
+    )
+    w_months = Window.partitionBy("_acct").orderBy("_m")
+    carried = month_last.withColumn("_prev_month_last", F.lag("_last").over(w_months)).drop("_last")
+    joined = rows.join(
+        carried, (rows["AccountNumber"] == carried["_acct"]) & (rows["_month"] == carried["_m"]), "left"
+    )
+    prev = F.coalesce(F.col("_prev_in_month"), F.col("_prev_month_last"))
+    return joined.select(
+        "AccountNumber",
+        "SalesOrderID",
+        "OrderDate",
+        prev.alias("prev_order_date"),
+        F.datediff("OrderDate", prev).cast("int").alias("gap_days"),
+    )
+
+
+def account_first_last_order(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("AccountNumber").agg(
+        F.min("OrderDate").alias("first_order_date"),
+        F.max("OrderDate").alias("last_order_date"),
+        *_orders_revenue(),
+        F.count_distinct(order_month()).alias("active_months"),
+    )
+
+
+def repeat_purchase_share(fact: DataFrame) -> DataFrame:
+    per_account = fact.groupBy("TerritoryID", "AccountNumber").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_account.groupBy("TerritoryID")
+        .agg(F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("n") >= 2).alias("repeat_accounts"))
+        .withColumn("repeat_share", F.col("repeat_accounts") / F.col("accounts"))
+    )
+
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Share of each first-order-month cohort that ordered again n months later.
+
+    Works on distinct (account, month) pairs, whose count per account is
+    bounded by the calendar, so no account's rows are ever gathered whole.
+    """
+    active = (
+        fact.where(F.col("OrderDate").isNotNull())
+        .select("AccountNumber", order_month().alias("month"))
+        .distinct()
+    )
+    cohorts = active.groupBy(F.col("AccountNumber").alias("_acct")).agg(F.min("month").alias("cohort_month"))
+    tagged = active.join(cohorts, active["AccountNumber"] == cohorts["_acct"]).select(
+        "AccountNumber",
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+    )
+    sizes = cohorts.groupBy(F.col("cohort_month").alias("_c")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = tagged.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_accounts"))
+    return counts.join(sizes, counts["cohort_month"] == sizes["_c"]).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_accounts",
+        (F.col("active_accounts") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def late_shipments(fact: DataFrame) -> DataFrame:
+    shipped = fact.where(
+        F.col("ShipDate").isNotNull() & F.col("DueDate").isNotNull() & F.col("OrderDate").isNotNull()
+    )
+    late = F.col("ShipDate") > F.col("DueDate")
+    return (
+        shipped.groupBy("ShipMethodID", F.year("OrderDate").alias("order_year"))
+        .agg(
+            F.count(F.lit(1)).alias("shipped"),
+            F.count_if(late).alias("late"),
+            F.avg(F.when(late, F.datediff("ShipDate", "DueDate"))).alias("avg_days_late"),
+        )
+        .select(
+            "ShipMethodID",
+            "order_year",
+            "shipped",
+            "late",
+            (F.col("late") / F.col("shipped")).alias("late_share"),
+            "avg_days_late",
+        )
+    )
+
+
+def order_total_mismatch(fact: DataFrame) -> DataFrame:
+    amounts = ["SubTotal", "TaxAmt", "Freight", "TotalDue"]
+    total = F.col("SubTotal") + F.col("TaxAmt") + F.col("Freight")
+    complete = fact.dropna(subset=amounts)
+    return complete.where(F.col("TotalDue") != total).select(
+        "SalesOrderID", *amounts, (F.col("TotalDue") - total).cast("decimal(13,4)").alias("difference")
+    )
+
+
+def order_date_anomalies(fact: DataFrame) -> DataFrame:
+    """One row per order and date anomaly it shows; comparisons with NULL raise nothing."""
+    checks = [
+        ("ship_before_order", F.col("ShipDate") < F.col("OrderDate")),
+        ("due_before_order", F.col("DueDate") < F.col("OrderDate")),
+        ("shipped_without_date", (F.col("Status") == 5) & F.col("ShipDate").isNull()),
+        ("dated_but_not_shipped", (F.col("Status") != 5) & F.col("ShipDate").isNotNull()),
+        ("no_order_date", F.col("OrderDate").isNull()),
+    ]
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
+    found = F.filter(flags, lambda x: x.isNotNull())
+    return fact.select(
+        "SalesOrderID", F.explode(found).alias("anomaly"), "Status", "OrderDate", "DueDate", "ShipDate"
+    )
+
+
+def expired_card_orders(fact: DataFrame, dim_card: DataFrame) -> DataFrame:
+    """Orders paid with a card whose expiry month lies before the order month."""
+    cards = dim_card.select(F.col("CreditCardID").alias("_cid"), "ExpYear", "ExpMonth").dropna()
+    orders = fact.where(F.col("CreditCardID").isNotNull() & F.col("OrderDate").isNotNull())
+    j = orders.join(cards, orders["CreditCardID"] == cards["_cid"])
+    expired = (F.col("ExpYear") * 12 + F.col("ExpMonth")) < (F.year("OrderDate") * 12 + F.month("OrderDate"))
+    return j.where(expired).select("SalesOrderID", "CreditCardID", "OrderDate", "ExpYear", "ExpMonth")
+
+
+def persons_without_orders(fact: DataFrame, dim_person: DataFrame) -> DataFrame:
+    used = fact.select(F.col("PersonID").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
+    return dim_person.join(used, dim_person["BusinessEntityID"] == used["_pid"], "left_anti").select(
+        "BusinessEntityID", "PersonType"
+    )
+
+
+def stores_without_orders(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    used = fact.select(F.col("StoreID").alias("_sid")).where(F.col("_sid").isNotNull()).distinct()
+    return dim_store.join(used, dim_store["BusinessEntityID"] == used["_sid"], "left_anti").select(
+        "BusinessEntityID", "Name"
+    )
+
+
+def bill_ship_address_split(fact: DataFrame) -> DataFrame:
+    split = (
+        F.col("BillToAddressID").isNotNull()
+        & F.col("ShipToAddressID").isNotNull()
+        & (F.col("BillToAddressID") != F.col("ShipToAddressID"))
+    )
+    return (
+        fact.groupBy("TerritoryID")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(split).alias("split_orders"))
+        .withColumn("split_share", F.col("split_orders") / F.col("orders"))
+    )
+
+
+def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of TotalDue per territory from mergeable sketches.
+
+    ``percentile_approx`` keeps a bounded summary per group and partition, so
+    memory does not grow with a territory's order count; rank error is about
+    1/accuracy of the group size.
+    """
+    q = F.percentile_approx("TotalDue", [0.5, 0.9, 0.99], accuracy)
+    agg = (
+        fact.where(F.col("TotalDue").isNotNull())
+        .groupBy("TerritoryID")
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    )
+    return agg.select(
+        "TerritoryID",
+        "n",
+        *[F.col("_q")[i].cast("decimal(10,4)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])],
+    )
+
+
+def approx_heavy_accounts(fact: DataFrame, share: float = 0.01) -> DataFrame:
+    """Accounts holding at least ``share`` of all orders.
+
+    Counts are combined per partition before the shuffle (one row per account
+    per partition), and the total comes from a scalar subquery of the same
+    plan, so no account list passes through the driver.
+    """
+    total = fact.select(F.count(F.lit(1))).scalar()
+    counts = fact.groupBy("AccountNumber").agg(F.count(F.lit(1)).alias("approx_orders"))
+    return counts.where(F.col("approx_orders") >= F.lit(share) * total)
+
+
+def revenue_by_sales_person(current_orders: DataFrame, dim_person: DataFrame) -> DataFrame:
+    """Orders and revenue per SalesPersonID over every current order version."""
+    agg = current_orders.groupBy("SalesPersonID").agg(
+        F.count(F.lit(1)).alias("orders"), revenue_expr(cast_decimal("TotalDue", 10, 4)).alias("revenue")
+    )
+    people = dim_person.select(F.col("BusinessEntityID").alias("_pid"), "FirstName", "LastName")
+    return agg.join(people, agg["SalesPersonID"] == people["_pid"], "left").select(
+        "SalesPersonID", "FirstName", "LastName", "orders", "revenue"
+    )
+
+
+def revenue_expr(c: Column) -> Column:
+    return F.sum(c).cast("decimal(20,4)")
+
+
+def online_vs_reseller_revenue(current_orders: DataFrame) -> DataFrame:
+    typed = current_orders.select(
+        F.year(cast_date("OrderDate")).alias("order_year"),
+        "OnlineOrderFlag",
+        cast_decimal("TotalDue", 10, 4).alias("TotalDue"),
+    )
+    return (
+        typed.groupBy("order_year", "OnlineOrderFlag")
+        .agg(F.count(F.lit(1)).alias("orders"), revenue().alias("revenue"), F.count("TotalDue").alias("_n"))
+        .select(
+            "order_year",
+            "OnlineOrderFlag",
+            "orders",
+            "revenue",
+            (F.col("revenue").cast("double") / F.col("_n")).alias("avg_order_value"),
+        )
+    )
