@@ -31,6 +31,7 @@ from salesmart import schemas as S
 from salesmart.session import new_work_dir
 from salesmart.sources.archive import read_key_map
 from salesmart.sources.bronze import read_all_bronze, read_bronze
+from salesmart.sources.landing import land_bronze_snapshots as _land
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -404,3 +405,12 @@ def currency_rate_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def currency_rate_monthly(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return currency.currency_rate_monthly(_rates(spark, bronze_dir))
+
+
+# -- landing ---------------------------------------------------------------
+
+
+def land_bronze_snapshots(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Land the nine extracts as snapshots under a fresh landing folder; return the manifest records."""
+    root = new_work_dir(spark, "landing")
+    return _land(spark, read_all_bronze(spark, bronze_dir), root, _today())

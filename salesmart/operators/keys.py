@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import checkpoint_root
+
 
 def group_smallest(df: DataFrame, key: str, cols: Sequence[str], null_group: bool = True) -> DataFrame:
     """One row per group of ``cols``: the group's smallest ``key`` and its size.
@@ -124,8 +126,8 @@ def resolve_key_chains(
     moved; only a bounded existence check reaches the driver. Each round is
     written to the session's checkpoint folder, which cuts the lineage and
     survives lost executors. A cycle is reported instead of looping forever.
-    The caller must have set the checkpoint folder.
     """
+    checkpoint_root(edges.sparkSession)
     state = edges.select(F.col(key), F.col(parent).alias("survivor"), F.lit(1).alias("hops"))
     for _ in range(max_rounds):
         nxt = state.select(

@@ -136,3 +136,36 @@ def refresh_warehouse(
             load_dimension(wh, source, bronze[source], run_date, token)
         tokens.append(token)
     return read_metrics(wh).where(F.col("part").isin(tokens)).drop("part")
+
+
+HIGH_WATER_LOG = "FactSalesHighWater"
+_HIGH_WATER_DDL = "ExtractedAt timestamp_ntz, part string"
+
+
+def fact_high_water(wh: Warehouse):
+    """The latest ExtractedAt already loaded into FactSales, or None."""
+    return wh.read_log(HIGH_WATER_LOG, _HIGH_WATER_DDL).agg(F.max("ExtractedAt")).first()[0]
+
+
+def incremental_fact_load(
+    wh: Warehouse,
+    orders: DataFrame,
+    customers: DataFrame,
+    archive_path: str,
+    run_date: _dt.date,
+    token: str,
+) -> DataFrame:
+    """Bring FactSales up to date with only the extracts newer than its high-water mark.
+
+    The filter on ExtractedAt reaches the Parquet scan, so older extracts are
+    skipped by row-group statistics. The new mark is recorded only after the
+    upsert has committed; a failed run leaves the old mark and is simply run
+    again.
+    """
+    mark = fact_high_water(wh)
+    new = orders if mark is None else orders.where(F.col("ExtractedAt") > F.lit(mark))
+    load_fact(wh, new, customers, archive_path, run_date, token)
+    newest = new.agg(F.max("ExtractedAt").alias("ExtractedAt"))
+    if newest.first()[0] is not None:
+        wh.append(HIGH_WATER_LOG, newest, token)
+    return wh.read(S.FACT_SALES.name, S.FACT_SALES.schema)
