@@ -94,3 +94,333 @@ STORE_DUPLICATE_MAP_SQL = f"""
 WITH {FACT_SALES_CTE}
 SELECT BusinessEntityID, Name, smallest FROM store_map
 """
+
+
+def dec(x: str, p: int) -> str:
+    return f"TRY_CAST(trim({x}, ' ') AS DECIMAL({p},4))"
+
+
+def _fits(cols: dict[str, int]) -> str:
+    return " AND ".join(f"coalesce(length({c}) <= {n}, true)" for c, n in cols.items())
+
+
+# All silver tables as loaded into an empty warehouse on the current date.
+SILVER_CTE = FACT_SALES_CTE + f""",
+dim_address AS (
+  SELECT * FROM (
+    SELECT AddressID, {title("trim(AddressLine1, ' ')")} AS AddressLine1,
+           {title("trim(AddressLine2, ' ')")} AS AddressLine2, {title("trim(City, ' ')")} AS City,
+           StateProvinceID, PostalCode, CURRENT_DATE AS ModifiedDate
+    FROM address WHERE AddressLine1 IS NOT NULL)
+  WHERE {_fits({"AddressLine1": 255, "AddressLine2": 255, "City": 255, "PostalCode": 255})}
+),
+card_clean AS (
+  SELECT CreditCardID, {title("CardType")} AS CardType, CardNumber,
+         CASE WHEN ExpMonth < 1 THEN 1 WHEN ExpMonth > 12 THEN 12 ELSE ExpMonth END AS ExpMonth,
+         ExpYear, {date("ModifiedDate")} AS ModifiedDate
+  FROM credit_card WHERE length(CardNumber) = 14
+),
+dim_credit_card AS (
+  SELECT c.* FROM card_clean c
+  JOIN (SELECT CardNumber, min(CreditCardID) AS k FROM card_clean GROUP BY CardNumber) g
+    ON c.CardNumber = g.CardNumber AND c.CreditCardID = g.k
+  WHERE c.CardType IS NOT NULL AND {_fits({"c.CardType": 255, "c.CardNumber": 255})}
+),
+territory_clean AS (
+  SELECT CAST(TerritoryID AS BIGINT) AS TerritoryID, {title("trim(Name, ' ')")} AS Name,
+         upper(trim(CountryRegionCode, ' ')) AS CountryRegionCode, {title('trim("Group", \' \')')} AS "Group",
+         {dec("SalesYTD", 20)} AS SalesYTD, {dec("SalesLastYear", 20)} AS SalesLastYear,
+         {dec("CostYTD", 20)} AS CostYTD, {dec("CostLastYear", 20)} AS CostLastYear,
+         {date("ModifiedDate")} AS ModifiedDate
+  FROM sales_territory
+),
+dim_territory AS (
+  SELECT t.* FROM territory_clean t
+  JOIN (SELECT Name, min(TerritoryID) AS k FROM territory_clean GROUP BY Name) g
+    ON t.Name IS NOT DISTINCT FROM g.Name AND t.TerritoryID = g.k
+  WHERE t.Name IS NOT NULL AND {_fits({"t.Name": 255, "t.CountryRegionCode": 2, 't."Group"': 255})}
+),
+ship_clean AS (
+  SELECT CAST(ShipMethodID AS BIGINT) AS ShipMethodID, upper(trim(Name, ' ')) AS Name,
+         {dec("ShipBase", 10)} AS ShipBase, {dec("ShipRate", 10)} AS ShipRate,
+         {date("ModifiedDate")} AS ModifiedDate
+  FROM ship_method
+),
+dim_ship_method AS (
+  SELECT s.* FROM ship_clean s
+  JOIN (SELECT Name, min(ShipMethodID) AS k FROM ship_clean GROUP BY Name) g
+    ON s.Name IS NOT DISTINCT FROM g.Name AND s.ShipMethodID = g.k
+  WHERE {_fits({"s.Name": 255})}
+),
+dim_person AS (
+  SELECT * FROM (
+    SELECT BusinessEntityID, upper(coalesce(PersonType, 'OT')) AS PersonType,
+           {title("coalesce(Title, 'Mx.')")} AS Title, {title("FirstName")} AS FirstName,
+           {title("MiddleName")} AS MiddleName, {title("LastName")} AS LastName,
+           {title("Suffix")} AS Suffix, EmailPromotion, {date("ModifiedDate")} AS ModifiedDate
+    FROM person)
+  WHERE {_fits({"PersonType": 2, "Title": 255, "FirstName": 255, "MiddleName": 255, "LastName": 255, "Suffix": 255})}
+),
+dim_currency_rate AS (
+  SELECT * FROM (
+    SELECT CurrencyRateID, {date("CurrencyRateDate")} AS CurrencyRateDate,
+           upper(FromCurrencyCode) AS FromCurrencyCode, upper(ToCurrencyCode) AS ToCurrencyCode,
+           {dec("AverageRate", 10)} AS AverageRate, {dec("EndOfDayRate", 10)} AS EndOfDayRate,
+           {date("ModifiedDate")} AS ModifiedDate
+    FROM currency_rate)
+  WHERE {_fits({"FromCurrencyCode": 255, "ToCurrencyCode": 255})}
+),
+usd_rates AS (
+  SELECT *, trim(ToCurrencyCode, ' ') AS currency FROM dim_currency_rate
+  WHERE trim(FromCurrencyCode, ' ') = 'USD' AND CurrencyRateDate IS NOT NULL
+)
+"""
+
+_W = f"WITH {SILVER_CTE}\n"
+_REV = "CAST(sum(TotalDue) AS DECIMAL(20,4))"
+_MONTH = "CAST(date_trunc('month', OrderDate) AS DATE)"
+
+LOAD_DIM_ADDRESS_SQL = _W + "SELECT * FROM dim_address"
+LOAD_DIM_CREDIT_CARD_SQL = _W + "SELECT * FROM dim_credit_card"
+LOAD_DIM_TERRITORY_SQL = _W + "SELECT * FROM dim_territory"
+LOAD_DIM_SHIP_METHOD_SQL = _W + "SELECT * FROM dim_ship_method"
+LOAD_DIM_STORE_SQL = _W + "SELECT * FROM dim_store"
+LOAD_DIM_PERSON_SQL = _W + "SELECT * FROM dim_person"
+LOAD_DIM_CURRENCY_RATE_SQL = _W + "SELECT * FROM dim_currency_rate"
+LOAD_FACT_SALES_SQL = _W + "SELECT * FROM fact"
+
+SALES_SUMMARY_SQL = _W + f"""
+SELECT CAST(year(f.OrderDate) AS INTEGER) AS order_year, f.TerritoryID, t.Name AS TerritoryName, count(*) AS orders,
+       CAST(sum(SubTotal) AS DECIMAL(20,4)) AS subtotal, CAST(sum(TaxAmt) AS DECIMAL(20,4)) AS tax,
+       CAST(sum(Freight) AS DECIMAL(20,4)) AS freight, {_REV} AS revenue
+FROM fact f LEFT JOIN dim_territory t ON f.TerritoryID = t.TerritoryID
+GROUP BY 1, 2, 3
+"""
+
+MONTHLY_REVENUE_BY_TERRITORY_SQL = _W + f"""
+SELECT {_MONTH} AS order_month, TerritoryID, count(*) AS orders, {_REV} AS revenue
+FROM fact WHERE OrderDate IS NOT NULL GROUP BY 1, 2
+"""
+
+REVENUE_PIVOT_YEAR_MONTH_SQL = _W + "SELECT CAST(year(OrderDate) AS INTEGER) AS order_year, " + ", ".join(
+    f"CAST(sum(CASE WHEN month(OrderDate) = {k} THEN TotalDue END) AS DECIMAL(20,4)) AS m{k:02d}" for k in range(1, 13)
+) + f", {_REV} AS total FROM fact WHERE OrderDate IS NOT NULL GROUP BY 1"
+
+TOP_STORES_PER_TERRITORY_SQL = _W + f"""
+SELECT TerritoryID, CAST(rnk AS INTEGER) AS rank, StoreID, d.Name AS StoreName, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY TerritoryID ORDER BY revenue DESC NULLS LAST, StoreID) AS rnk FROM (
+    SELECT TerritoryID, StoreID, {_REV} AS revenue FROM fact
+    WHERE TerritoryID IS NOT NULL AND StoreID IS NOT NULL GROUP BY 1, 2)) r
+LEFT JOIN dim_store d ON r.StoreID = d.BusinessEntityID
+WHERE rnk <= 5
+"""
+
+TOP_ACCOUNTS_BY_REVENUE_SQL = _W + f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, AccountNumber) AS INTEGER) AS rank,
+       AccountNumber, orders, revenue
+FROM (SELECT AccountNumber, count(*) AS orders, {_REV} AS revenue FROM fact GROUP BY 1)
+QUALIFY rank <= 100
+"""
+
+RUNNING_REVENUE_BY_TERRITORY_SQL = _W + f"""
+SELECT TerritoryID, order_month, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY TerritoryID ORDER BY order_month) AS DECIMAL(20,4)) AS cumulative_revenue
+FROM (SELECT TerritoryID, {_MONTH} AS order_month, {_REV} AS revenue FROM fact
+      WHERE OrderDate IS NOT NULL GROUP BY 1, 2)
+"""
+
+MONTHLY_REVENUE_GROWTH_SQL = _W + f"""
+, monthly AS (SELECT {_MONTH} AS order_month, count(*) AS orders, {_REV} AS revenue
+              FROM fact WHERE OrderDate IS NOT NULL GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH)) AS DATE) AS order_month FROM monthly),
+full_months AS (SELECT c.order_month, coalesce(m.orders, 0) AS orders, m.revenue FROM cal c LEFT JOIN monthly m USING (order_month))
+SELECT order_month, orders, revenue, lag(revenue) OVER (ORDER BY order_month) AS prev_revenue,
+       CASE WHEN lag(revenue) OVER (ORDER BY order_month) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(lag(revenue) OVER (ORDER BY order_month) AS DOUBLE) - 1 END AS growth
+FROM full_months
+""".replace("WITH ", "WITH ", 1)
+
+ACCOUNT_ORDER_GAPS_SQL = _W + """
+SELECT AccountNumber, SalesOrderID, OrderDate,
+       lag(OrderDate) OVER w AS prev_order_date,
+       CAST(OrderDate - lag(OrderDate) OVER w AS INTEGER) AS gap_days
+FROM fact WHERE OrderDate IS NOT NULL
+WINDOW w AS (PARTITION BY AccountNumber ORDER BY OrderDate, SalesOrderID)
+"""
+
+ACCOUNT_FIRST_LAST_ORDER_SQL = _W + f"""
+SELECT AccountNumber, min(OrderDate) AS first_order_date, max(OrderDate) AS last_order_date,
+       count(*) AS orders, {_REV} AS revenue, count(DISTINCT {_MONTH}) AS active_months
+FROM fact GROUP BY 1
+"""
+
+REPEAT_PURCHASE_SHARE_SQL = _W + """
+SELECT TerritoryID, count(*) AS accounts, count(*) FILTER (WHERE n >= 2) AS repeat_accounts,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_share
+FROM (SELECT TerritoryID, AccountNumber, count(*) AS n FROM fact GROUP BY 1, 2) GROUP BY 1
+"""
+
+COHORT_RETENTION_SQL = _W + f"""
+, active AS (SELECT DISTINCT AccountNumber, {_MONTH} AS m FROM fact WHERE OrderDate IS NOT NULL),
+cohort AS (SELECT AccountNumber, min(m) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_accounts, CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM active a JOIN cohort c USING (AccountNumber) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
+LATE_SHIPMENTS_SQL = _W + """
+SELECT ShipMethodID, CAST(year(OrderDate) AS INTEGER) AS order_year, count(*) AS shipped,
+       count(*) FILTER (WHERE ShipDate > DueDate) AS late,
+       CAST(count(*) FILTER (WHERE ShipDate > DueDate) AS DOUBLE) / count(*) AS late_share,
+       avg(CASE WHEN ShipDate > DueDate THEN ShipDate - DueDate END) AS avg_days_late
+FROM fact WHERE ShipDate IS NOT NULL AND DueDate IS NOT NULL AND OrderDate IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = _W + """
+SELECT SalesOrderID, SubTotal, TaxAmt, Freight, TotalDue,
+       CAST(TotalDue - (SubTotal + TaxAmt + Freight) AS DECIMAL(13,4)) AS difference
+FROM fact
+WHERE SubTotal IS NOT NULL AND TaxAmt IS NOT NULL AND Freight IS NOT NULL AND TotalDue IS NOT NULL
+  AND TotalDue <> SubTotal + TaxAmt + Freight
+"""
+
+ORDER_DATE_ANOMALIES_SQL = _W + """
+SELECT * FROM (
+  SELECT SalesOrderID, 'ship_before_order' AS anomaly, Status, OrderDate, DueDate, ShipDate FROM fact WHERE ShipDate < OrderDate
+  UNION ALL SELECT SalesOrderID, 'due_before_order', Status, OrderDate, DueDate, ShipDate FROM fact WHERE DueDate < OrderDate
+  UNION ALL SELECT SalesOrderID, 'shipped_without_date', Status, OrderDate, DueDate, ShipDate FROM fact WHERE Status = 5 AND ShipDate IS NULL
+  UNION ALL SELECT SalesOrderID, 'dated_but_not_shipped', Status, OrderDate, DueDate, ShipDate FROM fact WHERE Status <> 5 AND ShipDate IS NOT NULL
+  UNION ALL SELECT SalesOrderID, 'no_order_date', Status, OrderDate, DueDate, ShipDate FROM fact WHERE OrderDate IS NULL)
+"""
+
+EXPIRED_CARD_ORDERS_SQL = _W + """
+SELECT f.SalesOrderID, f.CreditCardID, f.OrderDate, c.ExpYear, c.ExpMonth
+FROM fact f JOIN dim_credit_card c ON f.CreditCardID = c.CreditCardID
+WHERE c.ExpYear IS NOT NULL AND c.ExpMonth IS NOT NULL AND f.OrderDate IS NOT NULL
+  AND c.ExpYear * 12 + c.ExpMonth < year(f.OrderDate) * 12 + month(f.OrderDate)
+"""
+
+PERSONS_WITHOUT_ORDERS_SQL = _W + """
+SELECT BusinessEntityID, PersonType FROM dim_person
+WHERE BusinessEntityID NOT IN (SELECT PersonID FROM fact WHERE PersonID IS NOT NULL)
+"""
+
+STORES_WITHOUT_ORDERS_SQL = _W + """
+SELECT BusinessEntityID, Name FROM dim_store
+WHERE BusinessEntityID NOT IN (SELECT StoreID FROM fact WHERE StoreID IS NOT NULL)
+"""
+
+BILL_SHIP_ADDRESS_SPLIT_SQL = _W + """
+SELECT TerritoryID, count(*) AS orders,
+       count(*) FILTER (WHERE BillToAddressID <> ShipToAddressID) AS split_orders,
+       CAST(count(*) FILTER (WHERE BillToAddressID <> ShipToAddressID) AS DOUBLE) / count(*) AS split_share
+FROM fact GROUP BY 1
+"""
+
+REVENUE_BY_SALES_PERSON_SQL = _W + f"""
+SELECT c.SalesPersonID, p.FirstName, p.LastName, count(*) AS orders,
+       CAST(sum({dec10("c.TotalDue")}) AS DECIMAL(20,4)) AS revenue
+FROM cur c LEFT JOIN dim_person p ON c.SalesPersonID = p.BusinessEntityID
+GROUP BY 1, 2, 3
+"""
+
+ONLINE_VS_RESELLER_REVENUE_SQL = _W + f"""
+SELECT CAST(year({date("OrderDate")}) AS INTEGER) AS order_year, OnlineOrderFlag, count(*) AS orders,
+       CAST(sum({dec10("TotalDue")}) AS DECIMAL(20,4)) AS revenue,
+       CAST(sum({dec10("TotalDue")}) AS DOUBLE) / count({dec10("TotalDue")}) AS avg_order_value
+FROM cur GROUP BY 1, 2
+"""
+
+ORDER_VERSION_HISTORY_SQL = """
+SELECT SalesOrderID, count(DISTINCT ExtractedAt) AS extracts, count(*) AS rows_count,
+       min(ExtractedAt) AS first_extracted_at, max(ExtractedAt) AS last_extracted_at,
+       max(RevisionNumber) AS max_revision, arg_max(RevisionNumber, ExtractedAt) AS current_revision,
+       arg_max(RevisionNumber, ExtractedAt) < max(RevisionNumber) AS stale_last
+FROM sales_order_header GROUP BY 1
+"""
+
+DUPLICATE_CARD_NUMBERS_SQL = """
+SELECT CardNumber, count(*) AS cards, min(CreditCardID) AS smallest_id, list_sort(list(CreditCardID)) AS card_ids
+FROM credit_card WHERE CardNumber IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+STORE_DUPLICATE_GROUPS_SQL = _W + """
+SELECT s.BusinessEntityID, s.Name, r.Name AS raw_name, g.group_size, g.smallest
+FROM store_clean s JOIN store_groups g ON s.Name IS NOT DISTINCT FROM g.Name
+JOIN store r ON r.BusinessEntityID = s.BusinessEntityID
+WHERE g.group_size > 1
+"""
+
+DUPLICATE_CURRENCY_RATES_SQL = _W + """
+SELECT currency, CurrencyRateDate AS rate_date, count(*) AS rows_count, list_sort(list(CurrencyRateID)) AS rate_ids,
+       min(AverageRate) AS min_rate, max(AverageRate) AS max_rate
+FROM usd_rates GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+CURRENCY_RATE_MONTHLY_SQL = _W + """
+SELECT currency, CAST(date_trunc('month', CurrencyRateDate) AS DATE) AS rate_month,
+       count(DISTINCT CurrencyRateDate) AS days, avg(CAST(AverageRate AS DOUBLE)) AS avg_rate,
+       min(EndOfDayRate) AS min_eod, max(EndOfDayRate) AS max_eod
+FROM usd_rates GROUP BY 1, 2
+"""
+
+CURRENCY_RATE_GAPS_SQL = _W + """
+SELECT currency, d + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - d - 1 AS INTEGER) AS days FROM (
+  SELECT currency, d, lead(d) OVER (PARTITION BY currency ORDER BY d) AS nxt
+  FROM (SELECT DISTINCT currency, CurrencyRateDate AS d FROM usd_rates))
+WHERE nxt - d > 1
+"""
+
+DAILY_RATES_FILLED_SQL = _W + """
+, per_day AS (
+  SELECT currency, CurrencyRateDate AS d, arg_max(AverageRate, CurrencyRateID) AS a, arg_max(EndOfDayRate, CurrencyRateID) AS e
+  FROM usd_rates GROUP BY 1, 2),
+days AS (
+  SELECT currency, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS rate_date
+  FROM per_day GROUP BY 1)
+SELECT days.rate_date, days.currency, p.d AS source_date, p.d < days.rate_date AS filled,
+       p.a AS AverageRate, p.e AS EndOfDayRate
+FROM days ASOF JOIN per_day p ON days.currency = p.currency AND days.rate_date >= p.d
+"""
+
+REVENUE_BY_CITY_SQL = _W + f"""
+SELECT a.City AS BillToAddressCity, count(*) AS orders, {_REV} AS revenue
+FROM fact f LEFT JOIN dim_address a ON f.BillToAddressID = a.AddressID GROUP BY 1
+"""
+
+SALES_BY_CURRENCY_SQL = _W + """
+SELECT trim(r.ToCurrencyCode, ' ') AS currency, count(*) AS orders, CAST(sum(f.SubTotal) AS DECIMAL(20,4)) AS subtotal
+FROM fact f LEFT JOIN dim_currency_rate r ON f.CurrencyRateID = r.CurrencyRateID GROUP BY 1
+"""
+
+SALES_ROLLUP_TERRITORY_GROUP_SQL = _W + f"""
+SELECT CASE grouping(t."Group", t.Name) WHEN 0 THEN 'territory' WHEN 1 THEN 'group' ELSE 'total' END AS level,
+       t."Group" AS TerritoryGroup, t.Name AS TerritoryName, count(*) AS orders, {_REV} AS revenue
+FROM fact f LEFT JOIN dim_territory t ON f.TerritoryID = t.TerritoryID
+GROUP BY ROLLUP (t."Group", t.Name)
+"""
+
+SALES_CUBE_SHIP_METHOD_STATUS_SQL = _W + f"""
+SELECT CAST(grouping(s.Name, f.Status) AS INTEGER) AS grouping, s.Name AS ShipMethodName, f.Status,
+       count(*) AS orders, {_REV} AS revenue
+FROM fact f LEFT JOIN dim_ship_method s ON f.ShipMethodID = s.ShipMethodID
+GROUP BY CUBE (s.Name, f.Status)
+"""
+
+ORPHAN_FOREIGN_KEYS_SQL = _W + " UNION ALL ".join(
+    f"""SELECT '{fk}' AS fk_column, '{dim}' AS dim_table, count(*) AS orphan_rows, count(DISTINCT f.{fk}) AS orphan_keys
+    FROM fact f WHERE f.{fk} IS NOT NULL AND f.{fk} NOT IN (SELECT {pk} FROM {cte})"""
+    for fk, dim, pk, cte in [
+        ("PersonID", "DimPerson", "BusinessEntityID", "dim_person"),
+        ("StoreID", "DimStore", "BusinessEntityID", "dim_store"),
+        ("TerritoryID", "DimTerritory", "TerritoryID", "dim_territory"),
+        ("BillToAddressID", "DimAddress", "AddressID", "dim_address"),
+        ("ShipToAddressID", "DimAddress", "AddressID", "dim_address"),
+        ("ShipMethodID", "DimShipMethod", "ShipMethodID", "dim_ship_method"),
+        ("CreditCardID", "DimCreditCard", "CreditCardID", "dim_credit_card"),
+        ("CurrencyRateID", "DimCurrencyRate", "CurrencyRateID", "dim_currency_rate"),
+    ]
+)

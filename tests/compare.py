@@ -37,7 +37,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, list):
