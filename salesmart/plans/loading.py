@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas as S
-from salesmart.operators.constraints import split_quarantine
+from salesmart.operators.constraints import flag_violations
 from salesmart.operators.upsert import upsert_by_key
 from salesmart.plans.profiles import profile
 from salesmart.plans.silver import DIMENSIONS, fact_sales, store_duplicate_map
@@ -55,18 +56,24 @@ def load_table(
 ) -> DataFrame:
     """Upsert ``cleaned`` into ``spec``'s table with Before/After profiles.
 
-    Returns the metric rows appended for this load. ``token`` names this load's
+    Returns the (lazy) metric rows appended for this load. ``token`` names this load's
     parts of the appended logs; reusing it replaces them, so a retried load
     does not double its metrics.
     """
     before = profile(source, raw, run_date, "Before")
-    flagged_clean, bad = split_quarantine(cleaned, spec)
-    stored = wh.read(spec.name, spec.schema)
-    wh.write(spec.name, upsert_by_key(stored, flagged_clean, spec.key))
-    wh.append(QUARANTINE_LOG, _quarantine_rows(bad, spec, run_date), token)
+    flagged = flag_violations(cleaned, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = flagged.where(F.col("rule").isNull()).drop("rule")
+        bad = flagged.where(F.col("rule").isNotNull())
+        stored = wh.read(spec.name, spec.schema)
+        wh.write(spec.name, upsert_by_key(stored, clean, spec.key))
+        wh.append(QUARANTINE_LOG, _quarantine_rows(bad, spec, run_date), token)
+    finally:
+        flagged.unpersist()
     after = profile(source, wh.read(spec.name, spec.schema), run_date, "After")
-    wh.append(METRICS_LOG, before.unionByName(after), token)
-    return read_metrics(wh).where(F.col("part") == token).drop("part")
+    metrics = before.unionByName(after)
+    wh.append(METRICS_LOG, metrics, token)
+    return metrics
 
 
 def read_metrics(wh: Warehouse) -> DataFrame:

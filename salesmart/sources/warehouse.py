@@ -29,6 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, tuple[int, str]] | None = None
 
     # -- versioned tables -------------------------------------------------
     def _log(self) -> DataFrame | None:
@@ -37,19 +38,27 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def _current(self) -> dict[str, tuple[int, str]]:
+        """Table name to (version, folder), read from the log once per instance.
+
+        As the only writer this instance then keeps the map up to date itself.
+        """
+        if self._versions is None:
+            log = self._log()
+            self._versions = {}
+            if log is not None:
+                latest = log.groupBy("table_name").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
+                for row in latest.collect():
+                    self._versions[row["table_name"]] = (row["v"]["version"], row["v"]["path"])
+        return self._versions
+
     def current_path(self, name: str) -> str | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.where(F.col("table_name") == name).orderBy(F.col("version").desc()).select("path").first()
-        return row["path"] if row else None
+        entry = self._current().get(name)
+        return entry[1] if entry else None
 
     def _next_version(self, name: str) -> int:
-        log = self._log()
-        if log is None:
-            return 1
-        row = log.where(F.col("table_name") == name).agg(F.max("version")).first()
-        return (row[0] or 0) + 1
+        entry = self._current().get(name)
+        return (entry[0] if entry else 0) + 1
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -76,6 +85,7 @@ class Warehouse:
             "table_name string, version bigint, path string, written_at timestamp_ntz",
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+        self._current()[name] = (version, path)
         return path
 
     # -- appended logs ----------------------------------------------------
