@@ -414,3 +414,18 @@ def land_bronze_snapshots(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Land the nine extracts as snapshots under a fresh landing folder; return the manifest records."""
     root = new_work_dir(spark, "landing")
     return _land(spark, read_all_bronze(spark, bronze_dir), root, _today())
+
+
+# -- order arrival checks --------------------------------------------------
+
+
+def late_arriving_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders first extracted a month or more after they were placed."""
+    return reports.late_arriving_orders(read_bronze(spark, bronze_dir, "sales_order_header"))
+
+
+def territory_order_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Current orders whose header territory or account disagrees with the customer's."""
+    return reports.territory_order_mismatch(
+        current_order_snapshot(spark, bronze_dir), read_bronze(spark, bronze_dir, "sales_customer")
+    )

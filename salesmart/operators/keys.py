@@ -147,3 +147,12 @@ def resolve_key_chains(
         if stepped.where(F.col("_moved")).limit(1).count() == 0:
             return state
     raise ValueError("key chains did not resolve; the mappings contain a cycle")
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Global ascending order by ``key`` (range-partitioned, then sorted in each partition).
+
+    Stored tables carry no order, so loads sort only on request; a sort costs
+    a full shuffle.
+    """
+    return df.orderBy(F.col(key).asc())

@@ -128,6 +128,17 @@ def _orders_revenue():
     return [F.count(F.lit(1)).alias("orders"), revenue().alias("revenue")]
 
 
+def summarize_sales(view: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Order count and money totals by any columns of the view (year, territory, city, ...)."""
+    return view.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("orders"),
+        revenue("SubTotal").alias("subtotal"),
+        revenue("TaxAmt").alias("tax"),
+        revenue("Freight").alias("freight"),
+        revenue("TotalDue").alias("revenue"),
+    )
+
+
 def revenue_by_city(view: DataFrame) -> DataFrame:
     return view.groupBy("BillToAddressCity").agg(*_orders_revenue())
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas as S
 from salesmart.operators.constraints import flag_violations
+from salesmart.operators.keys import sort_by_key
 from salesmart.operators.upsert import upsert_by_key
 from salesmart.plans.profiles import profile
 from salesmart.plans.silver import DIMENSIONS, fact_sales, store_duplicate_map
@@ -53,9 +54,12 @@ def load_table(
     cleaned: DataFrame,
     run_date: _dt.date,
     token: str,
+    sort_output: bool = False,
 ) -> DataFrame:
     """Upsert ``cleaned`` into ``spec``'s table with Before/After profiles.
 
+    With ``sort_output`` the stored table is written in primary-key order.
+
     Returns the (lazy) metric rows appended for this load. ``token`` names this load's
     parts of the appended logs; reusing it replaces them, so a retried load
     does not double its metrics.
@@ -66,7 +70,8 @@ def load_table(
         clean = flagged.where(F.col("rule").isNull()).drop("rule")
         bad = flagged.where(F.col("rule").isNotNull())
         stored = wh.read(spec.name, spec.schema)
-        wh.write(spec.name, upsert_by_key(stored, clean, spec.key))
+        merged = upsert_by_key(stored, clean, spec.key)
+        wh.write(spec.name, sort_by_key(merged, spec.key) if sort_output else merged)
         wh.append(QUARANTINE_LOG, _quarantine_rows(bad, spec, run_date), token)
     finally:
         flagged.unpersist()

@@ -424,3 +424,19 @@ ORPHAN_FOREIGN_KEYS_SQL = _W + " UNION ALL ".join(
         ("CurrencyRateID", "DimCurrencyRate", "CurrencyRateID", "dim_currency_rate"),
     ]
 )
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+SELECT SalesOrderID, {date("arg_min(OrderDate, ExtractedAt)")} AS OrderDate, min(ExtractedAt) AS first_extracted_at,
+       CAST(CAST(min(ExtractedAt) AS DATE) - {date("arg_min(OrderDate, ExtractedAt)")} AS INTEGER) AS days_late
+FROM sales_order_header GROUP BY SalesOrderID
+HAVING CAST(min(ExtractedAt) AS DATE) - {date("arg_min(OrderDate, ExtractedAt)")} >= 31
+"""
+
+TERRITORY_ORDER_MISMATCH_SQL = _W + """
+SELECT o.SalesOrderID, o.CustomerID, o.TerritoryID AS order_territory, c.TerritoryID AS customer_territory,
+       o.AccountNumber AS order_account, c.AccountNumber AS customer_account,
+       CASE WHEN o.TerritoryID IS DISTINCT FROM c.TerritoryID AND o.AccountNumber IS DISTINCT FROM c.AccountNumber THEN 'both'
+            WHEN o.TerritoryID IS DISTINCT FROM c.TerritoryID THEN 'territory' ELSE 'account' END AS mismatch
+FROM cur o JOIN sales_customer c ON o.CustomerID = c.CustomerID
+WHERE o.TerritoryID IS DISTINCT FROM c.TerritoryID OR o.AccountNumber IS DISTINCT FROM c.AccountNumber
+"""

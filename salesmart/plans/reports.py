@@ -361,3 +361,38 @@ def online_vs_reseller_revenue(current_orders: DataFrame) -> DataFrame:
             (F.col("revenue").cast("double") / F.col("_n")).alias("avg_order_value"),
         )
     )
+
+
+def late_arriving_orders(orders: DataFrame, min_days: int = 31) -> DataFrame:
+    """Orders whose first extract arrived at least ``min_days`` after their OrderDate.
+
+    Incremental loads and month-end reports must expect such orders: a month
+    keeps changing long after it ends. One row per order, from all extracts.
+    """
+    first = orders.groupBy("SalesOrderID").agg(
+        F.min("ExtractedAt").alias("first_extracted_at"),
+        F.min_by("OrderDate", "ExtractedAt").alias("_od"),
+    )
+    typed = first.select(
+        "SalesOrderID", cast_date("_od").alias("OrderDate"), "first_extracted_at"
+    ).withColumn("days_late", F.datediff(F.to_date("first_extracted_at"), "OrderDate"))
+    return typed.where(F.col("days_late") >= min_days)
+
+
+def territory_order_mismatch(current_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current orders whose own TerritoryID or AccountNumber disagrees with their customer's.
+
+    The fact takes both from the customer; this report shows where the order
+    header says otherwise.
+    """
+    c = customers.select(
+        "CustomerID", F.col("TerritoryID").alias("customer_territory"), F.col("AccountNumber").alias("customer_account")
+    )
+    o = current_orders.select(
+        "SalesOrderID", "CustomerID", F.col("TerritoryID").alias("order_territory"), F.col("AccountNumber").alias("order_account")
+    )
+    j = o.join(c, "CustomerID")
+    terr = ~F.col("order_territory").eqNullSafe(F.col("customer_territory"))
+    acct = ~F.col("order_account").eqNullSafe(F.col("customer_account"))
+    kind = F.when(terr & acct, "both").when(terr, "territory").when(acct, "account")
+    return j.withColumn("mismatch", kind).where(F.col("mismatch").isNotNull())

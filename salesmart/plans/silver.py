@@ -36,8 +36,13 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _conform(df: DataFrame, spec: S.SilverTable, exprs: dict[str, Column]) -> DataFrame:
-    """Select the table's declared columns in order, cast to their declared types."""
+def conform_to_schema(df: DataFrame, spec: S.SilverTable, exprs: dict[str, Column] | None = None) -> DataFrame:
+    """Select the table's declared columns in order, cast to their declared types.
+
+    ``exprs`` supplies cleaning expressions for some columns; the others are
+    taken as they are.
+    """
+    exprs = exprs or {}
     out = []
     for f in spec.schema.fields:
         expr = exprs.get(f.name, _c(f.name))
@@ -49,12 +54,12 @@ def prepare_address(raw: DataFrame, run_date: _dt.date) -> DataFrame:
     """Trim and title-case the lines and city; ModifiedDate becomes the load date."""
     exprs = {c: title_case(trim_text(c)) for c in ("AddressLine1", "AddressLine2", "City")}
     exprs["ModifiedDate"] = stamp_load_date(run_date)
-    return _conform(raw, S.DIM_ADDRESS, exprs)
+    return conform_to_schema(raw, S.DIM_ADDRESS, exprs)
 
 
 def prepare_credit_card(raw: DataFrame, run_date: _dt.date) -> DataFrame:
     """Title-case CardType (untrimmed), clamp ExpMonth to 1..12, type ModifiedDate."""
-    return _conform(
+    return conform_to_schema(
         raw,
         S.DIM_CREDIT_CARD,
         {
@@ -75,12 +80,12 @@ def prepare_territory(raw: DataFrame, run_date: _dt.date) -> DataFrame:
     }
     for c in ("SalesYTD", "SalesLastYear", "CostYTD", "CostLastYear"):
         exprs[c] = cast_decimal(c, 20, 4)
-    return _conform(raw, S.DIM_TERRITORY, exprs)
+    return conform_to_schema(raw, S.DIM_TERRITORY, exprs)
 
 
 def prepare_ship_method(raw: DataFrame, run_date: _dt.date) -> DataFrame:
     """Trim and upper-case Name; ShipBase and ShipRate as DECIMAL(10,4)."""
-    return _conform(
+    return conform_to_schema(
         raw,
         S.DIM_SHIP_METHOD,
         {
@@ -98,7 +103,7 @@ def clean_store_name(c: Column | str) -> Column:
 
 
 def prepare_store(raw: DataFrame, run_date: _dt.date) -> DataFrame:
-    return _conform(
+    return conform_to_schema(
         raw, S.DIM_STORE, {"Name": clean_store_name("Name"), "ModifiedDate": cast_date("ModifiedDate")}
     )
 
@@ -112,12 +117,12 @@ def prepare_person(raw: DataFrame, run_date: _dt.date) -> DataFrame:
     }
     for c in ("FirstName", "MiddleName", "LastName", "Suffix"):
         exprs[c] = title_case(c)
-    return _conform(raw, S.DIM_PERSON, exprs)
+    return conform_to_schema(raw, S.DIM_PERSON, exprs)
 
 
 def prepare_currency_rate(raw: DataFrame, run_date: _dt.date) -> DataFrame:
     """Type dates and rates; upper-case the codes without trimming."""
-    return _conform(
+    return conform_to_schema(
         raw,
         S.DIM_CURRENCY_RATE,
         {
@@ -177,6 +182,41 @@ DIMENSIONS = {
 }
 
 
+def dim_address(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimAddress rows: lines and city trimmed and title-cased, NULL first lines dropped, load date stamped."""
+    return DIMENSIONS["address"].transform(raw, run_date)
+
+
+def dim_credit_card(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimCreditCard rows: 14-character numbers only, one card per number (smallest id)."""
+    return DIMENSIONS["credit_card"].transform(raw, run_date)
+
+
+def dim_territory(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimTerritory rows: one territory per cleaned name, money as DECIMAL(20,4)."""
+    return DIMENSIONS["sales_territory"].transform(raw, run_date)
+
+
+def dim_ship_method(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimShipMethod rows: one method per cleaned upper-case name, rates as DECIMAL(10,4)."""
+    return DIMENSIONS["ship_method"].transform(raw, run_date)
+
+
+def dim_store(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimStore rows: one store per cleaned name, the smallest BusinessEntityID surviving."""
+    return DIMENSIONS["store"].transform(raw, run_date)
+
+
+def dim_person(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimPerson rows: defaults for PersonType and Title, names title-cased, no dedup."""
+    return DIMENSIONS["person"].transform(raw, run_date)
+
+
+def dim_currency_rate(raw: DataFrame, run_date: _dt.date) -> DataFrame:
+    """DimCurrencyRate rows: typed dates and rates, codes upper-cased, no dedup."""
+    return DIMENSIONS["currency_rate"].transform(raw, run_date)
+
+
 def store_duplicate_map(store: DataFrame) -> DataFrame:
     """Map each duplicate store to the smallest BusinessEntityID of its cleaned name.
 
@@ -207,6 +247,17 @@ _FACT_FROM_ORDER = [
 _FACT_FROM_CUSTOMER = ["PersonID", "StoreID", "TerritoryID", "AccountNumber"]
 
 
+def order_customer_join(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with their customer's PersonID, StoreID, TerritoryID and AccountNumber.
+
+    Inner equi-join on CustomerID: orders with a NULL or unknown customer drop
+    out. The order's own TerritoryID and AccountNumber are not kept.
+    """
+    o = orders.select(*_FACT_FROM_ORDER, "CustomerID")
+    c = customers.select("CustomerID", *_FACT_FROM_CUSTOMER)
+    return o.join(c, "CustomerID", "inner")
+
+
 def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map: DataFrame) -> DataFrame:
     """FactSales rows from current order versions (one per SalesOrderID).
 
@@ -218,9 +269,7 @@ def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map:
     partition of the sort-merge join, and a small customer table is broadcast
     from its measured size.
     """
-    o = current.select(*_FACT_FROM_ORDER, "CustomerID")
-    c = customers.select("CustomerID", *_FACT_FROM_CUSTOMER)
-    joined = o.join(c, "CustomerID", "inner")
+    joined = order_customer_join(current, customers)
     remapped = remap_foreign_key(joined, "StoreID", store_map)
     exprs = {
         "OrderDate": cast_date("OrderDate"),
@@ -230,7 +279,7 @@ def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map:
     }
     for m in ("SubTotal", "TaxAmt", "Freight", "TotalDue"):
         exprs[m] = cast_decimal(m, 10, 4)
-    return _conform(remapped, S.FACT_SALES, exprs)
+    return conform_to_schema(remapped, S.FACT_SALES, exprs)
 
 
 def fact_sales(orders: DataFrame, customers: DataFrame, store_map: DataFrame) -> DataFrame:

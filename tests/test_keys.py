@@ -73,3 +73,26 @@ def test_resolve_key_chains_against_brute_force(spark):
 
     expected = sorted((k, *follow(k)) for k in parent)
     assert _rows(K.resolve_key_chains(df)) == expected
+
+
+def test_sort_by_key_orders_globally(spark):
+    df = spark.createDataFrame([(i,) for i in random.Random(3).sample(range(1000), 300)], "k bigint").repartition(7)
+    got = [r.k for r in K.sort_by_key(df, "k").collect()]
+    assert got == sorted(got)
+
+
+def test_hot_name_holding_a_third_of_rows(spark):
+    # One cleaned name holds a third of the stores (in several spellings); the rest are unique.
+    from pyspark.sql import functions as F
+
+    from salesmart.plans.silver import dim_store, store_duplicate_map
+
+    n = 3000
+    rows = [(i, (" hot SHOP " if i % 2 else "Hot Shop") if i % 3 == 0 else f"store {i}", "2020-01-01") for i in range(1, n + 1)]
+    store = spark.createDataFrame(rows, "BusinessEntityID bigint, Name string, ModifiedDate string")
+    key_map = store_duplicate_map(store)
+    hot_ids = [i for i in range(1, n + 1) if i % 3 == 0]
+    assert key_map.count() == len(hot_ids) - 1
+    assert key_map.where(F.col("smallest") != min(hot_ids)).count() == 0
+    kept = dim_store(store.repartition(5), __import__("datetime").date(2025, 1, 1))
+    assert kept.count() == n - len(hot_ids) + 1
