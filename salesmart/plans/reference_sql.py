@@ -104,14 +104,17 @@ def _fits(cols: dict[str, int]) -> str:
     return " AND ".join(f"coalesce(length({c}) <= {n}, true)" for c, n in cols.items())
 
 
-# All silver tables as loaded into an empty warehouse on the current date.
+# All silver tables as loaded into an empty warehouse on the current date:
+# ``<table>_pre`` are the cleaned rows before constraint quarantine.
 SILVER_CTE = FACT_SALES_CTE + f""",
+address_pre AS (
+  SELECT AddressID, {title("trim(AddressLine1, ' ')")} AS AddressLine1,
+         {title("trim(AddressLine2, ' ')")} AS AddressLine2, {title("trim(City, ' ')")} AS City,
+         StateProvinceID, PostalCode, CURRENT_DATE AS ModifiedDate
+  FROM address WHERE AddressLine1 IS NOT NULL
+),
 dim_address AS (
-  SELECT * FROM (
-    SELECT AddressID, {title("trim(AddressLine1, ' ')")} AS AddressLine1,
-           {title("trim(AddressLine2, ' ')")} AS AddressLine2, {title("trim(City, ' ')")} AS City,
-           StateProvinceID, PostalCode, CURRENT_DATE AS ModifiedDate
-    FROM address WHERE AddressLine1 IS NOT NULL)
+  SELECT * FROM address_pre
   WHERE {_fits({"AddressLine1": 255, "AddressLine2": 255, "City": 255, "PostalCode": 255})}
 ),
 card_clean AS (
@@ -120,11 +123,12 @@ card_clean AS (
          ExpYear, {date("ModifiedDate")} AS ModifiedDate
   FROM credit_card WHERE length(CardNumber) = 14
 ),
+card_groups AS (SELECT CardNumber, min(CreditCardID) AS smallest FROM card_clean GROUP BY CardNumber),
+card_pre AS (
+  SELECT c.* FROM card_clean c JOIN card_groups g ON c.CardNumber = g.CardNumber AND c.CreditCardID = g.smallest
+),
 dim_credit_card AS (
-  SELECT c.* FROM card_clean c
-  JOIN (SELECT CardNumber, min(CreditCardID) AS k FROM card_clean GROUP BY CardNumber) g
-    ON c.CardNumber = g.CardNumber AND c.CreditCardID = g.k
-  WHERE c.CardType IS NOT NULL AND {_fits({"c.CardType": 255, "c.CardNumber": 255})}
+  SELECT * FROM card_pre WHERE CardType IS NOT NULL AND {_fits({"CardType": 255, "CardNumber": 255})}
 ),
 territory_clean AS (
   SELECT CAST(TerritoryID AS BIGINT) AS TerritoryID, {title("trim(Name, ' ')")} AS Name,
@@ -134,11 +138,14 @@ territory_clean AS (
          {date("ModifiedDate")} AS ModifiedDate
   FROM sales_territory
 ),
+territory_groups AS (SELECT Name, min(TerritoryID) AS smallest FROM territory_clean GROUP BY Name),
+territory_pre AS (
+  SELECT t.* FROM territory_clean t JOIN territory_groups g
+    ON t.Name IS NOT DISTINCT FROM g.Name AND t.TerritoryID = g.smallest
+),
 dim_territory AS (
-  SELECT t.* FROM territory_clean t
-  JOIN (SELECT Name, min(TerritoryID) AS k FROM territory_clean GROUP BY Name) g
-    ON t.Name IS NOT DISTINCT FROM g.Name AND t.TerritoryID = g.k
-  WHERE t.Name IS NOT NULL AND {_fits({"t.Name": 255, "t.CountryRegionCode": 2, 't."Group"': 255})}
+  SELECT * FROM territory_pre
+  WHERE Name IS NOT NULL AND {_fits({"Name": 255, "CountryRegionCode": 2, '"Group"': 255})}
 ),
 ship_clean AS (
   SELECT CAST(ShipMethodID AS BIGINT) AS ShipMethodID, upper(trim(Name, ' ')) AS Name,
@@ -146,30 +153,34 @@ ship_clean AS (
          {date("ModifiedDate")} AS ModifiedDate
   FROM ship_method
 ),
-dim_ship_method AS (
-  SELECT s.* FROM ship_clean s
-  JOIN (SELECT Name, min(ShipMethodID) AS k FROM ship_clean GROUP BY Name) g
-    ON s.Name IS NOT DISTINCT FROM g.Name AND s.ShipMethodID = g.k
-  WHERE {_fits({"s.Name": 255})}
+ship_groups AS (SELECT Name, min(ShipMethodID) AS smallest FROM ship_clean GROUP BY Name),
+ship_pre AS (
+  SELECT s.* FROM ship_clean s JOIN ship_groups g ON s.Name IS NOT DISTINCT FROM g.Name AND s.ShipMethodID = g.smallest
+),
+dim_ship_method AS (SELECT * FROM ship_pre WHERE {_fits({"Name": 255})}),
+store_pre AS (
+  SELECT s.* FROM store_clean s JOIN store_groups g
+    ON s.Name IS NOT DISTINCT FROM g.Name AND s.BusinessEntityID = g.smallest
+),
+person_pre AS (
+  SELECT BusinessEntityID, upper(coalesce(PersonType, 'OT')) AS PersonType,
+         {title("coalesce(Title, 'Mx.')")} AS Title, {title("FirstName")} AS FirstName,
+         {title("MiddleName")} AS MiddleName, {title("LastName")} AS LastName,
+         {title("Suffix")} AS Suffix, EmailPromotion, {date("ModifiedDate")} AS ModifiedDate
+  FROM person
 ),
 dim_person AS (
-  SELECT * FROM (
-    SELECT BusinessEntityID, upper(coalesce(PersonType, 'OT')) AS PersonType,
-           {title("coalesce(Title, 'Mx.')")} AS Title, {title("FirstName")} AS FirstName,
-           {title("MiddleName")} AS MiddleName, {title("LastName")} AS LastName,
-           {title("Suffix")} AS Suffix, EmailPromotion, {date("ModifiedDate")} AS ModifiedDate
-    FROM person)
+  SELECT * FROM person_pre
   WHERE {_fits({"PersonType": 2, "Title": 255, "FirstName": 255, "MiddleName": 255, "LastName": 255, "Suffix": 255})}
 ),
-dim_currency_rate AS (
-  SELECT * FROM (
-    SELECT CurrencyRateID, {date("CurrencyRateDate")} AS CurrencyRateDate,
-           upper(FromCurrencyCode) AS FromCurrencyCode, upper(ToCurrencyCode) AS ToCurrencyCode,
-           {dec("AverageRate", 10)} AS AverageRate, {dec("EndOfDayRate", 10)} AS EndOfDayRate,
-           {date("ModifiedDate")} AS ModifiedDate
-    FROM currency_rate)
-  WHERE {_fits({"FromCurrencyCode": 255, "ToCurrencyCode": 255})}
+currency_pre AS (
+  SELECT CurrencyRateID, {date("CurrencyRateDate")} AS CurrencyRateDate,
+         upper(FromCurrencyCode) AS FromCurrencyCode, upper(ToCurrencyCode) AS ToCurrencyCode,
+         {dec("AverageRate", 10)} AS AverageRate, {dec("EndOfDayRate", 10)} AS EndOfDayRate,
+         {date("ModifiedDate")} AS ModifiedDate
+  FROM currency_rate
 ),
+dim_currency_rate AS (SELECT * FROM currency_pre WHERE {_fits({"FromCurrencyCode": 255, "ToCurrencyCode": 255})}),
 usd_rates AS (
   SELECT *, trim(ToCurrencyCode, ' ') AS currency FROM dim_currency_rate
   WHERE trim(FromCurrencyCode, ' ') = 'USD' AND CurrencyRateDate IS NOT NULL
@@ -440,3 +451,227 @@ SELECT o.SalesOrderID, o.CustomerID, o.TerritoryID AS order_territory, c.Territo
 FROM cur o JOIN sales_customer c ON o.CustomerID = c.CustomerID
 WHERE o.TerritoryID IS DISTINCT FROM c.TerritoryID OR o.AccountNumber IS DISTINCT FROM c.AccountNumber
 """
+
+
+# -- profiles ------------------------------------------------------------------
+# Each metric as (entity, instance, name, DuckDB aggregate). Ratios are rounded
+# half up in integer arithmetic so that no binary fraction gets in the way.
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CAST((2 * 10000 * ({num}) + ({den})) // (2 * ({den})) AS DECIMAL(20,4)) / 10000"
+
+
+def _m_size():
+    return ("Dataset", "*", "Size", "count(*)")
+
+
+def _m_compl(c):
+    return ("Column", c, "Completeness", f"CASE WHEN count(*) > 0 THEN {_ratio(f'count({q(c)})', 'count(*)')} END")
+
+
+def _m_range(c, p=None):
+    x = f"TRY_CAST(trim(CAST({q(c)} AS VARCHAR), ' ') AS DECIMAL({p},4))" if p else q(c)
+    return [("Column", c, "Minimum", f"min({x})"), ("Column", c, "Maximum", f"max({x})")]
+
+
+def _m_len(c):
+    return [("Column", c, "MinLength", f"min(length({q(c)}))"), ("Column", c, "MaxLength", f"max(length({q(c)}))")]
+
+
+def _m_distinct(*cols):
+    if len(cols) == 1:
+        return ("Column", cols[0], "CountDistinct", f"count(DISTINCT {q(cols[0])})")
+    tup = "row(" + ", ".join(q(c) for c in cols) + ")"
+    any_set = " OR ".join(f"{q(c)} IS NOT NULL" for c in cols)
+    return ("Multicolumn", ",".join(cols), "CountDistinct", f"count(DISTINCT CASE WHEN {any_set} THEN {tup} END)")
+
+
+def q(c: str) -> str:
+    return f'"{c}"'
+
+
+PROFILE_METRICS = {
+    "address": ("Address", [_m_size(), _m_compl("AddressLine1"), *_m_range("StateProvinceID"),
+                            _m_distinct("AddressLine1", "AddressLine2", "City", "StateProvinceID", "PostalCode"),
+                            *_m_len("AddressLine1"), *_m_len("City")]),
+    "credit_card": ("CreditCard", [_m_size(), *_m_len("CardNumber"), _m_distinct("CardNumber"), *_m_range("ExpMonth")]),
+    "ship_method": ("ShipMethod", [_m_size(), _m_distinct("Name"), *_m_range("ShipBase", 10), *_m_range("ShipRate", 10)]),
+    "sales_territory": ("Territory", [_m_size(), _m_distinct("Name"), _m_compl("Name"), _m_compl("CountryRegionCode"),
+                                      _m_compl("Group"), *_m_range("SalesYTD", 20), *_m_range("SalesLastYear", 20),
+                                      *_m_range("CostYTD", 20), *_m_range("CostLastYear", 20)]),
+    "store": ("Store", [_m_size(), _m_distinct("Name")]),
+    "person": ("Person", [_m_size(), _m_compl("PersonType"), _m_compl("Title"), *_m_len("FirstName"),
+                          *_m_len("MiddleName"), *_m_len("LastName")]),
+    "currency_rate": ("CurrencyRate", [_m_size(), *_m_len("FromCurrencyCode"), *_m_len("ToCurrencyCode"),
+                                       *_m_range("AverageRate", 10), *_m_range("EndOfDayRate", 10)]),
+    "sales_order_header": ("SalesOrderHeader", [_m_size(), *_m_range("SubTotal", 10), *_m_range("TaxAmt", 10),
+                                                *_m_range("Freight", 10), *_m_range("TotalDue", 10)]),
+}
+
+_STORE_UNIQUENESS = f"""
+SELECT 'Column' AS Entity, 'Name' AS Instance, 'Uniqueness' AS Name,
+       {_ratio("count(*) FILTER (WHERE n = 1)", "sum(n)")} AS v
+FROM (SELECT Name, count(*) AS n FROM {{src}} WHERE Name IS NOT NULL GROUP BY Name)
+HAVING sum(n) > 0
+"""
+
+
+def profile_sql(source: str, relation: str, status: str) -> str:
+    """Tagged metric rows of one profile over ``relation`` (a table or CTE name)."""
+    label, metrics = PROFILE_METRICS[source]
+    parts = [
+        f"SELECT '{e}' AS Entity, '{i}' AS Instance, '{n}' AS Name, CAST({expr} AS DECIMAL(38,4)) AS v FROM {relation}"
+        for e, i, n, expr in metrics
+    ]
+    if source == "store":
+        parts.append(_STORE_UNIQUENESS.format(src=relation))
+    body = "\nUNION ALL ".join(parts)
+    return (
+        f"SELECT '{label}' AS TableName, '{status}' AS Status, Entity, Instance, Name, "
+        f"CAST(v AS DECIMAL(20,4)) AS Value, CURRENT_DATE AS CreatedAt FROM ({body}) WHERE v IS NOT NULL"
+    )
+
+
+PROFILE_ADDRESS_SQL = profile_sql("address", "address", "Before")
+PROFILE_CREDIT_CARD_SQL = profile_sql("credit_card", "credit_card", "Before")
+PROFILE_SHIP_METHOD_SQL = profile_sql("ship_method", "ship_method", "Before")
+PROFILE_TERRITORY_SQL = profile_sql("sales_territory", "sales_territory", "Before")
+PROFILE_STORE_SQL = profile_sql("store", "store", "Before")
+PROFILE_PERSON_SQL = profile_sql("person", "person", "Before")
+PROFILE_CURRENCY_RATE_SQL = profile_sql("currency_rate", "currency_rate", "Before")
+PROFILE_SALES_ORDER_HEADER_SQL = profile_sql("sales_order_header", "sales_order_header", "Before")
+
+_SILVER_OF = {
+    "address": "dim_address",
+    "credit_card": "dim_credit_card",
+    "ship_method": "dim_ship_method",
+    "sales_territory": "dim_territory",
+    "store": "dim_store",
+    "person": "dim_person",
+    "currency_rate": "dim_currency_rate",
+    "sales_order_header": "fact",
+}
+
+# Metric rows of one refresh into an empty warehouse: Before over bronze, After over silver.
+REFRESH_WAREHOUSE_SQL = _W + "\nUNION ALL\n".join(
+    f"({profile_sql(src, src, 'Before')})\nUNION ALL\n({profile_sql(src, dim, 'After')})" for src, dim in _SILVER_OF.items()
+)
+
+PROFILE_BEFORE_AFTER_SQL = f"""
+SELECT TableName, Entity, Instance, Name,
+       max(Value) FILTER (WHERE Status = 'Before') AS before_value,
+       max(Value) FILTER (WHERE Status = 'After') AS after_value,
+       CAST(max(Value) FILTER (WHERE Status = 'After') - max(Value) FILTER (WHERE Status = 'Before') AS DECIMAL(21,4)) AS change
+FROM ({REFRESH_WAREHOUSE_SQL}) GROUP BY 1, 2, 3, 4
+"""
+
+ARCHIVE_STORE_DUPLICATES_SQL = _W + "SELECT BusinessEntityID, Name, smallest FROM store_map"
+
+GOLD_FULL_VIEW_SQL = _W + """
+SELECT f.*,
+  ba.AddressLine1 AS BillToAdressLine1, ba.AddressLine2 AS BillToAddressLine2, ba.City AS BillToAddressCity,
+  ba.StateProvinceID AS BillToAddressStateProvinceID, ba.PostalCode AS BillToAddressPostalCode,
+  sa.AddressLine1 AS ShipToAdressLine1, sa.AddressLine2 AS ShipToAddressLine2, sa.City AS ShipToAddressCity,
+  sa.StateProvinceID AS ShipToAddressStateProvinceID, sa.PostalCode AS ShipToAddressPostalCode,
+  cc.CardType AS CreditCardType, cc.CardNumber AS CreditCardNumber, cc.ExpMonth AS CreditCardExpMonth,
+  cc.ExpYear AS CreditCardExpYear,
+  p.PersonType, p.Title AS PersonTitle, p.FirstName AS PersonFirstName, p.MiddleName AS PersonMiddleName,
+  p.LastName AS PersonLastName, p.Suffix AS PersonSuffix, p.EmailPromotion AS PersonEmailPromotion,
+  sm.Name AS ShipMethodName, sm.ShipBase AS ShipMethodBase, sm.ShipRate AS ShipMethodRate,
+  st.Name AS StoreName,
+  t.Name AS TerritoryName, t.CountryRegionCode AS TerritoryCountryRegionCode, t."Group" AS TerritoryGroup,
+  t.SalesYTD AS TerritorySalesYTD, t.SalesLastYear AS TerritorySalesLastYear, t.CostYTD AS TerritoryCostYTD,
+  t.CostLastYear AS TerritoryCostLastYear,
+  r.CurrencyRateDate, r.FromCurrencyCode, r.ToCurrencyCode, r.AverageRate, r.EndOfDayRate
+FROM fact f
+LEFT JOIN dim_address ba ON f.BillToAddressID = ba.AddressID
+LEFT JOIN dim_address sa ON f.ShipToAddressID = sa.AddressID
+LEFT JOIN dim_credit_card cc ON f.CreditCardID = cc.CreditCardID
+LEFT JOIN dim_person p ON f.PersonID = p.BusinessEntityID
+LEFT JOIN dim_ship_method sm ON f.ShipMethodID = sm.ShipMethodID
+LEFT JOIN dim_store st ON f.StoreID = st.BusinessEntityID
+LEFT JOIN dim_territory t ON f.TerritoryID = t.TerritoryID
+LEFT JOIN dim_currency_rate r ON f.CurrencyRateID = r.CurrencyRateID
+"""
+
+
+# -- constraints and rejected rows -----------------------------------------------
+# (silver table, pre-quarantine relation, key, NOT NULL columns, string limits)
+_CONSTRAINTS = [
+    ("DimAddress", "address_pre", "AddressID", ["AddressLine1"],
+     {"AddressLine1": 255, "AddressLine2": 255, "City": 255, "PostalCode": 255}),
+    ("DimCreditCard", "card_pre", "CreditCardID", ["CardType", "CardNumber"], {"CardType": 255, "CardNumber": 255}),
+    ("DimTerritory", "territory_pre", "TerritoryID", ["Name"], {"Name": 255, "CountryRegionCode": 2, "Group": 255}),
+    ("DimShipMethod", "ship_pre", "ShipMethodID", [], {"Name": 255}),
+    ("DimStore", "store_pre", "BusinessEntityID", [], {"Name": 255}),
+    ("DimPerson", "person_pre", "BusinessEntityID", ["PersonType"],
+     {"PersonType": 2, "Title": 255, "FirstName": 255, "MiddleName": 255, "LastName": 255, "Suffix": 255}),
+    ("DimCurrencyRate", "currency_pre", "CurrencyRateID", [], {"FromCurrencyCode": 255, "ToCurrencyCode": 255}),
+    ("FactSales", "fact_all", "SalesOrderID", [], {"AccountNumber": 255}),
+]
+
+
+def _constraint_rows(table, rel, key, not_null, limits):
+    rules = [(f"not_null:{key}", f"count(*) FILTER (WHERE {q(key)} IS NULL)"),
+             (f"unique:{key}", f"count({q(key)}) - count(DISTINCT {q(key)})")]
+    rules += [(f"not_null:{c}", f"count(*) FILTER (WHERE {q(c)} IS NULL)") for c in not_null]
+    rules += [(f"max_length:{c}", f"count(*) FILTER (WHERE length({q(c)}) > {n})") for c, n in limits.items()]
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{r}' AS rule, CAST({e} AS BIGINT) AS violations FROM {rel}" for r, e in rules
+    )
+
+
+CONSTRAINT_VIOLATIONS_SQL = _W + "\nUNION ALL ".join(_constraint_rows(*c) for c in _CONSTRAINTS)
+
+
+def _fails(limits, not_null=()):
+    conds = [f"{q(c)} IS NULL" for c in not_null] + [f"coalesce(length({q(c)}) > {n}, false)" for c, n in limits.items()]
+    return " OR ".join(conds)
+
+
+REJECTED_ROWS_REPORT_SQL = _W + f"""
+SELECT 'address' AS source_table, AddressID AS source_key, 'null_address_line1' AS reason, CAST(NULL AS BIGINT) AS kept_key
+  FROM address WHERE AddressLine1 IS NULL
+UNION ALL SELECT 'address', AddressID, 'constraint', NULL FROM address_pre WHERE {_fails(_CONSTRAINTS[0][4])}
+UNION ALL SELECT 'credit_card', CreditCardID, 'card_number_length', NULL FROM credit_card WHERE coalesce(length(CardNumber) <> 14, true)
+UNION ALL SELECT 'credit_card', c.CreditCardID, 'duplicate', g.smallest FROM card_clean c JOIN card_groups g
+  ON c.CardNumber = g.CardNumber WHERE c.CreditCardID <> g.smallest
+UNION ALL SELECT 'credit_card', CreditCardID, 'constraint', NULL FROM card_pre WHERE {_fails(_CONSTRAINTS[1][4], ["CardType"])}
+UNION ALL SELECT 'sales_territory', t.TerritoryID, 'duplicate', g.smallest FROM territory_clean t JOIN territory_groups g
+  ON t.Name IS NOT DISTINCT FROM g.Name WHERE t.TerritoryID <> g.smallest
+UNION ALL SELECT 'sales_territory', TerritoryID, 'constraint', NULL FROM territory_pre WHERE {_fails(_CONSTRAINTS[2][4], ["Name"])}
+UNION ALL SELECT 'ship_method', s.ShipMethodID, 'duplicate', g.smallest FROM ship_clean s JOIN ship_groups g
+  ON s.Name IS NOT DISTINCT FROM g.Name WHERE s.ShipMethodID <> g.smallest
+UNION ALL SELECT 'ship_method', ShipMethodID, 'constraint', NULL FROM ship_pre WHERE {_fails(_CONSTRAINTS[3][4])}
+UNION ALL SELECT 'store', BusinessEntityID, 'duplicate', smallest FROM store_map
+UNION ALL SELECT 'store', BusinessEntityID, 'constraint', NULL FROM store_pre WHERE {_fails(_CONSTRAINTS[4][4])}
+UNION ALL SELECT 'person', BusinessEntityID, 'constraint', NULL FROM person_pre WHERE {_fails(_CONSTRAINTS[5][4])}
+UNION ALL SELECT 'currency_rate', CurrencyRateID, 'constraint', NULL FROM currency_pre WHERE {_fails(_CONSTRAINTS[6][4])}
+UNION ALL SELECT 'sales_order_header', SalesOrderID, 'no_customer', NULL FROM cur
+  WHERE CustomerID IS NULL OR CustomerID NOT IN (SELECT CustomerID FROM sales_customer WHERE CustomerID IS NOT NULL)
+UNION ALL SELECT 'sales_order_header', SalesOrderID, 'constraint', NULL FROM fact_all WHERE {_fails(_CONSTRAINTS[7][4])}
+"""
+
+
+# -- every column of every bronze table -------------------------------------------
+
+def _bronze_columns():
+    from salesmart.schemas import BRONZE_SCHEMAS
+
+    for table, ddl in BRONZE_SCHEMAS.items():
+        for part in ddl.split(", "):
+            name, typ = part.rsplit(" ", 1)
+            yield table, name.strip("`"), typ
+
+
+PROFILE_ALL_COLUMNS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, count(*) - count({q(c)}) AS null_count, "
+    f"count(DISTINCT CAST({q(c)} AS VARCHAR)) AS distinct_count, "
+    + (f"min(length({q(c)})) AS min_length, max(length({q(c)})) AS max_length, " if typ == "string"
+       else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length, ")
+    + (f"CAST(min({q(c)}) AS BIGINT) AS min_int, CAST(max({q(c)}) AS BIGINT) AS max_int" if typ in ("int", "bigint")
+       else "CAST(NULL AS BIGINT) AS min_int, CAST(NULL AS BIGINT) AS max_int")
+    + f" FROM {t}"
+    for t, c, typ in _bronze_columns()
+)
