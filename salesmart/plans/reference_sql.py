@@ -675,3 +675,38 @@ PROFILE_ALL_COLUMNS_SQL = "\nUNION ALL ".join(
     + f" FROM {t}"
     for t, c, typ in _bronze_columns()
 )
+
+
+def _landing_sql() -> str:
+    from salesmart.schemas import BRONZE_TABLES, SOURCE_NAMES
+
+    return "\nUNION ALL ".join(
+        f"SELECT '{SOURCE_NAMES[t]}' AS table_name, '{SOURCE_NAMES[t]}.parquet' AS file_name, "
+        f"count(*) AS row_count, CURRENT_DATE AS load_date FROM {t}"
+        for t in BRONZE_TABLES
+    )
+
+
+LAND_BRONZE_SNAPSHOTS_SQL = _landing_sql()
+
+
+def _schema_sql() -> str:
+    expected = ",\n  ".join(f"('{t}', '{c}', '{typ}')" for t, c, typ in _bronze_columns())
+    # DuckDB's names of the Spark types the extracts use.
+    spark_names = "CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' " \
+        "WHEN 'BOOLEAN' THEN 'boolean' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"
+    return f"""
+WITH expected(table_name, column_name, expected_type) AS (VALUES
+  {expected}),
+found AS (
+  SELECT table_name, column_name, {spark_names} AS found_type FROM information_schema.columns
+  WHERE table_name IN (SELECT DISTINCT table_name FROM expected))
+SELECT coalesce(e.table_name, f.table_name) AS table_name, coalesce(e.column_name, f.column_name) AS column_name,
+       e.expected_type, f.found_type,
+       CASE WHEN f.found_type IS NULL THEN 'missing' WHEN e.expected_type IS NULL THEN 'extra'
+            WHEN e.expected_type = f.found_type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM expected e FULL JOIN found f ON e.table_name = f.table_name AND lower(e.column_name) = lower(f.column_name)
+"""
+
+
+VALIDATE_BRONZE_SCHEMA_SQL = _schema_sql()
