@@ -48,26 +48,32 @@ def constraint_counts(df: DataFrame, spec: SilverTable) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def flag_violations(df: DataFrame, spec: SilverTable) -> DataFrame:
+def flag_violations(df: DataFrame, spec: SilverTable, check_unique: bool = True) -> DataFrame:
     """Add ``rule``: the first rule a row breaks, or NULL for a clean row.
 
     Rows beyond the first per key value break ``unique:<key>``; the first is
-    the greatest row by its values, so the choice does not depend on order.
+    chosen on the row's own values (a 64-bit hash of the row, then the values
+    themselves for the rare hash tie), so the choice does not depend on
+    order and the sort compares one long in nearly every case. Callers whose
+    keys are unique by construction pass ``check_unique=False`` and save the
+    shuffle and sort by key.
     """
     rules = row_rules(spec)
     first = F.lit(None).cast("string")
     for name, cond in reversed(rules):
         first = F.when(cond, F.lit(name)).otherwise(first)
+    if not check_unique:
+        return df.withColumn("rule", first)
     others = [c for c in df.columns if c != spec.key]
-    w = Window.partitionBy(_c(spec.key)).orderBy(*[_c(c).desc_nulls_last() for c in others])
-    rn = F.row_number().over(w)
+    order = [F.xxhash64(*[_c(c) for c in others]).desc()] + [_c(c).desc_nulls_last() for c in others]
+    rn = F.row_number().over(Window.partitionBy(_c(spec.key)).orderBy(*order))
     unique_rule = F.when(_c(spec.key).isNotNull() & (rn > 1), F.lit(f"unique:{spec.key}"))
     return df.withColumn("rule", F.coalesce(first, unique_rule))
 
 
-def split_quarantine(df: DataFrame, spec: SilverTable) -> tuple[DataFrame, DataFrame]:
+def split_quarantine(df: DataFrame, spec: SilverTable, check_unique: bool = True) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with their ``rule``) of a cleaned batch."""
-    flagged = flag_violations(df, spec)
+    flagged = flag_violations(df, spec, check_unique)
     clean = flagged.where(F.col("rule").isNull()).drop("rule")
     bad = flagged.where(F.col("rule").isNotNull())
     return clean, bad

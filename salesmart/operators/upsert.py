@@ -12,12 +12,14 @@ def one_row_per_key(df: DataFrame, key: str, order_by: Sequence[str] = ()) -> Da
     """Keep one row per key: the greatest by ``order_by``, ties broken on the other columns.
 
     A DataFrame has no arrival order, so without an explicit order column the
-    choice is made on the row's own values, which keeps it deterministic.
+    choice is made on the row's own values (a row hash first, then the
+    values), which keeps it deterministic.
     The window is partitioned by the primary key, which is unique or nearly
     so, and Spark limits each key's rows before the shuffle.
     """
     rest = [c for c in df.columns if c != key and c not in order_by]
-    order = [F.col(f"`{c}`").desc_nulls_last() for c in list(order_by) + rest]
+    tiebreak = [F.xxhash64(*[F.col(f"`{c}`") for c in rest]).desc()] if rest else []
+    order = [F.col(f"`{c}`").desc_nulls_last() for c in order_by] + tiebreak + [F.col(f"`{c}`").desc_nulls_last() for c in rest]
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

@@ -55,6 +55,7 @@ def load_table(
     run_date: _dt.date,
     token: str,
     sort_output: bool = False,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Upsert ``cleaned`` into ``spec``'s table with Before/After profiles.
 
@@ -65,7 +66,7 @@ def load_table(
     does not double its metrics.
     """
     before = profile(source, raw, run_date, "Before")
-    flagged = flag_violations(cleaned, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = flag_violations(cleaned, spec, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = flagged.where(F.col("rule").isNull()).drop("rule")
         bad = flagged.where(F.col("rule").isNotNull())
@@ -110,7 +111,7 @@ def load_fact(
     spark = orders.sparkSession
     store_map = read_key_map(spark, archive_path)
     cleaned = fact_sales(orders, customers, store_map)
-    return load_table(wh, "sales_order_header", S.FACT_SALES, orders, cleaned, run_date, token)
+    return load_table(wh, "sales_order_header", S.FACT_SALES, orders, cleaned, run_date, token, check_unique=False)
 
 
 # Load order of a refresh: dimensions first, the store map before the stores

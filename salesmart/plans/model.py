@@ -38,7 +38,7 @@ class SilverModel:
     def fact(self) -> DataFrame:
         if "fact" not in self._cache:
             cleaned = fact_sales(self.bronze["sales_order_header"], self.bronze["sales_customer"], self.store_map())
-            clean, _ = split_quarantine(cleaned, S.FACT_SALES)
+            clean, _ = split_quarantine(cleaned, S.FACT_SALES, check_unique=False)
             self._cache["fact"] = clean
         return self._cache["fact"]
 

@@ -95,7 +95,7 @@ def rejected_rows_report(bronze: dict[str, DataFrame], run_date: _dt.date) -> Da
     no_customer = current.join(customers.select("CustomerID"), "CustomerID", "left_anti")
     parts.append(_rejections(no_customer, "sales_order_header", "SalesOrderID", "no_customer"))
     fact = fact_sales_from_current(current, customers, store_duplicate_map(bronze["store"]))
-    bad_fact = flag_violations(fact, S.FACT_SALES).where(F.col("rule").isNotNull())
+    bad_fact = flag_violations(fact, S.FACT_SALES, check_unique=False).where(F.col("rule").isNotNull())
     parts.append(_rejections(bad_fact, "sales_order_header", "SalesOrderID", "constraint"))
     out = parts[0]
     for p in parts[1:]:

@@ -29,6 +29,7 @@ from salesmart.functions.cleaning import (
     upper_case,
 )
 from salesmart.operators.keys import dedup_by_key, duplicate_key_map, remap_foreign_key
+from salesmart.operators.upsert import one_row_per_key
 from salesmart.plans.orders import current_order_snapshot
 
 
@@ -251,10 +252,13 @@ def order_customer_join(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with their customer's PersonID, StoreID, TerritoryID and AccountNumber.
 
     Inner equi-join on CustomerID: orders with a NULL or unknown customer drop
-    out. The order's own TerritoryID and AccountNumber are not kept.
+    out. The order's own TerritoryID and AccountNumber are not kept. The
+    customer extract is reduced to one row per CustomerID first (it is keyed
+    by it), so each order joins at most one customer and the fact's keys stay
+    unique by construction.
     """
     o = orders.select(*_FACT_FROM_ORDER, "CustomerID")
-    c = customers.select("CustomerID", *_FACT_FROM_CUSTOMER)
+    c = one_row_per_key(customers.select("CustomerID", *_FACT_FROM_CUSTOMER), "CustomerID")
     return o.join(c, "CustomerID", "inner")
 
 
@@ -283,5 +287,9 @@ def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map:
 
 
 def fact_sales(orders: DataFrame, customers: DataFrame, store_map: DataFrame) -> DataFrame:
-    """FactSales rows from the accumulated order extracts."""
+    """FactSales rows from the accumulated order extracts, one per SalesOrderID.
+
+    Keys are unique by construction: one current row per order, at most one
+    customer per order, and the store remap never adds rows.
+    """
     return fact_sales_from_current(current_order_snapshot(orders), customers, store_map)
