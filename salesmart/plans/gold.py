@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.operators.keys import dimension_lookup
 from salesmart.plans.reports import revenue
 
@@ -109,12 +110,19 @@ LOOKUPS = {
 }
 
 
+# Reference tables that do not grow with the orders. They are broadcast when a
+# bounded count proves them small, so the fact is not shuffled for their
+# lookups; the other dimensions grow with the business and use shuffle joins.
+REFERENCE_DIMENSIONS = {"DimTerritory", "DimShipMethod", "DimCurrencyRate"}
+
+
 def full_view(tables: dict[str, DataFrame], lookups: Iterable[str] | None = None) -> DataFrame:
     """FactSales with the attributes of its dimensions, one row per fact row."""
     view = tables["FactSales"]
     for name in lookups if lookups is not None else LOOKUPS:
         dim, fk, pk, aliases = LOOKUPS[name]
-        view = dimension_lookup(view, tables[dim], fk, pk, aliases)
+        side = broadcast_if_small(tables[dim]) if dim in REFERENCE_DIMENSIONS else tables[dim]
+        view = dimension_lookup(view, side, fk, pk, aliases)
     return view
 
 

@@ -5,8 +5,8 @@ every write of a table goes to a new version folder. Once Spark has committed
 the folder, one row is appended to a small version log; readers take the
 latest logged version, so they never see a half-written table, and a failed
 write leaves the previous version current. Appended logs (metrics,
-quarantine) are written as one folder per writer token, so writing the same
-token again replaces that part instead of doubling it. Nothing is deleted:
+quarantine) are written as one folder per writer token, written once, so a
+retried step with the same token does not double its rows. Nothing is deleted:
 old versions stay until a retention job outside this package removes them.
 One writer per table is assumed; concurrent writers need a table format with
 transactions.
@@ -90,8 +90,12 @@ class Warehouse:
 
     # -- appended logs ----------------------------------------------------
     def append(self, name: str, df: DataFrame, token: str) -> None:
-        """Write ``df`` as the part ``token`` of an appended log; rewriting a token replaces it."""
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}/part={token}")
+        """Write ``df`` as the part ``token`` of an appended log, once.
+
+        A part that already exists is kept as it is, so a retried step (a
+        replayed micro-batch) adds nothing and deletes nothing.
+        """
+        df.write.mode("ignore").parquet(f"{self.root}/{name}/part={token}")
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         try:

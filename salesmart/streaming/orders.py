@@ -4,8 +4,8 @@ The extracts arrive as files in a landing folder, oldest first. Each
 micro-batch is handed to ``foreachBatch``, which runs ordinary batch plans on
 it, and the stream's checkpoint records which files are done, so a restart
 resumes after the last committed batch. ``foreachBatch`` runs at least once:
-everything a batch writes is keyed by its batch id (appended logs are
-rewritten, not appended again), which makes a replayed batch harmless.
+everything a batch writes is keyed by its batch id and written once, so a
+replayed batch finds its parts already there and adds nothing.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ def stream_extract_monitor(
         else:
             state = spark.read.schema(_STATE_DDL).parquet(f"{state_root}/batch={batch_id - 1:09d}")
         rows, new_state = monitor_batch(batch, state)
-        new_state.write.mode("overwrite").parquet(f"{state_root}/batch={batch_id:09d}")
+        new_state.write.mode("ignore").parquet(f"{state_root}/batch={batch_id:09d}")
         wh.append("ExtractMonitor", rows, f"{batch_id:09d}")
 
     _run(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)

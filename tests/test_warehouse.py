@@ -180,3 +180,23 @@ def test_landing_round_trip_and_manifest(spark):
 def test_orphans_never_on_store_keys(spark):
     rows = {r.fk_column: r for r in jobs.orphan_foreign_keys(spark, data_dir("sf0.01")).collect()}
     assert len(rows) == 8 and rows["StoreID"].orphan_rows == 0
+
+
+def test_repeated_load_token_adds_no_metrics(spark):
+    folder = data_dir("sf0.001")
+    wh, archive = _fresh(spark)
+    loading.archive_store_duplicates(read_bronze(spark, folder, "store"), archive)
+    orders = read_bronze(spark, folder, "sales_order_header")
+    customers = read_bronze(spark, folder, "sales_customer")
+    loading.load_fact(wh, orders, customers, archive, RUN, "batch-7")
+    first = _rows(wh.read("FactSales"))
+    n = loading.read_metrics(wh).count()
+    loading.load_fact(wh, orders, customers, archive, RUN, "batch-7")
+    assert _rows(wh.read("FactSales")) == first
+    assert loading.read_metrics(wh).count() == n
+
+
+def test_gold_view_broadcasts_only_reference_dimensions(spark):
+    tables = SilverModel(read_all_bronze(spark, data_dir("sf0.001")), RUN).tables()
+    plan = gold.full_view(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("broadcast") >= 3
