@@ -156,10 +156,7 @@ def gold_full_view(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def archive_store_duplicates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """This run's duplicate-store map, also appended to a fresh archive."""
     ws = _Workspace(spark)
-    _archive(read_bronze(spark, bronze_dir, "store"), ws.archive)
-    return stores.store_duplicate_groups(read_bronze(spark, bronze_dir, "store")).where(
-        "BusinessEntityID != smallest"
-    ).select("BusinessEntityID", "Name", "smallest")
+    return _archive(read_bronze(spark, bronze_dir, "store"), ws.archive)
 
 
 def read_store_key_map(spark: SparkSession, archive_path: str) -> DataFrame:

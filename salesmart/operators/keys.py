@@ -5,7 +5,9 @@ store name, a card number). The survivor of a group is its smallest primary
 key. All group work is done with ``groupBy().agg(min)``, which combines
 partially before the shuffle, and a join back; a window over the business
 value would put a hot value (one name holding a third of the rows) into a
-single task's buffer.
+single task's buffer. The join back has one group row per value on its
+right side, so a hot value on the left is a skewed partition that adaptive
+execution splits across tasks (or the group side is broadcast when small).
 """
 
 from __future__ import annotations
