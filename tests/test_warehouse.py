@@ -200,3 +200,31 @@ def test_gold_view_broadcasts_only_reference_dimensions(spark):
     tables = SilverModel(read_all_bronze(spark, data_dir("sf0.001")), RUN).tables()
     plan = gold.full_view(tables)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("broadcast") >= 3
+
+
+def test_stream_resumes_after_a_stop_without_loss_or_doubling(spark):
+    folder = data_dir("sf0.001")
+    all_files = _land_extracts(folder, 6)
+    landing = tempfile.mkdtemp(prefix="arriving-")
+    names = sorted(os.listdir(all_files))
+    wh, archive = _fresh(spark)
+    loading.archive_store_duplicates(read_bronze(spark, folder, "store"), archive)
+    customers = read_bronze(spark, folder, "sales_customer")
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+
+    def arrive(batch_names):
+        for n in batch_names:
+            data = open(os.path.join(all_files, n), "rb").read()
+            path = os.path.join(landing, n)
+            with open(path, "wb") as out:
+                out.write(data)
+            st = os.stat(os.path.join(all_files, n))
+            os.utime(path, (st.st_mtime, st.st_mtime))
+
+    arrive(names[:3])
+    stream_fact_sales(spark, landing, customers, archive, wh, ckpt, RUN, files_per_trigger=1)
+    arrive(names[3:])
+    out = stream_fact_sales(spark, landing, customers, archive, wh, ckpt, RUN, files_per_trigger=1)
+    assert _rows(out) == _rows(SilverModel(read_all_bronze(spark, folder), RUN).fact())
+    parts = {r.part for r in loading.read_metrics(wh).select("part").distinct().collect()}
+    assert len(parts) == len(names)
