@@ -43,7 +43,7 @@ def _model(spark: SparkSession, bronze_dir: str, run_date: _dt.date | None = Non
     return SilverModel(read_all_bronze(spark, bronze_dir), run_date or _today())
 
 
-class _Workspace:
+class Workspace:
     """A fresh warehouse and key-map archive for one job run."""
 
     def __init__(self, spark: SparkSession):
@@ -78,7 +78,7 @@ def order_version_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def _load_dimension_job(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame:
-    ws = _Workspace(spark)
+    ws = Workspace(spark)
     raw = read_bronze(spark, bronze_dir, source)
     quality.require_valid_schema(source, raw)
     if source == "store":
@@ -118,7 +118,7 @@ def load_dim_currency_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def load_fact_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Archive the store map, then load FactSales from the current order versions."""
-    ws = _Workspace(spark)
+    ws = Workspace(spark)
     orders = read_bronze(spark, bronze_dir, "sales_order_header")
     customers = read_bronze(spark, bronze_dir, "sales_customer")
     store = read_bronze(spark, bronze_dir, "store")
@@ -138,13 +138,13 @@ def _bronze_checked(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame
 
 def refresh_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The whole bronze-to-silver refresh; returns the metric rows it logged."""
-    ws = _Workspace(spark)
+    ws = Workspace(spark)
     return _refresh(spark, _bronze_checked(spark, bronze_dir), ws.warehouse, ws.archive, _today())
 
 
 def gold_full_view(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Refresh a warehouse, then publish the reporting view over its stored tables."""
-    ws = _Workspace(spark)
+    ws = Workspace(spark)
     _refresh(spark, _bronze_checked(spark, bronze_dir), ws.warehouse, ws.archive, _today())
     tables = {name: ws.warehouse.read(name, spec.schema) for name, spec in S.SILVER_TABLES.items()}
     return gold.publish_full_view(spark, tables)
@@ -155,7 +155,7 @@ def gold_full_view(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def archive_store_duplicates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """This run's duplicate-store map, also appended to a fresh archive."""
-    ws = _Workspace(spark)
+    ws = Workspace(spark)
     return _archive(read_bronze(spark, bronze_dir, "store"), ws.archive)
 
 
