@@ -157,13 +157,14 @@ def profile_all_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
     )
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of the distinct non-NULL values of every column.
 
     Each table is unpivoted to (column, value as text) and aggregated per
     column with a fixed-size sketch: each task keeps one sketch per column, so
-    memory and shuffle do not grow with the data. ``rsd`` 0.01 (a standard
-    error of about 1%) keeps the estimates well inside 5% of the exact counts.
+    memory and shuffle do not grow with the data. ``rsd`` 0.005 (a standard
+    error of about 0.5%) keeps every estimate well inside 5% of the exact
+    count, also over a hundred columns at once.
     """
     parts = []
     for t, df in tables.items():
