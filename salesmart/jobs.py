@@ -426,3 +426,8 @@ def territory_order_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return reports.territory_order_mismatch(
         current_order_snapshot(spark, bronze_dir), read_bronze(spark, bronze_dir, "sales_customer")
     )
+
+
+def quarantined_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Cleaned rows a refresh would quarantine, with the broken rule and the row itself."""
+    return quality.quarantined_rows(read_all_bronze(spark, bronze_dir), _today())

@@ -227,3 +227,34 @@ def require_valid_schema(table: str, df: DataFrame) -> None:
     bad = [r for r in schema_report(table, df.schema, S.bronze_schema(table)) if r[4] != "ok"]
     if bad:
         raise ValueError(f"bronze table {table} does not match its schema: {bad}")
+
+
+QUARANTINE_REPORT_DDL = "TableName string, RowKey bigint, Rule string, Row string"
+
+
+def _quarantined(flagged: DataFrame, spec: S.SilverTable) -> DataFrame:
+    payload = [c for c in flagged.columns if c != "rule"]
+    return flagged.where(F.col("rule").isNotNull()).select(
+        F.lit(spec.name).alias("TableName"),
+        F.col(spec.key).cast("bigint").alias("RowKey"),
+        F.col("rule").alias("Rule"),
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in payload])).alias("Row"),
+    )
+
+
+def quarantined_rows(bronze: dict[str, DataFrame], run_date: _dt.date) -> DataFrame:
+    """The cleaned rows a refresh quarantines, with the first rule each breaks and the row as JSON.
+
+    These are the rows a data steward has to fix at the source; the same rows
+    land in the warehouse's quarantine log during a load.
+    """
+    parts = [
+        _quarantined(flag_violations(spec.transform(bronze[src], run_date), spec.table), spec.table)
+        for src, spec in DIMENSIONS.items()
+    ]
+    fact = fact_sales(bronze["sales_order_header"], bronze["sales_customer"], store_duplicate_map(bronze["store"]))
+    parts.append(_quarantined(flag_violations(fact, S.FACT_SALES, check_unique=False), S.FACT_SALES))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

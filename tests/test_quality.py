@@ -93,3 +93,20 @@ def test_before_after_change_of_size_is_minus_dropped_rows(spark):
     model_fact = jobs._model(spark, data_dir("sf0.001")).fact().count()
     assert -size["SalesOrderHeader"] == bronze["sales_order_header"].count() - model_fact
     assert len(rows) == 64
+
+
+def test_quarantined_rows_equal_the_quarantine_log_of_a_refresh(spark):
+    import tempfile
+
+    from salesmart.plans import loading
+    from salesmart.sources.warehouse import Warehouse
+
+    run = dt.date(2025, 2, 3)
+    bronze = read_all_bronze(spark, data_dir("odd"))
+    expected = quality.quarantined_rows(bronze, run)
+    root = tempfile.mkdtemp(prefix="q-")
+    wh = Warehouse(spark, f"{root}/silver")
+    loading.refresh_warehouse(spark, bronze, wh, f"{root}/archive.csv", run)
+    log = wh.read_log(loading.QUARANTINE_LOG, loading.QUARANTINE_DDL + ", part string")
+    got = sorted((r.TableName, r.RowKey, r.Rule, r.Row) for r in log.collect())
+    assert got == sorted((r.TableName, r.RowKey, r.Rule, r.Row) for r in expected.collect())
