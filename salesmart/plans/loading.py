@@ -78,11 +78,12 @@ def load_table(
         flagged.unpersist()
     after = profile(source, wh.read(spec.name, spec.schema), run_date, "After")
     metrics = before.unionByName(after)
-    wh.append(METRICS_LOG, metrics, token)
+    wh.append(f"{METRICS_LOG}/CreatedAt={run_date.isoformat()}", metrics.drop("CreatedAt"), token)
     return metrics
 
 
 def read_metrics(wh: Warehouse) -> DataFrame:
+    """The metrics log; it is partitioned by CreatedAt, so filters on the run date prune folders."""
     schema = S.METRICS_DDL + ", part string"
     return wh.read_log(METRICS_LOG, schema)
 

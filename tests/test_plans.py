@@ -35,3 +35,15 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(jobs.monthly_revenue_by_territory(spark, data_dir("sf0.001")))
     scan = [line for line in plan.splitlines() if "sales_order_header" in line and "ReadSchema" in line]
     assert scan and "Comment" not in scan[0] and "Demographics" not in plan
+
+
+def test_incremental_filter_reaches_the_scan(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from salesmart.sources.bronze import read_bronze
+
+    orders = read_bronze(spark, data_dir("sf0.001"), "sales_order_header")
+    plan = _plan(orders.where(F.col("ExtractedAt") > F.lit(dt.datetime(2024, 1, 1))))
+    assert "GreaterThan(ExtractedAt" in plan
