@@ -80,7 +80,6 @@ def order_version_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def _load_dimension_job(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame:
     ws = Workspace(spark)
     raw = read_bronze(spark, bronze_dir, source)
-    quality.require_valid_schema(source, raw)
     if source == "store":
         _archive(raw, ws.archive)
     load_dimension(ws.warehouse, source, raw, _today(), f"{new_run_id()}-{source}")
@@ -122,30 +121,21 @@ def load_fact_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
     orders = read_bronze(spark, bronze_dir, "sales_order_header")
     customers = read_bronze(spark, bronze_dir, "sales_customer")
     store = read_bronze(spark, bronze_dir, "store")
-    for name, df in (("sales_order_header", orders), ("sales_customer", customers), ("store", store)):
-        quality.require_valid_schema(name, df)
     _archive(store, ws.archive)
     load_fact(ws.warehouse, orders, customers, ws.archive, _today(), f"{new_run_id()}-fact")
     return ws.warehouse.read(S.FACT_SALES.name, S.FACT_SALES.schema)
 
 
-def _bronze_checked(spark: SparkSession, bronze_dir: str) -> dict[str, DataFrame]:
-    bronze = read_all_bronze(spark, bronze_dir)
-    for name, df in bronze.items():
-        quality.require_valid_schema(name, df)
-    return bronze
-
-
 def refresh_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The whole bronze-to-silver refresh; returns the metric rows it logged."""
     ws = Workspace(spark)
-    return _refresh(spark, _bronze_checked(spark, bronze_dir), ws.warehouse, ws.archive, _today())
+    return _refresh(spark, read_all_bronze(spark, bronze_dir), ws.warehouse, ws.archive, _today())
 
 
 def gold_full_view(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Refresh a warehouse, then publish the reporting view over its stored tables."""
     ws = Workspace(spark)
-    _refresh(spark, _bronze_checked(spark, bronze_dir), ws.warehouse, ws.archive, _today())
+    _refresh(spark, read_all_bronze(spark, bronze_dir), ws.warehouse, ws.archive, _today())
     tables = {name: ws.warehouse.read(name, spec.schema) for name, spec in S.SILVER_TABLES.items()}
     return gold.publish_full_view(spark, tables)
 

@@ -22,6 +22,7 @@ from salesmart.operators.constraints import flag_violations
 from salesmart.operators.keys import sort_by_key
 from salesmart.operators.upsert import upsert_by_key
 from salesmart.plans.profiles import profile
+from salesmart.plans.quality import require_valid_schema
 from salesmart.plans.silver import DIMENSIONS, fact_sales, store_duplicate_map
 from salesmart.sources.archive import read_key_map, write_key_map_archive
 from salesmart.sources.warehouse import Warehouse
@@ -89,12 +90,15 @@ def read_metrics(wh: Warehouse) -> DataFrame:
 
 
 def load_dimension(wh: Warehouse, source: str, raw: DataFrame, run_date: _dt.date, token: str) -> DataFrame:
+    """Load one dimension; an extract whose columns or types differ from its schema fails the load."""
+    require_valid_schema(source, raw)
     spec = DIMENSIONS[source]
     return load_table(wh, source, spec.table, raw, spec.transform(raw, run_date), run_date, token)
 
 
 def archive_store_duplicates(store: DataFrame, archive_path: str) -> DataFrame:
     """Append this run's duplicate-store map to the archive and return the map."""
+    require_valid_schema("store", store)
     key_map = store_duplicate_map(store)
     write_key_map_archive(key_map, archive_path)
     return key_map
@@ -108,7 +112,12 @@ def load_fact(
     run_date: _dt.date,
     token: str,
 ) -> DataFrame:
-    """Load FactSales; store keys go through the archived duplicate map."""
+    """Load FactSales; store keys go through the archived duplicate map.
+
+    The order and customer extracts must match their schemas, else the load fails.
+    """
+    require_valid_schema("sales_order_header", orders)
+    require_valid_schema("sales_customer", customers)
     spark = orders.sparkSession
     store_map = read_key_map(spark, archive_path)
     cleaned = fact_sales(orders, customers, store_map)

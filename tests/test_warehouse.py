@@ -228,3 +228,15 @@ def test_stream_resumes_after_a_stop_without_loss_or_doubling(spark):
     assert _rows(out) == _rows(SilverModel(read_all_bronze(spark, folder), RUN).fact())
     parts = {r.part for r in loading.read_metrics(wh).select("part").distinct().collect()}
     assert len(parts) == len(names)
+
+
+def test_refresh_stops_at_the_first_table_with_a_bad_schema(spark):
+    import pytest
+
+    wh, archive = _fresh(spark)
+    bronze = read_all_bronze(spark, data_dir("sf0.001"))
+    bronze["ship_method"] = bronze["ship_method"].withColumnRenamed("ShipRate", "Rate")
+    with pytest.raises(ValueError):
+        loading.refresh_warehouse(spark, bronze, wh, archive, RUN)
+    assert wh.exists("DimAddress") and wh.exists("DimCreditCard")
+    assert not wh.exists("DimShipMethod") and not wh.exists("FactSales")
