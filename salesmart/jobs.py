@@ -421,3 +421,13 @@ def territory_order_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def quarantined_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Cleaned rows a refresh would quarantine, with the broken rule and the row itself."""
     return quality.quarantined_rows(read_all_bronze(spark, bronze_dir), _today())
+
+
+def customer_type_mix(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue of individuals, stores and store contacts."""
+    return reports.customer_type_mix(_fact(spark, bronze_dir))
+
+
+def revenue_by_card_type(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue by credit card type."""
+    return gold.revenue_by_card_type(_view(spark, bronze_dir, ["credit_card"]))

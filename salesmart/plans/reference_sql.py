@@ -710,3 +710,17 @@ FROM expected e FULL JOIN found f ON e.table_name = f.table_name AND lower(e.col
 
 
 VALIDATE_BRONZE_SCHEMA_SQL = _schema_sql()
+
+
+CUSTOMER_TYPE_MIX_SQL = _W + f"""
+SELECT CASE WHEN PersonID IS NOT NULL AND StoreID IS NOT NULL THEN 'store_contact'
+            WHEN PersonID IS NOT NULL THEN 'individual' WHEN StoreID IS NOT NULL THEN 'store'
+            ELSE 'unknown' END AS customer_type,
+       count(*) AS orders, {_REV} AS revenue
+FROM fact GROUP BY 1
+"""
+
+REVENUE_BY_CARD_TYPE_SQL = _W + f"""
+SELECT c.CardType AS CreditCardType, count(*) AS orders, {_REV} AS revenue
+FROM fact f LEFT JOIN dim_credit_card c ON f.CreditCardID = c.CreditCardID GROUP BY 1
+"""

@@ -396,3 +396,18 @@ def territory_order_mismatch(current_orders: DataFrame, customers: DataFrame) ->
     acct = ~F.col("order_account").eqNullSafe(F.col("customer_account"))
     kind = F.when(terr & acct, "both").when(terr, "territory").when(acct, "account")
     return j.withColumn("mismatch", kind).where(F.col("mismatch").isNotNull())
+
+
+def customer_type_mix(fact: DataFrame) -> DataFrame:
+    """Orders and revenue by kind of customer.
+
+    A customer with only a person is an individual, with only a store a store,
+    with both a store contact; neither is unknown.
+    """
+    kind = (
+        F.when(F.col("PersonID").isNotNull() & F.col("StoreID").isNotNull(), "store_contact")
+        .when(F.col("PersonID").isNotNull(), "individual")
+        .when(F.col("StoreID").isNotNull(), "store")
+        .otherwise("unknown")
+    )
+    return fact.groupBy(kind.alias("customer_type")).agg(*_orders_revenue())
