@@ -62,9 +62,11 @@ def load_table(
 
     With ``sort_output`` the stored table is written in primary-key order.
 
-    Returns the (lazy) metric rows appended for this load. ``token`` names this load's
-    parts of the appended logs; reusing it replaces them, so a retried load
-    does not double its metrics.
+    Returns the (lazy) metric rows appended for this load. ``token`` names this
+    load's parts of the appended logs; they are written once, so a retried load
+    with the same token does not double its metrics or quarantined rows. The
+    cleaned batch is persisted while the table write and the quarantine part
+    both read it.
     """
     before = profile(source, raw, run_date, "Before")
     flagged = flag_violations(cleaned, spec, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
