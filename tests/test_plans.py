@@ -47,3 +47,21 @@ def test_incremental_filter_reaches_the_scan(spark):
     orders = read_bronze(spark, data_dir("sf0.001"), "sales_order_header")
     plan = _plan(orders.where(F.col("ExtractedAt") > F.lit(dt.datetime(2024, 1, 1))))
     assert "GreaterThan(ExtractedAt" in plan
+
+
+def test_command_line_runs_a_job(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    out = tmp_path / "result"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    proc = subprocess.run(
+        [sys.executable, "-m", "salesmart", "revenue_by_store", data_dir("sf0.001"), "--output", str(out), "--master", "local[2]"],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert proc.returncode == 0, proc.stderr[-2000:]
+    import pyarrow.parquet as pq
+
+    assert pq.read_table(str(out)).column_names == ["StoreID", "StoreName", "orders", "revenue"]
