@@ -65,3 +65,49 @@ def test_command_line_runs_a_job(tmp_path):
     import pyarrow.parquet as pq
 
     assert pq.read_table(str(out)).column_names == ["StoreID", "StoreName", "orders", "revenue"]
+
+
+def test_hot_customer_is_split_across_tasks(spark):
+    """One customer holding a third of the orders: the join's hot partition is split."""
+    from pyspark.sql import functions as F
+
+    from salesmart.plans.silver import order_customer_join
+
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        n = 30000
+        orders = spark.range(n).select(
+            F.col("id").alias("SalesOrderID"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 997 + 1000).alias("CustomerID"),
+            *[F.lit(None).cast(t).alias(c) for c, t in [
+                ("BillToAddressID", "bigint"), ("ShipToAddressID", "bigint"), ("ShipMethodID", "int"),
+                ("CreditCardID", "bigint"), ("CurrencyRateID", "bigint"), ("OrderDate", "string"),
+                ("DueDate", "string"), ("ShipDate", "string"), ("Status", "int"), ("SubTotal", "string"),
+                ("TaxAmt", "string"), ("Freight", "string"), ("TotalDue", "string"), ("ModifiedDate", "string")]],
+        )
+        customers = spark.range(7, 2000).select(
+            F.col("id").alias("CustomerID"), F.col("id").alias("PersonID"), F.lit(None).cast("bigint").alias("StoreID"),
+            F.lit(1).alias("TerritoryID"), F.concat(F.lit("AC"), F.col("id")).alias("AccountNumber"),
+        ).where((F.col("CustomerID") == 7) | (F.col("CustomerID") >= 1000))
+        joined = order_customer_join(orders, customers)
+        rows = joined.collect()
+        assert len(rows) == n and sum(1 for r in rows if r.PersonID == 7) == n // 3
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isFinalPlan=true" in plan
+        assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
