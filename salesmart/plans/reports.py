@@ -318,14 +318,15 @@ def approx_order_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def approx_heavy_accounts(fact: DataFrame, share: float = 0.01) -> DataFrame:
-    """Accounts holding at least ``share`` of all orders.
+    """Accounts holding at least ``share`` of all orders, in one pass over the fact.
 
     Counts are combined per partition before the shuffle (one row per account
-    per partition), and the total comes from a scalar subquery of the same
-    plan, so no account list passes through the driver.
+    per partition). The total comes from a scalar subquery over those same
+    counts, so Spark reuses the aggregate's shuffle instead of reading the
+    fact again, and no account list passes through the driver.
     """
-    total = fact.select(F.count(F.lit(1))).scalar()
     counts = fact.groupBy("AccountNumber").agg(F.count(F.lit(1)).alias("approx_orders"))
+    total = counts.select(F.sum("approx_orders")).scalar()
     return counts.where(F.col("approx_orders") >= F.lit(share) * total)
 
 

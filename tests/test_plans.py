@@ -111,3 +111,12 @@ def test_hot_customer_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_heavy_accounts_read_the_fact_once(spark):
+    df = jobs.approx_heavy_accounts(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_order_header" in line]
+    assert scans and all("TotalDue" not in s and "Comment" not in s for s in scans)
