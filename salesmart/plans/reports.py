@@ -58,14 +58,26 @@ def monthly_revenue_by_territory(fact: DataFrame) -> DataFrame:
 
 
 def revenue_pivot_year_month(fact: DataFrame) -> DataFrame:
-    """One row per year, one revenue column per calendar month, and the year's total."""
+    """One row per year, one revenue column per calendar month, and the year's total.
+
+    One pivot aggregation; the total is the sum of the month columns (NULL only
+    when every month is), so the fact is aggregated once.
+    """
     dated = fact.where(F.col("OrderDate").isNotNull()).select(
         F.year("OrderDate").alias("order_year"), F.month("OrderDate").alias("m"), "TotalDue"
     )
     grid = dated.groupBy("order_year").pivot("m", list(range(1, 13))).agg(revenue())
-    totals = dated.groupBy(F.col("order_year").alias("_y")).agg(revenue().alias("total"))
-    months = [F.col(str(k)).alias(f"m{k:02d}") for k in range(1, 13)]
-    return grid.join(totals, grid["order_year"] == totals["_y"]).select("order_year", *months, "total")
+    months = [F.col(str(k)) for k in range(1, 13)]
+    any_month = F.lit(False)
+    total = F.lit(0).cast("decimal(20,4)")
+    for m in months:
+        any_month = any_month | m.isNotNull()
+        total = total + F.coalesce(m, F.lit(0))
+    return grid.select(
+        "order_year",
+        *[m.alias(f"m{k:02d}") for k, m in enumerate(months, start=1)],
+        F.when(any_month, total).cast("decimal(20,4)").alias("total"),
+    )
 
 
 def top_stores_per_territory(fact: DataFrame, dim_store: DataFrame, k: int = 5) -> DataFrame:
