@@ -42,26 +42,36 @@ RELATIONS = [
 def orphan_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Per relation, fact rows (and distinct keys) whose non-NULL key matches no dimension row.
 
-    The fact is first reduced to (key, rows) per relation with a partially
-    combined count, so each anti join moves one row per distinct key instead
-    of one per order.
+    All eight key columns of the fact are unpivoted in one pass and reduced to
+    distinct (relation, key) pairs with row counts, combined per partition
+    before the shuffle; one anti join against the union of dimension keys then
+    leaves the orphans. The fact is read once, whatever the number of
+    relations.
     """
     fact = tables["FactSales"]
-    parts = []
+    cells = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("key")) for fk, _, _ in RELATIONS])
+    pairs = (
+        fact.select(F.inline(cells))
+        .where(F.col("key").isNotNull())
+        .groupBy("fk_column", "key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    dim_keys = None
     for fk, dim, pk in RELATIONS:
-        keys = fact.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        dim_keys = tables[dim].select(F.col(pk).alias("_pk"))
-        orphans = keys.join(dim_keys, keys["_k"] == dim_keys["_pk"], "left_anti")
-        parts.append(
-            orphans.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.count(F.lit(1)).alias("orphan_keys"),
-            ).select(F.lit(fk).alias("fk_column"), F.lit(dim).alias("dim_table"), "orphan_rows", "orphan_keys")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = tables[dim].select(F.lit(fk).alias("fk_column"), F.col(pk).cast("bigint").alias("key"))
+        dim_keys = part if dim_keys is None else dim_keys.unionByName(part)
+    orphans = pairs.join(dim_keys, ["fk_column", "key"], "left_anti").groupBy("fk_column").agg(
+        F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
+    )
+    relations = fact.sparkSession.createDataFrame(
+        [(fk, dim) for fk, dim, _ in RELATIONS], "fk_column string, dim_table string"
+    )
+    return relations.join(orphans, "fk_column", "left").select(
+        "fk_column",
+        "dim_table",
+        F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"),
+    )
 
 
 def _rejections(df: DataFrame, source: str, key: str, reason: str, kept: str | None = None) -> DataFrame:

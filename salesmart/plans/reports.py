@@ -126,18 +126,29 @@ def running_revenue_by_territory(fact: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
-    """Every calendar month from the first to the last order month, with growth over the previous."""
+    """Every calendar month from the first to the last order month, with growth over the previous.
+
+    The fact is aggregated once to one row per month; those rows (bounded by
+    the calendar, not by the data) are gathered into a single row, which is
+    exploded over the full month sequence, so gaps get zero orders without a
+    second pass over the fact.
+    """
     monthly = (
         fact.where(F.col("OrderDate").isNotNull())
         .groupBy(order_month().alias("order_month"))
         .agg(*_orders_revenue())
     )
-    bounds = monthly.agg(F.min("order_month").alias("lo"), F.max("order_month").alias("hi"))
-    calendar = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("order_month")
-    )
-    full = calendar.join(monthly, "order_month", "left").select(
-        "order_month", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue"
+    gathered = monthly.agg(
+        F.min("order_month").alias("lo"),
+        F.max("order_month").alias("hi"),
+        F.map_from_entries(F.collect_list(F.struct("order_month", F.struct("orders", "revenue")))).alias("by_month"),
+    )
+    full = gathered.select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("order_month"), "by_month"
+    ).select(
+        "order_month",
+        F.coalesce(F.col("by_month")[F.col("order_month")]["orders"], F.lit(0)).cast("bigint").alias("orders"),
+        F.col("by_month")[F.col("order_month")]["revenue"].alias("revenue"),
     )
     prev = F.lag("revenue").over(Window.orderBy("order_month"))
     growth = F.when(
