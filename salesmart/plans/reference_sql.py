@@ -724,3 +724,8 @@ REVENUE_BY_CARD_TYPE_SQL = _W + f"""
 SELECT c.CardType AS CreditCardType, count(*) AS orders, {_REV} AS revenue
 FROM fact f LEFT JOIN dim_credit_card c ON f.CreditCardID = c.CreditCardID GROUP BY 1
 """
+
+APPROX_HEAVY_ACCOUNTS_SQL = _W + """
+SELECT AccountNumber, count(*) AS approx_orders FROM fact GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)
+"""
