@@ -110,3 +110,23 @@ def test_quarantined_rows_equal_the_quarantine_log_of_a_refresh(spark):
     log = wh.read_log(loading.QUARANTINE_LOG, loading.QUARANTINE_DDL + ", part string")
     got = sorted((r.TableName, r.RowKey, r.Rule, r.Row) for r in log.collect())
     assert got == sorted((r.TableName, r.RowKey, r.Rule, r.Row) for r in expected.collect())
+
+
+def test_order_value_quantiles_within_rank_error(spark):
+    import bisect
+    import math
+
+    folder = data_dir("sf0.01")
+    fact = jobs._model(spark, folder).fact().select("TerritoryID", "TotalDue").toPandas()
+    got = jobs.approx_order_value_quantiles(spark, folder).collect()
+    assert got
+    for r in got:
+        group = fact[fact.TerritoryID.isna()] if r.TerritoryID is None else fact[fact.TerritoryID == r.TerritoryID]
+        values = sorted(v for v in group.TotalDue if v is not None)
+        n = len(values)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * n)
+            lo, hi = bisect.bisect_left(values, v) + 1, bisect.bisect_right(values, v)
+            assert lo <= hi, (q, v)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.TerritoryID, q, v, target, lo, hi)
