@@ -88,30 +88,37 @@ def _load_dimension_job(spark: SparkSession, bronze_dir: str, source: str) -> Da
 
 
 def load_dim_address(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load DimAddress into a fresh warehouse; returns the stored table."""
     return _load_dimension_job(spark, bronze_dir, "address")
 
 
 def load_dim_credit_card(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load DimCreditCard (one card per number) into a fresh warehouse; returns the stored table."""
     return _load_dimension_job(spark, bronze_dir, "credit_card")
 
 
 def load_dim_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load DimTerritory (one territory per cleaned name) into a fresh warehouse; returns the stored table."""
     return _load_dimension_job(spark, bronze_dir, "sales_territory")
 
 
 def load_dim_ship_method(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load DimShipMethod (one method per cleaned name) into a fresh warehouse; returns the stored table."""
     return _load_dimension_job(spark, bronze_dir, "ship_method")
 
 
 def load_dim_store(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Archive the store map, then load DimStore (duplicates merged) into a fresh warehouse."""
     return _load_dimension_job(spark, bronze_dir, "store")
 
 
 def load_dim_person(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load DimPerson (defaults and name casing) into a fresh warehouse; returns the stored table."""
     return _load_dimension_job(spark, bronze_dir, "person")
 
 
 def load_dim_currency_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load DimCurrencyRate (typed dates and rates) into a fresh warehouse; returns the stored table."""
     return _load_dimension_job(spark, bronze_dir, "currency_rate")
 
 
@@ -155,10 +162,12 @@ def read_store_key_map(spark: SparkSession, archive_path: str) -> DataFrame:
 
 
 def store_duplicate_groups(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every member of each cleaned-name group of two or more stores, for review before merging."""
     return stores.store_duplicate_groups(read_bronze(spark, bronze_dir, "store"))
 
 
 def duplicate_card_numbers(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Card numbers held by more than one credit card id in the raw extract."""
     return stores.duplicate_card_numbers(read_bronze(spark, bronze_dir, "credit_card"))
 
 
@@ -170,42 +179,52 @@ def _profile_job(spark: SparkSession, bronze_dir: str, source: str) -> DataFrame
 
 
 def profile_address(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The Address quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "address")
 
 
 def profile_credit_card(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The CreditCard quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "credit_card")
 
 
 def profile_ship_method(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The ShipMethod quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "ship_method")
 
 
 def profile_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The Territory quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "sales_territory")
 
 
 def profile_store(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The Store quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "store")
 
 
 def profile_person(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The Person quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "person")
 
 
 def profile_currency_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The CurrencyRate quality profile of the bronze extract (Status Before)."""
     return _profile_job(spark, bronze_dir, "currency_rate")
 
 
 def profile_sales_order_header(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The SalesOrderHeader quality profile of the bronze extract, every extract row counted."""
     return _profile_job(spark, bronze_dir, "sales_order_header")
 
 
 def profile_all_columns(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Row, NULL and distinct counts, lengths and integer ranges of every bronze column."""
     return quality.profile_all_columns(spark, read_all_bronze(spark, bronze_dir))
 
 
 def approx_distinct_profile(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Sketch-based distinct counts of every bronze column."""
     return quality.approx_distinct_profile(read_all_bronze(spark, bronze_dir))
 
 
@@ -232,18 +251,22 @@ def profile_before_after(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def validate_bronze_schema(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Each bronze column against its extract's declared name and type."""
     return quality.validate_bronze_schema(spark, read_all_bronze(spark, bronze_dir))
 
 
 def constraint_violations(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Per silver table and rule, the cleaned rows the warehouse would reject."""
     return quality.constraint_violations(read_all_bronze(spark, bronze_dir), _today())
 
 
 def orphan_foreign_keys(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Fact rows and keys pointing at no dimension row, per relation."""
     return quality.orphan_foreign_keys(_model(spark, bronze_dir).tables())
 
 
 def rejected_rows_report(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every bronze row that reaches no silver table, with its reason."""
     return quality.rejected_rows_report(read_all_bronze(spark, bronze_dir), _today())
 
 
@@ -255,96 +278,118 @@ def _fact(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def sales_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and money totals per order year and territory."""
     m = _model(spark, bronze_dir)
     return reports.sales_summary(m.fact(), m.dimension("sales_territory"))
 
 
 def monthly_revenue_by_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue per month and territory."""
     return reports.monthly_revenue_by_territory(_fact(spark, bronze_dir))
 
 
 def revenue_pivot_year_month(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Revenue per year with one column per calendar month."""
     return reports.revenue_pivot_year_month(_fact(spark, bronze_dir))
 
 
 def top_stores_per_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The five highest-revenue stores of each territory."""
     m = _model(spark, bronze_dir)
     return reports.top_stores_per_territory(m.fact(), m.dimension("store"))
 
 
 def top_accounts_by_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The hundred highest-revenue customer accounts."""
     return reports.top_accounts_by_revenue(_fact(spark, bronze_dir))
 
 
 def running_revenue_by_territory(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Monthly and cumulative revenue per territory."""
     return reports.running_revenue_by_territory(_fact(spark, bronze_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Month-over-month revenue growth over a gap-free calendar."""
     return reports.monthly_revenue_growth(_fact(spark, bronze_dir))
 
 
 def account_order_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Days since each account's previous order."""
     return reports.account_order_gaps(_fact(spark, bronze_dir))
 
 
 def account_first_last_order(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """First and last order, orders, revenue and active months per account."""
     return reports.account_first_last_order(_fact(spark, bronze_dir))
 
 
 def repeat_purchase_share(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Share of accounts per territory that ordered more than once."""
     return reports.repeat_purchase_share(_fact(spark, bronze_dir))
 
 
 def cohort_retention(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Monthly retention of accounts by the month of their first order."""
     return reports.cohort_retention(_fact(spark, bronze_dir))
 
 
 def late_shipments(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Share of shipped orders that left after their due date, per ship method and year."""
     return reports.late_shipments(_fact(spark, bronze_dir))
 
 
 def order_total_mismatch(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders whose total due differs from subtotal plus tax plus freight."""
     return reports.order_total_mismatch(_fact(spark, bronze_dir))
 
 
 def order_date_anomalies(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders whose dates contradict each other or their status."""
     return reports.order_date_anomalies(_fact(spark, bronze_dir))
 
 
 def expired_card_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders paid with a card that expired before the order month."""
     m = _model(spark, bronze_dir)
     return reports.expired_card_orders(m.fact(), m.dimension("credit_card"))
 
 
 def persons_without_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """People in DimPerson who appear on no order."""
     m = _model(spark, bronze_dir)
     return reports.persons_without_orders(m.fact(), m.dimension("person"))
 
 
 def stores_without_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Stores in DimStore that have no order."""
     m = _model(spark, bronze_dir)
     return reports.stores_without_orders(m.fact(), m.dimension("store"))
 
 
 def bill_ship_address_split(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Share of orders shipped somewhere other than the billing address, per territory."""
     return reports.bill_ship_address_split(_fact(spark, bronze_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of order totals per territory."""
     return reports.approx_order_value_quantiles(_fact(spark, bronze_dir))
 
 
 def approx_heavy_accounts(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Accounts holding at least one percent of all orders."""
     return reports.approx_heavy_accounts(_fact(spark, bronze_dir))
 
 
 def revenue_by_sales_person(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue per sales person over current order versions."""
     m = _model(spark, bronze_dir)
     return reports.revenue_by_sales_person(_current(m.bronze["sales_order_header"]), m.dimension("person"))
 
 
 def online_vs_reseller_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Online against reseller orders, revenue and order value per year."""
     return reports.online_vs_reseller_revenue(current_order_snapshot(spark, bronze_dir))
 
 
@@ -356,18 +401,22 @@ def _view(spark: SparkSession, bronze_dir: str, lookups: list[str]) -> DataFrame
 
 
 def revenue_by_city(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue per billing city."""
     return gold.revenue_by_city(_view(spark, bronze_dir, ["bill_to"]))
 
 
 def sales_by_currency(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and subtotal per foreign currency of the order's rate."""
     return gold.sales_by_currency(_view(spark, bronze_dir, ["currency_rate"]))
 
 
 def sales_rollup_territory_group(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Revenue by territory group and territory with subtotals and a grand total."""
     return gold.sales_rollup_territory_group(_view(spark, bronze_dir, ["territory"]))
 
 
 def sales_cube_ship_method_status(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue for every ship method and status combination with all subtotals."""
     return gold.sales_cube_ship_method_status(_view(spark, bronze_dir, ["ship_method"]))
 
 
@@ -379,18 +428,22 @@ def _rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def duplicate_currency_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Days on which a currency has more than one rate row."""
     return currency.duplicate_currency_rates(_rates(spark, bronze_dir))
 
 
 def daily_rates_filled(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """A gap-free daily rate series per currency, gaps filled with the last known rate."""
     return currency.daily_rates_filled(_rates(spark, bronze_dir))
 
 
 def currency_rate_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Runs of missing days in each currency's rate series."""
     return currency.currency_rate_gaps(_rates(spark, bronze_dir))
 
 
 def currency_rate_monthly(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Monthly rate statistics per currency."""
     return currency.currency_rate_monthly(_rates(spark, bronze_dir))
 
 
