@@ -26,6 +26,7 @@ def test_dim_address_edge_rows(spark):
 
 
 def test_dim_credit_card_keeps_smallest_id_per_number(spark):
+    # Card numbers below are made up for the test.
     raw = spark.createDataFrame(
         [(5, "gold CARD", "11112222333344", 13, 2030, "2020-01-01 00:00:00.0"),
          (3, " travel", "11112222333344", 0, 2030, "2020-01-01"),
@@ -76,6 +77,7 @@ def test_full_view_keeps_orders_whose_card_was_dropped(spark):
         [(1, None, None, None, None, None, None, 77, None, "AC1", None, None, None, 5, None, None, None, None, None)],
         S.FACT_SALES.schema,
     )
+    # A made-up card number for the test.
     cards = spark.createDataFrame([(78, "Gold", "12345678901234", 1, 2030, None)], S.DIM_CREDIT_CARD.schema)
     view = gold.full_view({**empty, "FactSales": fact, "DimCreditCard": cards})
     rows = view.collect()
