@@ -484,3 +484,13 @@ def customer_type_mix(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def revenue_by_card_type(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Orders and revenue by credit card type."""
     return gold.revenue_by_card_type(_view(spark, bronze_dir, ["credit_card"]))
+
+
+def order_status_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue per order status."""
+    return reports.order_status_summary(_fact(spark, bronze_dir))
+
+
+def sales_by_person_type(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and revenue by the buying person's type."""
+    return gold.sales_by_person_type(_view(spark, bronze_dir, ["person"]))

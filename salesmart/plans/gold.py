@@ -147,6 +147,11 @@ def summarize_sales(view: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
+def sales_by_person_type(view: DataFrame) -> DataFrame:
+    """Orders and revenue by the buying person's type; NULL for orders without a known person."""
+    return view.groupBy("PersonType").agg(*_orders_revenue())
+
+
 def revenue_by_card_type(view: DataFrame) -> DataFrame:
     """Orders and revenue by the paying card's type; NULL for orders without a known card."""
     return view.groupBy("CreditCardType").agg(*_orders_revenue())

@@ -729,3 +729,15 @@ APPROX_HEAVY_ACCOUNTS_SQL = _W + """
 SELECT AccountNumber, count(*) AS approx_orders FROM fact GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fact)
 """
+
+ORDER_STATUS_SUMMARY_SQL = _W + f"""
+SELECT Status, CASE Status WHEN 1 THEN 'in process' WHEN 2 THEN 'approved' WHEN 3 THEN 'backordered'
+                           WHEN 4 THEN 'rejected' WHEN 5 THEN 'shipped' WHEN 6 THEN 'cancelled' END AS status_name,
+       count(*) AS orders, {_REV} AS revenue
+FROM fact GROUP BY 1
+"""
+
+SALES_BY_PERSON_TYPE_SQL = _W + f"""
+SELECT p.PersonType, count(*) AS orders, {_REV} AS revenue
+FROM fact f LEFT JOIN dim_person p ON f.PersonID = p.BusinessEntityID GROUP BY 1
+"""

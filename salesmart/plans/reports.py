@@ -435,3 +435,14 @@ def customer_type_mix(fact: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return fact.groupBy(kind.alias("customer_type")).agg(*_orders_revenue())
+
+
+# Order status codes of the source system and their names.
+ORDER_STATUS_NAMES = {1: "in process", 2: "approved", 3: "backordered", 4: "rejected", 5: "shipped", 6: "cancelled"}
+
+
+def order_status_summary(fact: DataFrame) -> DataFrame:
+    """Orders and revenue per order status, with the status name (NULL for an unknown code)."""
+    names = F.create_map(*[x for code, name in ORDER_STATUS_NAMES.items() for x in (F.lit(code), F.lit(name))])
+    agg = fact.groupBy("Status").agg(*_orders_revenue())
+    return agg.select("Status", names[F.col("Status")].alias("status_name"), "orders", "revenue")
