@@ -14,6 +14,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart import schemas as S
+from salesmart.operators.frames import union_all
 from salesmart.plans import currency, gold, quality, reports, stores
 from salesmart.plans.loading import (
     archive_store_duplicates as _archive,
@@ -27,7 +29,6 @@ from salesmart.plans.orders import current_order_snapshot as _current
 from salesmart.plans.orders import order_version_history as _history
 from salesmart.plans.profiles import profile
 from salesmart.plans.silver import DIMENSIONS
-from salesmart import schemas as S
 from salesmart.session import new_work_dir
 from salesmart.sources.archive import read_key_map
 from salesmart.sources.bronze import read_all_bronze, read_bronze
@@ -241,9 +242,7 @@ def profile_before_after(spark: SparkSession, bronze_dir: str) -> DataFrame:
         parts.append(profile(source, m.dimension(source), m.run_date, "After"))
     parts.append(profile("sales_order_header", m.bronze["sales_order_header"], m.run_date, "Before"))
     parts.append(profile("sales_order_header", m.fact(), m.run_date, "After"))
-    metrics = parts[0]
-    for p in parts[1:]:
-        metrics = metrics.unionByName(p)
+    metrics = union_all(parts)
     return quality.profile_before_after(metrics)
 
 

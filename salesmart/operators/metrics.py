@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import cast_decimal
+from salesmart.operators.frames import union_all
 
 VALUE_TYPE = "decimal(20,4)"
 
@@ -147,9 +148,7 @@ def profile_table(df: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     for m in metrics:
         if m.name == "Uniqueness":
             parts.append(_uniqueness(df, m))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.where(F.col("Value").isNotNull())
 
 

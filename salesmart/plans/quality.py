@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from salesmart import schemas as S
 from salesmart.operators.constraints import constraint_counts, flag_violations
+from salesmart.operators.frames import union_all
 from salesmart.operators.keys import group_smallest
 from salesmart.plans.orders import current_order_snapshot
 from salesmart.plans.silver import DIMENSIONS, fact_sales, fact_sales_from_current, store_duplicate_map
@@ -20,9 +21,7 @@ def constraint_violations(bronze: dict[str, DataFrame], run_date: _dt.date) -> D
     parts = [constraint_counts(spec.transform(bronze[src], run_date), spec.table) for src, spec in DIMENSIONS.items()]
     fact = fact_sales(bronze["sales_order_header"], bronze["sales_customer"], store_duplicate_map(bronze["store"]))
     parts.append(constraint_counts(fact, S.FACT_SALES))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -56,10 +55,9 @@ def orphan_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         .groupBy("fk_column", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    dim_keys = None
-    for fk, dim, pk in RELATIONS:
-        part = tables[dim].select(F.lit(fk).alias("fk_column"), F.col(pk).cast("bigint").alias("key"))
-        dim_keys = part if dim_keys is None else dim_keys.unionByName(part)
+    dim_keys = union_all(
+        tables[dim].select(F.lit(fk).alias("fk_column"), F.col(pk).cast("bigint").alias("key")) for fk, dim, pk in RELATIONS
+    )
     orphans = pairs.join(dim_keys, ["fk_column", "key"], "left_anti").groupBy("fk_column").agg(
         F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
     )
@@ -107,9 +105,7 @@ def rejected_rows_report(bronze: dict[str, DataFrame], run_date: _dt.date) -> Da
     fact = fact_sales_from_current(current, customers, store_duplicate_map(bronze["store"]))
     bad_fact = flag_violations(fact, S.FACT_SALES, check_unique=False).where(F.col("rule").isNotNull())
     parts.append(_rejections(bad_fact, "sales_order_header", "SalesOrderID", "constraint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -149,9 +145,7 @@ def profile_all_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
             F.max(F.col("v").try_cast("bigint")).alias("max_int"),
         )
         parts.append(stats.withColumn("table_name", F.lit(t)))
-    stats = parts[0]
-    for p in parts[1:]:
-        stats = stats.unionByName(p)
+    stats = union_all(parts)
     cat = _column_catalog(spark, tables)
     j = cat.join(stats, ["table_name", "column_name"], "left")
     return j.select(
@@ -190,9 +184,7 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.005) ->
                 F.lit(t).alias("table_name"), "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct")
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -264,7 +256,5 @@ def quarantined_rows(bronze: dict[str, DataFrame], run_date: _dt.date) -> DataFr
     ]
     fact = fact_sales(bronze["sales_order_header"], bronze["sales_customer"], store_duplicate_map(bronze["store"]))
     parts.append(_quarantined(flag_violations(fact, S.FACT_SALES, check_unique=False), S.FACT_SALES))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
