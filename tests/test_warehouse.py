@@ -240,3 +240,29 @@ def test_refresh_stops_at_the_first_table_with_a_bad_schema(spark):
         loading.refresh_warehouse(spark, bronze, wh, archive, RUN)
     assert wh.exists("DimAddress") and wh.exists("DimCreditCard")
     assert not wh.exists("DimShipMethod") and not wh.exists("FactSales")
+
+
+def test_extract_monitor_resumes_after_a_stop(spark):
+    folder = data_dir("sf0.001")
+    all_files = _land_extracts(folder, 6)
+    names = sorted(os.listdir(all_files))
+    landing = tempfile.mkdtemp(prefix="arriving-")
+
+    def arrive(batch_names):
+        for n in batch_names:
+            src = os.path.join(all_files, n)
+            dst = os.path.join(landing, n)
+            with open(src, "rb") as inp, open(dst, "wb") as out:
+                out.write(inp.read())
+            st = os.stat(src)
+            os.utime(dst, (st.st_mtime, st.st_mtime))
+
+    wh, _ = _fresh(spark)
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    arrive(names[:2])
+    stream_extract_monitor(spark, landing, wh, ckpt, files_per_trigger=1)
+    arrive(names[2:])
+    resumed = _rows(stream_extract_monitor(spark, landing, wh, ckpt, files_per_trigger=1))
+    whole_wh, _ = _fresh(spark)
+    whole = _rows(stream_extract_monitor(spark, all_files, whole_wh, tempfile.mkdtemp(prefix="ckpt-"), files_per_trigger=3))
+    assert resumed == whole
