@@ -77,16 +77,21 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     Fingerprints have the same class if a chain of links joins them, each of at
     most ``max_bits`` differing bits. A key may hold very many fingerprints of
     one large group, so pairs within a key are never listed. First each key links
-    its members to its smallest one, which settles keys of two. What that joins
+    its members to one of them, which settles keys of two. What that joins
     needs no further links, so in larger keys that still hold several classes only
     the members outside the key's largest class are compared with the others.
     """
-    distinct = staged(fingerprints.select("fingerprint").distinct())
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every fingerprint becomes 64 rows, so few small partitions would make long tasks.
+    distinct = staged(fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint"))
     keyed = distinct.select("fingerprint", F.explode(_segment_keys(F.col("fingerprint"), max_bits)).alias("key"))
+    # Each key orders fingerprints in its own way, so a large group gets many different firsts.
+    order = F.xxhash64("key")
+    placed = F.col("fingerprint").bitwiseXOR(order)
     shared = staged(
-        keyed.groupBy("key")
-        .agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"), F.count("*").alias("n"))
+        keyed.groupBy("key").agg(F.min(placed).alias("low"), F.max(placed).alias("high"), F.count("*").alias("n"))
         .where("n > 1")
+        .select("key", F.col("low").bitwiseXOR(order).alias("first"), F.col("high").bitwiseXOR(order).alias("last"), "n")
     )
     crowded = staged(keyed.join(shared.where("n > 2").select("key", "first"), "key"))
     pairs = shared.where("n = 2").select("first", F.col("last").alias("fingerprint"))
