@@ -54,10 +54,15 @@ def simhash_column(text: Column, words_per_shingle: int) -> Column:
     return fingerprint(text)
 
 
+def _segment_cuts(max_bits: int) -> list[int]:
+    """First bit of each segment, and the end: the fewest segments of which one differs in one bit at most."""
+    segments = max(2, max_bits // 2 + 1)
+    return [64 * i // segments for i in range(segments + 1)]
+
+
 def _segment_keys(fingerprint: Column, max_bits: int) -> Column:
     """64 keys: for each bit, the segment it lies in without that bit, and the bit's number."""
-    segments = max(2, max_bits // 2 + 1)
-    cuts = [64 * i // segments for i in range(segments + 1)]
+    cuts = _segment_cuts(max_bits)
     keys = []
     for low, high in zip(cuts, cuts[1:]):
         segment = F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
@@ -88,9 +93,14 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     # Each key orders fingerprints in its own way, so a large group gets many different firsts.
     order = F.xxhash64("key")
     placed = F.col("fingerprint").bitwiseXOR(order)
+    # Where all members agree in the bit that a key leaves out, the whole segment is equal, and the keys
+    # of its other bits hold the same members: only the one of the segment's first bit is needed.
+    bit = F.shiftright("key", 32)
+    left_out = F.expr("shiftrightunsigned(fingerprint, cast(shiftright(key, 32) as int)) & 1")
     shared = staged(
-        keyed.groupBy("key").agg(F.min(placed).alias("low"), F.max(placed).alias("high"), F.count("*").alias("n"))
-        .where("n > 1")
+        keyed.groupBy("key").agg(F.min(placed).alias("low"), F.max(placed).alias("high"), F.count("*").alias("n"),
+             (F.min(left_out) != F.max(left_out)).alias("differs"))
+        .where(F.expr("n > 1") & (F.col("differs") | bit.isin(_segment_cuts(max_bits)[:-1])))
         .select("key", F.col("low").bitwiseXOR(order).alias("first"), F.col("high").bitwiseXOR(order).alias("last"), "n")
     )
     crowded = staged(keyed.join(shared.where("n > 2").select("key", "first"), "key"))
