@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_root
 
+# Join keys over which rows without a foreign key are dealt.
+NULL_SPREAD = 10_000
+
 
 def group_smallest(df: DataFrame, key: str, cols: Sequence[str], null_group: bool = True) -> DataFrame:
     """One row per group of ``cols``: the group's smallest ``key`` and its size.
@@ -33,13 +36,6 @@ def group_smallest(df: DataFrame, key: str, cols: Sequence[str], null_group: boo
     )
 
 
-def canonical_key(df: DataFrame, key: str, col: str, null_group: bool = True) -> DataFrame:
-    """Add ``smallest`` (the group's smallest key) and ``group_size`` to every row."""
-    groups = group_smallest(df, key, [col], null_group).withColumnRenamed(col, "_grp")
-    joined = df.join(groups, df[col].eqNullSafe(groups["_grp"]), "left" if not null_group else "inner")
-    return joined.drop("_grp")
-
-
 def duplicate_rows(df: DataFrame, key: str, col: str, null_group: bool = False) -> DataFrame:
     """Every member of a group of two or more rows, with ``smallest`` and ``group_size``."""
     groups = (
@@ -78,6 +74,15 @@ def reduce_key_map(key_map: DataFrame, key: str = "BusinessEntityID", target: st
     return key_map.groupBy(key).agg(F.min(target).alias(target))
 
 
+def _spread_nulls(df: DataFrame, fk: str) -> Column:
+    """Zero for rows with a key. NULL keys match nothing, so each row gets one of many other numbers.
+
+    Joined to a constant zero next to the key, it deals out rows without a key
+    over all partitions instead of sending them to one.
+    """
+    return F.when(df[fk].isNull(), F.pmod(F.xxhash64(*(df[c] for c in df.columns)), F.lit(NULL_SPREAD)) + 1).otherwise(F.lit(0))
+
+
 def remap_foreign_key(
     df: DataFrame,
     fk: str,
@@ -91,10 +96,11 @@ def remap_foreign_key(
     multiplies rows.
     """
     reduced = reduce_key_map(key_map, key, target).select(
-        F.col(key).alias("_map_key"), F.col(target).alias("_map_target")
+        F.col(key).alias("_map_key"), F.col(target).alias("_map_target"), F.lit(0).cast("bigint").alias("_keyed")
     )
     cols = df.columns
-    joined = df.join(reduced, df[fk] == reduced["_map_key"], "left")
+    filled = F.coalesce(df[fk], F.lit(0)) == reduced["_map_key"]
+    joined = df.join(reduced, filled & (_spread_nulls(df, fk) == reduced["_keyed"]), "left")
     return joined.select(
         *[F.coalesce(F.col("_map_target"), df[fk]).alias(fk) if c == fk else df[c] for c in cols]
     )
@@ -109,15 +115,15 @@ def dimension_lookup(
     unique on ``pk``.
     """
     tag = f"_lk_{fk}"
-    side = dim.select(F.col(pk).alias(tag), *[F.col(f"`{c}`").alias(a) for c, a in aliases.items()])
-    return fact.join(side, fact[fk] == side[tag], "left").drop(tag)
+    side = dim.select(F.col(pk).alias(tag), *[F.col(f"`{c}`").alias(a) for c, a in aliases.items()], F.lit(0).cast("bigint").alias("_keyed"))
+    filled = F.coalesce(fact[fk], F.lit(0)) == side[tag]
+    return fact.join(side, filled & (_spread_nulls(fact, fk) == side["_keyed"]), "left").drop(tag, "_keyed")
 
 
 def resolve_key_chains(
     edges: DataFrame,
     key: str = "BusinessEntityID",
     parent: str = "parent",
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Follow ``key -> parent`` mappings to each key's final survivor.
 
@@ -125,13 +131,16 @@ def resolve_key_chains(
     doubling: each round every key jumps to its current target's target and
     adds that target's hop count, so a chain of length n resolves in about
     log2(n) rounds of one shuffle join each. The loop ends when no pointer
-    moved; only a bounded existence check reaches the driver. Each round is
+    moved; only the longest chain's length reaches the driver. Each round is
     written to the session's checkpoint folder, which cuts the lineage and
-    survives lost executors. A cycle is reported instead of looping forever.
+    survives lost executors. A key with several parents follows the least. A
+    chain longer than the number of mappings is a cycle, which is an error.
     """
     checkpoint_root(edges.sparkSession)
-    state = edges.select(F.col(key), F.col(parent).alias("survivor"), F.lit(1).alias("hops"))
-    for _ in range(max_rounds):
+    edges = reduce_key_map(edges, key, parent).checkpoint(eager=True)
+    mappings = edges.count()
+    state = edges.select(F.col(key), F.col(parent).alias("survivor"), F.lit(1).cast("bigint").alias("hops"))
+    while True:
         nxt = state.select(
             F.col(key).alias("_via"), F.col("survivor").alias("_next"), F.col("hops").alias("_more")
         )
@@ -146,9 +155,11 @@ def resolve_key_chains(
             .checkpoint(eager=True)
         )
         state = stepped.drop("_moved")
-        if stepped.where(F.col("_moved")).limit(1).count() == 0:
+        longest = stepped.where(F.col("_moved")).agg(F.max("hops")).first()[0]
+        if longest is None:
             return state
-    raise ValueError("key chains did not resolve; the mappings contain a cycle")
+        if longest > mappings:
+            raise ValueError("key chains do not end; the mappings contain a cycle")
 
 
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:

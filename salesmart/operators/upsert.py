@@ -24,13 +24,16 @@ def one_row_per_key(df: DataFrame, key: str, order_by: Sequence[str] = ()) -> Da
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def upsert_by_key(target: DataFrame, batch: DataFrame, key: str, touched: DataFrame | None = None) -> DataFrame:
     """Rows of ``target`` whose key is not in ``batch``, plus all of ``batch``.
 
     An incoming row replaces the whole stored row with its key; other stored
     rows stay; nothing is deleted. ``batch`` must hold one row per key. Both
     sides are shuffled on the key once; the result is idempotent: upserting
     the same batch again gives the same rows.
+
+    ``touched`` names more keys whose stored rows go, as when the newest version
+    of a row was rejected and the older one no longer holds.
     """
-    kept = target.join(batch.select(key), key, "left_anti")
+    kept = target.join((batch if touched is None else touched).select(key), key, "left_anti")
     return kept.unionByName(batch.select(*target.columns))

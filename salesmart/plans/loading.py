@@ -57,32 +57,37 @@ def load_table(
     token: str,
     sort_output: bool = False,
     check_unique: bool = True,
+    replace: bool = False,
 ) -> DataFrame:
     """Upsert ``cleaned`` into ``spec``'s table with Before/After profiles.
 
-    With ``sort_output`` the stored table is written in primary-key order.
+    With ``sort_output`` the stored table is written in primary-key order. With
+    ``replace`` the stored row of every key in ``raw`` goes, even where its new
+    version was dropped or quarantined.
 
-    Returns the (lazy) metric rows appended for this load. ``token`` names this
+    Returns the (lazy) metric rows appended for this load; the Before profile is
+    logged first, so that it is there if the load fails. ``token`` names this
     load's parts of the appended logs; they are written once, so a retried load
     with the same token does not double its metrics or quarantined rows. The
     cleaned batch is persisted while the table write and the quarantine part
     both read it.
     """
+    metrics_log = f"{METRICS_LOG}/CreatedAt={run_date.isoformat()}"
     before = profile(source, raw, run_date, "Before")
+    wh.append(metrics_log, before.drop("CreatedAt"), f"{token}-before")
     flagged = flag_violations(cleaned, spec, check_unique).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean = flagged.where(F.col("rule").isNull()).drop("rule")
         bad = flagged.where(F.col("rule").isNotNull())
         stored = wh.read(spec.name, spec.schema)
-        merged = upsert_by_key(stored, clean, spec.key)
+        merged = upsert_by_key(stored, clean, spec.key, raw if replace else None)
         wh.write(spec.name, sort_by_key(merged, spec.key) if sort_output else merged)
         wh.append(QUARANTINE_LOG, _quarantine_rows(bad, spec, run_date), token)
     finally:
         flagged.unpersist()
     after = profile(source, wh.read(spec.name, spec.schema), run_date, "After")
-    metrics = before.unionByName(after)
-    wh.append(f"{METRICS_LOG}/CreatedAt={run_date.isoformat()}", metrics.drop("CreatedAt"), token)
-    return metrics
+    wh.append(metrics_log, after.drop("CreatedAt"), f"{token}-after")
+    return before.unionByName(after)
 
 
 def read_metrics(wh: Warehouse) -> DataFrame:
@@ -113,9 +118,12 @@ def load_fact(
     archive_path: str,
     run_date: _dt.date,
     token: str,
+    replace: bool = False,
 ) -> DataFrame:
     """Load FactSales; store keys go through the archived duplicate map.
 
+    Loads of new extracts only set ``replace``: an order whose newest version has
+    no customer or breaks a rule then leaves the table, as in a full load.
     The order and customer extracts must match their schemas, else the load fails.
     """
     require_valid_schema("sales_order_header", orders)
@@ -123,7 +131,7 @@ def load_fact(
     spark = orders.sparkSession
     store_map = read_key_map(spark, archive_path)
     cleaned = fact_sales(orders, customers, store_map)
-    return load_table(wh, "sales_order_header", S.FACT_SALES, orders, cleaned, run_date, token, check_unique=False)
+    return load_table(wh, "sales_order_header", S.FACT_SALES, orders, cleaned, run_date, token, check_unique=False, replace=replace)
 
 
 # Load order of a refresh: dimensions first, the store map before the stores
@@ -159,7 +167,7 @@ def refresh_warehouse(
             if source == "store":
                 archive_store_duplicates(bronze["store"], archive_path)
             load_dimension(wh, source, bronze[source], run_date, token)
-        tokens.append(token)
+        tokens += [f"{token}-before", f"{token}-after"]
     return read_metrics(wh).where(F.col("part").isin(tokens)).drop("part")
 
 
@@ -182,14 +190,14 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Bring FactSales up to date with only the extracts newer than its high-water mark.
 
-    The filter on ExtractedAt reaches the Parquet scan, so older extracts are
-    skipped by row-group statistics. The new mark is recorded only after the
+    Parquet keeps no usable statistics for ExtractedAt, so rows of older extracts
+    are read and filtered out unless the extracts lie in folders by date. The new mark is recorded only after the
     upsert has committed; a failed run leaves the old mark and is simply run
     again.
     """
     mark = fact_high_water(wh)
     new = orders if mark is None else orders.where(F.col("ExtractedAt") > F.lit(mark))
-    load_fact(wh, new, customers, archive_path, run_date, token)
+    load_fact(wh, new, customers, archive_path, run_date, token, replace=True)
     newest = new.agg(F.max("ExtractedAt").alias("ExtractedAt"))
     if newest.first()[0] is not None:
         wh.append(HIGH_WATER_LOG, newest, token)

@@ -161,27 +161,16 @@ def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
 def account_order_gaps(fact: DataFrame) -> DataFrame:
     """Days since the account's previous order, for every dated order.
 
-    Orders are ordered by (OrderDate, SalesOrderID) within an account. To keep
-    a hot account from landing in one window partition, the lag is taken per
-    (account, month); each month's first order then takes the previous
-    non-empty month's last order date from a per-(account, month) summary,
-    whose size is bounded by the calendar.
+    Orders are ordered by (OrderDate, SalesOrderID) within an account. Only the
+    first order of a date follows one of an earlier date; the others follow an
+    order of the same date. So the window runs over an account's distinct dates,
+    which the calendar bounds, and never over its orders.
     """
-    rows = fact.where(F.col("OrderDate").isNotNull()).select(
-        "AccountNumber", "SalesOrderID", "OrderDate", order_month().alias("_month")
-    )
-    w_in = Window.partitionBy("AccountNumber", "_month").orderBy("OrderDate", "SalesOrderID")
-    rows = rows.withColumn("_prev_in_month", F.lag("OrderDate").over(w_in))
-    month_last = rows.groupBy(F.col("AccountNumber").alias("_acct"), F.col("_month").alias("_m")).agg(
-        F.max("OrderDate").alias("_last")
-    )
-    w_months = Window.partitionBy("_acct").orderBy("_m")
-    carried = month_last.withColumn("_prev_month_last", F.lag("_last").over(w_months)).drop("_last")
-    joined = rows.join(
-        carried, (rows["AccountNumber"] == carried["_acct"]) & (rows["_month"] == carried["_m"]), "left"
-    )
-    prev = F.coalesce(F.col("_prev_in_month"), F.col("_prev_month_last"))
-    return joined.select(
+    rows = fact.where(F.col("OrderDate").isNotNull()).select("AccountNumber", "SalesOrderID", "OrderDate")
+    dates = rows.groupBy("AccountNumber", "OrderDate").agg(F.min("SalesOrderID").alias("_first"))
+    earlier = F.lag("OrderDate").over(Window.partitionBy("AccountNumber").orderBy("OrderDate"))
+    prev = F.when(F.col("SalesOrderID") == F.col("_first"), F.col("_earlier")).otherwise(F.col("OrderDate"))
+    return rows.join(dates.withColumn("_earlier", earlier), ["AccountNumber", "OrderDate"]).select(
         "AccountNumber",
         "SalesOrderID",
         "OrderDate",

@@ -29,13 +29,13 @@ def store_key_closure(chain_map: DataFrame) -> DataFrame:
 
 def duplicate_card_numbers(credit_card: DataFrame) -> DataFrame:
     """Card numbers (compared exactly) held by two or more rows of the raw extract."""
+    repeated = credit_card.where("CardNumber is not null").groupBy("CardNumber").count().where("count > 1")
     return (
-        credit_card.where(F.col("CardNumber").isNotNull())
+        credit_card.join(repeated.select("CardNumber"), "CardNumber", "left_semi")
         .groupBy("CardNumber")
         .agg(
             F.count(F.lit(1)).alias("cards"),
             F.min("CreditCardID").alias("smallest_id"),
             F.sort_array(F.collect_list("CreditCardID")).alias("card_ids"),
         )
-        .where(F.col("cards") > 1)
     )

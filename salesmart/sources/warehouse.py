@@ -5,8 +5,10 @@ every write of a table goes to a new version folder. Once Spark has committed
 the folder, one row is appended to a small version log; readers take the
 latest logged version, so they never see a half-written table, and a failed
 write leaves the previous version current. Appended logs (metrics,
-quarantine) are written as one folder per writer token, written once, so a
-retried step with the same token does not double its rows. Nothing is deleted:
+quarantine) take one part per writer token. Each attempt at a part writes a
+folder of its own and counts once a list of parts names it, so a retried step
+writes again what a failed attempt left unfinished, and adds nothing to what was
+finished. Nothing is deleted:
 old versions stay until a retention job outside this package removes them.
 One writer per table is assumed; concurrent writers need a table format with
 transactions.
@@ -17,12 +19,16 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.sources.paths import read_or_empty
+
 _LOG = "_versions"
+_LOG_DDL = "table_name string, version bigint, path string, written_at timestamp_ntz"
+_PARTS = "_parts"
+_PARTS_DDL = "log string, token string, attempt string"
 
 
 class Warehouse:
@@ -30,13 +36,14 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, tuple[int, str]] | None = None
+        self._finished: set[tuple[str, str]] | None = None
 
     # -- versioned tables -------------------------------------------------
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
-        except AnalysisException:
-            return None
+    def _list(self, name: str, schema: str) -> DataFrame:
+        return read_or_empty(self.spark, schema, lambda: self.spark.read.schema(schema).parquet(f"{self.root}/{name}"))
+
+    def _enter(self, name: str, schema: str, row: tuple) -> None:
+        self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{self.root}/{name}")
 
     def _current(self) -> dict[str, tuple[int, str]]:
         """Table name to (version, folder), read from the log once per instance.
@@ -44,12 +51,10 @@ class Warehouse:
         As the only writer this instance then keeps the map up to date itself.
         """
         if self._versions is None:
-            log = self._log()
-            self._versions = {}
-            if log is not None:
-                latest = log.groupBy("table_name").agg(F.max_by(F.struct("version", "path"), "version").alias("v"))
-                for row in latest.collect():
-                    self._versions[row["table_name"]] = (row["v"]["version"], row["v"]["path"])
+            latest = self._list(_LOG, _LOG_DDL).groupBy("table_name").agg(
+                F.max_by(F.struct("version", "path"), "version").alias("v")
+            )
+            self._versions = {row["table_name"]: (row["v"]["version"], row["v"]["path"]) for row in latest.collect()}
         return self._versions
 
     def current_path(self, name: str) -> str | None:
@@ -80,11 +85,7 @@ class Warehouse:
         version = self._next_version(name)
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame(
-            [(name, version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            "table_name string, version bigint, path string, written_at timestamp_ntz",
-        )
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+        self._enter(_LOG, _LOG_DDL, (name, version, path, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)))
         self._current()[name] = (version, path)
         return path
 
@@ -92,13 +93,21 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, token: str) -> None:
         """Write ``df`` as the part ``token`` of an appended log, once.
 
-        A part that already exists is kept as it is, so a retried step (a
-        replayed micro-batch) adds nothing and deletes nothing.
+        A finished part is kept as it is, so a retried step (a replayed
+        micro-batch) adds nothing. An attempt that failed is not read.
         """
-        df.write.mode("ignore").parquet(f"{self.root}/{name}/part={token}")
-
-    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        if self._finished is None:
+            self._finished = {(row["log"], row["token"]) for row in self._list(_PARTS, _PARTS_DDL).collect()}
+        if (name, token) in self._finished:
+            return
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/{name}/part={token}/attempt={attempt}")
+        self._enter(_PARTS, _PARTS_DDL, (name, token, attempt))
+        self._finished.add((name, token))
+
+    def read_log(self, name: str, schema: str) -> DataFrame:
+        """All finished parts of a log; ``schema`` names its columns, ``part`` for the tokens included."""
+        stored = f"{schema}, attempt string"
+        rows = read_or_empty(self.spark, stored, lambda: self.spark.read.schema(stored).parquet(f"{self.root}/{name}"))
+        finished = self._list(_PARTS, _PARTS_DDL).groupBy("log", "token").agg(F.min("attempt").alias("attempt"))
+        return rows.join(finished, "attempt", "left_semi").drop("attempt")

@@ -48,7 +48,7 @@ def stream_fact_sales(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> DataFrame:
-    """Upsert every arriving batch of order extracts into FactSales.
+    """Bring FactSales up to date with every arriving batch of order extracts.
 
     Within a batch the latest extract of each order wins; across batches the
     later batch wins, as files arrive in extract order. Before and After
@@ -57,7 +57,7 @@ def stream_fact_sales(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_fact(wh, batch, customers, archive_path, run_date, f"batch-{batch_id:09d}")
+        load_fact(wh, batch, customers, archive_path, run_date, f"batch-{batch_id:09d}", replace=True)
 
     _run(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)
     return wh.read(S.FACT_SALES.name, S.FACT_SALES.schema)
@@ -111,16 +111,15 @@ def stream_extract_monitor(
     The order state after batch ``b`` is written under ``b``; batch ``b`` reads
     the state of ``b - 1``, so a replayed batch sees the same state again.
     """
-    state_root = f"{wh.root}/ExtractMonitorState"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             state = spark.createDataFrame([], _STATE_DDL)
         else:
-            state = spark.read.schema(_STATE_DDL).parquet(f"{state_root}/batch={batch_id - 1:09d}")
+            seen = wh.read_log("ExtractMonitorState", f"{_STATE_DDL}, part string")
+            state = seen.where(F.col("part") == f"b{batch_id - 1:09d}").drop("part")
         rows, new_state = monitor_batch(batch, state)
-        new_state.write.mode("ignore").parquet(f"{state_root}/batch={batch_id:09d}")
-        wh.append("ExtractMonitor", rows, f"{batch_id:09d}")
+        wh.append("ExtractMonitorState", new_state, f"b{batch_id:09d}")
+        wh.append("ExtractMonitor", rows, f"b{batch_id:09d}")
 
     _run(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)
     return wh.read_log("ExtractMonitor", S_MONITOR).drop("part")

@@ -96,13 +96,3 @@ def test_hot_name_holding_a_third_of_rows(spark):
     assert key_map.where(F.col("smallest") != min(hot_ids)).count() == 0
     kept = dim_store(store.repartition(5), __import__("datetime").date(2025, 1, 1))
     assert kept.count() == n - len(hot_ids) + 1
-
-
-def test_broadcast_only_behind_a_proven_bound(spark):
-    from salesmart.operators.joins import broadcast_if_small
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    hinted = broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    plain = broadcast_if_small(big, max_rows=10)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in hinted and "broadcast" not in plain

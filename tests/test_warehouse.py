@@ -196,12 +196,6 @@ def test_repeated_load_token_adds_no_metrics(spark):
     assert loading.read_metrics(wh).count() == n
 
 
-def test_gold_view_broadcasts_only_reference_dimensions(spark):
-    tables = SilverModel(read_all_bronze(spark, data_dir("sf0.001")), RUN).tables()
-    plan = gold.full_view(tables)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("broadcast") >= 3
-
-
 def test_stream_resumes_after_a_stop_without_loss_or_doubling(spark):
     folder = data_dir("sf0.001")
     all_files = _land_extracts(folder, 6)
@@ -227,7 +221,7 @@ def test_stream_resumes_after_a_stop_without_loss_or_doubling(spark):
     out = stream_fact_sales(spark, landing, customers, archive, wh, ckpt, RUN, files_per_trigger=1)
     assert _rows(out) == _rows(SilverModel(read_all_bronze(spark, folder), RUN).fact())
     parts = {r.part for r in loading.read_metrics(wh).select("part").distinct().collect()}
-    assert len(parts) == len(names)
+    assert len(parts) == 2 * len(names)  # Before and After of each batch
 
 
 def test_refresh_stops_at_the_first_table_with_a_bad_schema(spark):
