@@ -75,13 +75,15 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: float = 0.05,
+    docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: float = 0.2, ridge: float = 0.2,
     doc_id: str = "doc_id", text: str = "text",
 ) -> QualityModel:
     """Fit on every document that ``labels`` (doc_id, label 0 or 1) covers.
 
     Only sums of the statistics and of their products reach the driver, so the
-    number of labelled rows is not limited. Null labels are ignored. With one
+    number of labelled rows is not limited. Each covariance is moved by ``shrinkage``
+    towards its diagonal, and ``ridge`` is added to every variance, which keeps very
+    short texts from looking unusual. Null labels are ignored. With one
     class only, every score is the share of class 1; without labels, 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
@@ -101,9 +103,9 @@ def fit_quality_model(
         for (i, j), value in zip(pairs, found[k][size + 1 :]):
             products[i, j] = products[j, i] = value
         covariance = products - np.outer(mean, mean)
-        spread = np.diag(np.diag(covariance).clip(0) + 1e-2)
+        spread = np.diag(np.diag(covariance))
         means.append(mean)
-        factors.append(np.linalg.inv(np.linalg.cholesky((1 - shrinkage) * covariance + shrinkage * spread + 1e-4 * np.eye(size))))
+        factors.append(np.linalg.inv(np.linalg.cholesky((1 - shrinkage) * covariance + shrinkage * spread + ridge * np.eye(size))))
     return QualityModel((found[0][0] / total, found[1][0] / total), tuple(means), tuple(factors))
 
 
