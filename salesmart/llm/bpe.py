@@ -151,7 +151,8 @@ def encode_column(text: Column, rank_file: bytes) -> Column:
         np.cumsum([len(x) for x in ids], out=offsets[1:])
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.empty(0, np.int32))
 
-    return encode(text)
+    # Spark may otherwise run the encoder once more inside every function applied to its result.
+    return encode.asNondeterministic()(text)
 
 
 def decode_column(ids: Column, rank_file: bytes) -> Column:
