@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import functools
+from array import array
 from collections.abc import Iterable
 from heapq import heappop, heappush
 
@@ -28,35 +29,8 @@ REMEMBERED_PIECES = 500_000
 REMEMBERED_LENGTH = 48
 
 
-class RankQueue:
-    """Positions by merge rank; ``pop`` gives the leftmost position of the lowest rank."""
-
-    def __init__(self):
-        self.positions: dict[int, list[int]] = {}
-        self.ranks: dict[int, int] = {}  # by rank // 256: which of those ranks hold positions
-        self.groups = 0  # which of these bitmaps are not zero
-
-    def push(self, rank: int, position: int) -> None:
-        held = self.positions.get(rank)
-        if held:
-            heappush(held, position)
-            return
-        self.positions[rank] = [position]
-        group = rank >> 8
-        self.ranks[group] = self.ranks.get(group, 0) | 1 << (rank & 255)
-        self.groups |= 1 << group
-
-    def pop(self) -> tuple[int, int]:
-        group = (self.groups & -self.groups).bit_length() - 1
-        ranks = self.ranks[group]
-        rank = group << 8 | (ranks & -ranks).bit_length() - 1
-        held = self.positions[rank]
-        position = heappop(held)
-        if not held:
-            self.ranks[group] = ranks = ranks & (ranks - 1)
-            if not ranks:
-                self.groups &= self.groups - 1
-        return rank, position
+# Single bits, as making them anew takes time.
+_BITS = [1 << i for i in range(256)]
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -67,32 +41,56 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     end = list(range(1, n + 1))  # of the token that starts here; also where the next one starts
     before = list(range(-1, n - 1))  # start of the token before
-    pair = [-1] * n  # rank of this token merged with the next
-    queue = RankQueue()
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            pair[i] = rank
-            queue.push(rank, i)
-    while queue.groups:
-        rank, i = queue.pop()
-        if pair[i] != rank:
-            continue
-        middle = end[i]
+    pair: list[int | None] = [None] * n  # rank of this token merged with the next
+    open_pairs = 0  # how many of them are not None
+    places: dict[int, int | list[int]] = {}  # by rank: where such a merge may start; several form a heap
+    filled: dict[int, int] = {}  # by rank // 256: bitmap of the ranks that have places
+    groups = 0  # bitmap of the groups in which any rank does
+    changed: Iterable[int] = range(n - 1)
+    while True:
+        for i in changed:
+            middle = end[i]
+            if middle == n:
+                continue
+            pair[i] = rank = ranks.get(piece[i : end[middle]])
+            if rank is None:
+                continue
+            open_pairs += 1
+            group, bit = rank >> 8, _BITS[rank & 255]
+            bits = filled.get(group, 0)
+            if not bits & bit:
+                places[rank] = i
+                filled[group] = bits | bit
+                groups |= 1 << group
+            elif isinstance(held := places[rank], int):
+                places[rank] = [held, i] if held < i else [i, held]
+            else:
+                heappush(held, i)
+        if not open_pairs:
+            break
+        while True:
+            group = (groups & -groups).bit_length() - 1
+            bits = filled[group]
+            rank = group << 8 | (bits & -bits).bit_length() - 1
+            held = places[rank]
+            i = held if isinstance(held, int) else heappop(held)
+            if held is i or not held:
+                filled[group] = bits = bits & (bits - 1)
+                if not bits:
+                    groups &= groups - 1
+            if pair[i] == rank:
+                break
+        middle, left = end[i], before[i]
         end[i] = stop = end[middle]
-        pair[middle] = pair[i] = -1
         if stop < n:
             before[stop] = i
-            rank = ranks.get(piece[i : end[stop]])
-            if rank is not None:
-                pair[i] = rank
-                queue.push(rank, i)
-        left = before[i]
-        if left >= 0:
-            rank = ranks.get(piece[left:stop])
-            pair[left] = -1 if rank is None else rank
-            if rank is not None:
-                queue.push(rank, left)
+        open_pairs -= 1 + (pair[middle] is not None)
+        pair[i] = pair[middle] = None
+        if left < 0:
+            changed = (i,)
+        else:
+            open_pairs -= pair[left] is not None
+            changed = (i, left)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i : end[i]]])
@@ -100,31 +98,41 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class BytePairTokenizer:
-    """Encodes and decodes texts with the merge ranks of one vocabulary."""
+class _PieceIds(dict):
+    """Token ids of pieces as bytes of 32-bit integers, computed when first asked for."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self.split = regex.compile(pattern).findall
-        self._known: dict[str, bytes] = {}
 
-    def _piece_ids(self, piece: str) -> bytes:
-        ids = np.array(merge_piece(piece.encode(), self.ranks), np.int32).tobytes()
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
         if len(piece) <= REMEMBERED_LENGTH:
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
-            self._known[piece] = ids
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
+
+class BytePairTokenizer:
+    """Encodes and decodes texts with the merge ranks of one vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.split = regex.compile(pattern).findall
+        self.piece_ids = _PieceIds(ranks)
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array(map(by_rank.get, range(max(by_rank, default=-1) + 1)), pa.large_binary())
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of the text, as 32-bit integers."""
-        known, compute = self._known.get, self._piece_ids
-        return np.frombuffer(b"".join([known(p) or compute(p) for p in self.split(text)]), np.int32)
+        return np.frombuffer(b"".join(map(self.piece_ids.__getitem__, self.split(text))), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes that the ids stand for; an id outside the vocabulary raises KeyError."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.Array) -> bytes:
+        """The bytes that the ids stand for; an id outside the vocabulary raises IndexError."""
+        tokens = self.tokens.take(ids)
+        if tokens.null_count:
+            raise IndexError("a token id is not in the vocabulary")
+        _, ends, joined = tokens.buffers()  # tokens lie one after the other
+        return joined.to_pybytes()[: np.frombuffer(ends, np.int64)[len(ids)]] if len(ids) else b""
 
 
 def read_rank_file(path: str) -> bytes:
@@ -161,7 +169,7 @@ def decode_column(ids: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
         decoder = tokenizer(rank_file)
-        return pa.array((None if x.values is None else decoder.decode(x.values.to_pylist()) for x in arrays), pa.binary())
+        return pa.array((None if x.values is None else decoder.decode(x.values) for x in arrays), pa.binary())
 
     return decode(ids)
 
