@@ -118,6 +118,7 @@ class BytePairTokenizer:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
+        self.ranks = ranks
         self.piece_ids = _PieceIds(ranks)
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank, default=-1) + 1)), pa.large_binary())
