@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart import schemas as S
 from salesmart.operators.frames import union_all
-from salesmart.plans import currency, gold, quality, reports, stores
+from salesmart.plans import currency, gold, history, quality, reports, stores
 from salesmart.plans.loading import (
     archive_store_duplicates as _archive,
     load_dimension,
     load_fact,
     new_run_id,
     refresh_warehouse as _refresh,
+    repair_merged_fact_keys as _repair,
 )
 from salesmart.plans.model import SilverModel
 from salesmart.plans.orders import current_order_snapshot as _current
@@ -75,6 +76,16 @@ def order_version_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return _history(read_bronze(spark, bronze_dir, "sales_order_header"))
 
 
+def fact_sales_scd_history(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """How long FactSales showed each status of each order."""
+    return history.fact_sales_scd_history(read_bronze(spark, bronze_dir, "sales_order_header"), read_bronze(spark, bronze_dir, "sales_customer"))
+
+
+def month_end_order_book(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Orders and their value per status at each month end, as the warehouse knew them then."""
+    return history.month_end_order_book(read_bronze(spark, bronze_dir, "sales_order_header"), read_bronze(spark, bronze_dir, "sales_customer"))
+
+
 # -- loads -----------------------------------------------------------------
 
 
@@ -134,6 +145,15 @@ def load_fact_sales(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return ws.warehouse.read(S.FACT_SALES.name, S.FACT_SALES.schema)
 
 
+def repair_merged_fact_keys(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Load FactSales, then point its cards, territories and ship methods at the rows that merging kept."""
+    ws = Workspace(spark)
+    bronze = read_all_bronze(spark, bronze_dir)
+    _archive(bronze["store"], ws.archive)
+    load_fact(ws.warehouse, bronze["sales_order_header"], bronze["sales_customer"], ws.archive, _today(), f"{new_run_id()}-fact")
+    return _repair(ws.warehouse, bronze, _today())
+
+
 def refresh_warehouse(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The whole bronze-to-silver refresh; returns the metric rows it logged."""
     ws = Workspace(spark)
@@ -167,6 +187,16 @@ def store_duplicate_groups(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return stores.store_duplicate_groups(read_bronze(spark, bronze_dir, "store"))
 
 
+def store_survivor_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Stores whose surviving key changed with the latest refresh, so that joins can be re-pointed."""
+    return stores.store_survivor_changes(read_bronze(spark, bronze_dir, "store_previous"), read_bronze(spark, bronze_dir, "store"))
+
+
+def store_snapshot_changes(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Stores added, removed or changed since the snapshot before."""
+    return stores.snapshot_changes(read_bronze(spark, bronze_dir, "store_previous"), read_bronze(spark, bronze_dir, "store"), "BusinessEntityID")
+
+
 def duplicate_card_numbers(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Card numbers held by more than one credit card id in the raw extract."""
     return stores.duplicate_card_numbers(read_bronze(spark, bronze_dir, "credit_card"))
@@ -313,6 +343,11 @@ def monthly_revenue_growth(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return reports.monthly_revenue_growth(_fact(spark, bronze_dir))
 
 
+def account_rfm_scores(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every account."""
+    return reports.account_rfm_scores(_fact(spark, bronze_dir))
+
+
 def account_order_gaps(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Days since each account's previous order."""
     return reports.account_order_gaps(_fact(spark, bronze_dir))

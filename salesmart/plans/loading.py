@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas as S
 from salesmart.operators.constraints import flag_violations
-from salesmart.operators.keys import sort_by_key
+from salesmart.operators.keys import duplicate_key_map, remap_foreign_key, sort_by_key
 from salesmart.operators.upsert import upsert_by_key
+from salesmart.plans.gold import publish_full_view
 from salesmart.plans.profiles import profile
 from salesmart.plans.quality import require_valid_schema
 from salesmart.plans.silver import DIMENSIONS, fact_sales, store_duplicate_map
 from salesmart.sources.archive import read_key_map, write_key_map_archive
+from salesmart.sources.landing import current_snapshot, land_bronze_snapshots
 from salesmart.sources.warehouse import Warehouse
 
 METRICS_LOG = "DataQuality"
@@ -202,3 +204,31 @@ def incremental_fact_load(
     if newest.first()[0] is not None:
         wh.append(HIGH_WATER_LOG, newest, token)
     return wh.read(S.FACT_SALES.name, S.FACT_SALES.schema)
+
+
+# Fact keys whose dimension keeps one row per business value, by source.
+_MERGED_KEYS = {"credit_card": "CreditCardID", "sales_territory": "TerritoryID", "ship_method": "ShipMethodID"}
+
+
+def repair_merged_fact_keys(wh: Warehouse, bronze: dict[str, DataFrame], run_date: _dt.date) -> DataFrame:
+    """Store FactSales again with keys of merged cards, territories and ship methods pointing at the kept row.
+
+    Keys that were dropped for another reason, unknown keys and NULL stay as they are.
+    """
+    fact = wh.read(S.FACT_SALES.name, S.FACT_SALES.schema)
+    for source, fk in _MERGED_KEYS.items():
+        spec = DIMENSIONS[source]
+        merged = duplicate_key_map(spec.filtered(bronze[source], run_date), spec.table.key, spec.dedup_on[0], null_group=True)
+        fact = remap_foreign_key(fact, fk, merged, key=spec.table.key)
+    wh.write(S.FACT_SALES.name, fact.select(*(F.col(f.name).cast(f.dataType) for f in S.FACT_SALES.schema)))
+    return wh.read(S.FACT_SALES.name, S.FACT_SALES.schema)
+
+
+def land_and_refresh(
+    spark: SparkSession, tables: dict[str, DataFrame], landing_root: str, wh: Warehouse, archive_path: str, run_date: _dt.date
+) -> DataFrame:
+    """Land the source tables, refresh a lasting warehouse from what landed, and publish the reporting view again."""
+    land_bronze_snapshots(spark, tables, landing_root, run_date)
+    landed = {t: current_snapshot(spark, landing_root, S.SOURCE_NAMES[t]) for t in tables}
+    refresh_warehouse(spark, landed, wh, archive_path, run_date)
+    return publish_full_view(spark, {name: wh.read(name, spec.schema) for name, spec in S.SILVER_TABLES.items()})

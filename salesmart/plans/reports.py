@@ -435,3 +435,40 @@ def order_status_summary(fact: DataFrame) -> DataFrame:
     names = F.create_map(*[x for code, name in ORDER_STATUS_NAMES.items() for x in (F.lit(code), F.lit(name))])
     agg = fact.groupBy("Status").agg(*_orders_revenue())
     return agg.select("Status", names[F.col("Status")].alias("status_name"), "orders", "revenue")
+
+
+def _score(value: Column, accounts: DataFrame, measure: str) -> Column:
+    """1 to 5: one more for each fifth of the accounts that are worse in ``measure``. Greater is better, NULL worst.
+
+    Accounts are counted per value, and running counts go over narrow ranges of
+    values first, so no task has to sort all accounts.
+    """
+    size = F.log(F.abs(measure).cast("double") + 1) * 64
+    values = accounts.groupBy(measure).agg(F.count(F.lit(1)).alias("n"))
+    values = values.withColumn("range", F.when(F.col(measure) < 0, -F.floor(size)).otherwise(F.floor(size)))
+    order = F.asc_nulls_first("range")
+    below = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy("range").agg(F.sum("n").alias("m")).select(
+        "range", F.coalesce(F.sum("m").over(below), F.lit(0)).alias("below"), F.sum("m").over(Window.partitionBy()).alias("all")
+    )
+    inside = Window.partitionBy("range").orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.withColumn("worse", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(ranges, values["range"].eqNullSafe(ranges["range"]))
+    scored = ranked.select(measure, (1 + F.floor(5 * (F.col("below") + F.col("worse")) / F.col("all"))).cast("int").alias("score"))
+    least = [F.min(F.when(F.col("score") >= s, F.col(measure))).alias(f"from_{s}") for s in range(2, 6)]
+    steps = scored.select(F.struct(*least)).scalar()
+    return F.lit(1) + sum(F.when(value >= steps[f"from_{s}"], 1).otherwise(0) for s in range(2, 6))
+
+
+def account_rfm_scores(fact: DataFrame) -> DataFrame:
+    """Recency, frequency and revenue of each account, with a score from 1 (worst) to 5 for each."""
+    accounts = fact.groupBy("AccountNumber").agg(
+        F.max("OrderDate").alias("latest"), F.count(F.lit(1)).alias("orders"), revenue().alias("revenue")
+    )
+    dated = accounts.withColumn("day", F.unix_date("latest"))
+    last = fact.select(F.max("OrderDate")).scalar()
+    return dated.select(
+        "AccountNumber", F.datediff(last, "latest").alias("recency_days"), "orders", F.col("revenue").cast("decimal(20,4)").alias("revenue"),
+        _score(F.col("day"), dated, "day").alias("recency_score"),
+        _score(F.col("orders"), dated, "orders").alias("frequency_score"),
+        _score(F.col("revenue"), dated, "revenue").alias("monetary_score"),
+    )

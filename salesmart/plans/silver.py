@@ -11,7 +11,7 @@ store keys repaired through the duplicate-store map.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,18 +37,20 @@ def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def conform_to_schema(df: DataFrame, spec: S.SilverTable, exprs: dict[str, Column] | None = None) -> DataFrame:
+def conform_to_schema(
+    df: DataFrame, spec: S.SilverTable, exprs: dict[str, Column] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Select the table's declared columns in order, cast to their declared types.
 
     ``exprs`` supplies cleaning expressions for some columns; the others are
-    taken as they are.
+    taken as they are. Columns named in ``keep`` follow unchanged.
     """
     exprs = exprs or {}
     out = []
     for f in spec.schema.fields:
         expr = exprs.get(f.name, _c(f.name))
         out.append(expr.cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    return df.select(*out, *keep)
 
 
 def prepare_address(raw: DataFrame, run_date: _dt.date) -> DataFrame:
@@ -248,22 +250,24 @@ _FACT_FROM_ORDER = [
 _FACT_FROM_CUSTOMER = ["PersonID", "StoreID", "TerritoryID", "AccountNumber"]
 
 
-def order_customer_join(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_customer_join(orders: DataFrame, customers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Orders with their customer's PersonID, StoreID, TerritoryID and AccountNumber.
 
     Inner equi-join on CustomerID: orders with a NULL or unknown customer drop
     out. The order's own TerritoryID and AccountNumber are not kept. The
     customer extract is reduced to one row per CustomerID first (it is keyed
     by it), so each order joins at most one customer and the fact's keys stay
-    unique by construction.
+    unique by construction. ``keep`` names more order columns to carry along.
     """
-    o = orders.select(*_FACT_FROM_ORDER, "CustomerID")
+    o = orders.select(*_FACT_FROM_ORDER, "CustomerID", *keep)
     c = one_row_per_key(customers.select("CustomerID", *_FACT_FROM_CUSTOMER), "CustomerID")
     return o.join(c, "CustomerID", "inner")
 
 
-def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map: DataFrame) -> DataFrame:
-    """FactSales rows from current order versions (one per SalesOrderID).
+def fact_sales_from_current(
+    current: DataFrame, customers: DataFrame, store_map: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """FactSales rows from current order versions (one per SalesOrderID), with the order columns ``keep``.
 
     Inner join to the customer (orders without one vanish); PersonID, StoreID,
     TerritoryID and AccountNumber come from the customer, everything else from
@@ -273,7 +277,7 @@ def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map:
     partition of the sort-merge join, and a small customer table is broadcast
     from its measured size.
     """
-    joined = order_customer_join(current, customers)
+    joined = order_customer_join(current, customers, keep)
     remapped = remap_foreign_key(joined, "StoreID", store_map)
     exprs = {
         "OrderDate": cast_date("OrderDate"),
@@ -283,7 +287,7 @@ def fact_sales_from_current(current: DataFrame, customers: DataFrame, store_map:
     }
     for m in ("SubTotal", "TaxAmt", "Freight", "TotalDue"):
         exprs[m] = cast_decimal(m, 10, 4)
-    return conform_to_schema(remapped, S.FACT_SALES, exprs)
+    return conform_to_schema(remapped, S.FACT_SALES, exprs, keep)
 
 
 def fact_sales(orders: DataFrame, customers: DataFrame, store_map: DataFrame) -> DataFrame:

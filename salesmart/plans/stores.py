@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import duplicate_rows, resolve_key_chains
-from salesmart.plans.silver import clean_store_name
+from salesmart.operators.keys import duplicate_rows, reduce_key_map, resolve_key_chains
+from salesmart.plans.silver import clean_store_name, store_duplicate_map
 
 
 def store_duplicate_groups(store: DataFrame) -> DataFrame:
@@ -39,3 +39,39 @@ def duplicate_card_numbers(credit_card: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("CreditCardID")).alias("card_ids"),
         )
     )
+
+
+def store_survivor_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Stores of ``previous`` that another key stands for once ``current`` was refreshed too.
+
+    The archive keeps the duplicate maps of both refreshes, and the least key
+    recorded for a store in any of them stands for it.
+    """
+    first = store_duplicate_map(previous).select("BusinessEntityID", "smallest")
+    both = first.union(store_duplicate_map(current).select("BusinessEntityID", "smallest"))
+    before = reduce_key_map(first).withColumnRenamed("smallest", "_before")
+    after = reduce_key_map(both).withColumnRenamed("smallest", "_after")
+    return (
+        previous.select("BusinessEntityID").distinct()
+        .join(after, "BusinessEntityID")  # a store that is in no map stands for itself, before and after
+        .join(before, "BusinessEntityID", "left")
+        .select("BusinessEntityID", F.coalesce("_before", "BusinessEntityID").alias("previous_survivor"), F.col("_after").alias("current_survivor"))
+        .where("previous_survivor != current_survivor")
+    )
+
+
+def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows added, removed or changed between two snapshots with the same columns, unique by ``key``.
+
+    ``changed_columns`` names the columns that differ, in table order. Values are
+    compared exactly, and NULL only equals NULL.
+    """
+    old = before.select(F.col(key).alias("_old"), F.struct(*before.columns).alias("o"))
+    new = after.select(F.col(key).alias("_new"), F.struct(*before.columns).alias("n"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"o.`{c}`").eqNullSafe(F.col(f"n.`{c}`")), F.lit(c)) for c in before.columns)))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return (
+        old.join(new, F.col("_old") == F.col("_new"), "full_outer")
+        .select(F.coalesce("_old", "_new").alias(key), change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"))
+        .where("changed_columns is null or size(changed_columns) > 0")
+    )
