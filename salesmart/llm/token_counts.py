@@ -20,8 +20,8 @@ def count_tokens(text: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        encode = bpe.tokenizer(rank_file).encode
-        return pa.array([len(encode(t.as_py() or "")) for t in texts], pa.int64())
+        encoded = bpe.tokenizer(rank_file).encode(t.as_py() or "" for t in texts)
+        return pa.array(map(len, encoded), pa.int64())
 
     return count(text)
 

@@ -1,6 +1,8 @@
 """Operators on document texts against brute force, round trips and held-out labels. All texts here are made up."""
 
+import itertools
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -131,3 +133,16 @@ def test_bpe_equals_tiktoken_and_decodes(spark, small):
     assert len(rows) == docs.count()
     for r in rows:
         assert r.token_ids == known.encode_ordinary(r.text or "") and r.decoded == (r.text or "").encode()
+
+
+def test_bpe_merges_by_rank_whatever_the_order_of_the_vocabulary():
+    """Ranks in random order, so that a merge can make a pair that goes before others already waiting."""
+    chance = random.Random(5)
+    for _ in range(40):
+        tokens = ["".join(t) for n in (2, 3, 4) for t in itertools.product("abc", repeat=n)]
+        chosen = chance.sample(tokens, 50)
+        ranks = {t: i for i, t in enumerate([bytes([i]) for i in range(256)] + [t.encode() for t in chosen])}
+        known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        texts = ["".join(chance.choices("abc ", (5, 5, 5, 1), k=chance.randrange(80))) for _ in range(50)]
+        found = bpe.BytePairTokenizer(ranks).encode(texts)
+        assert [ids.tolist() for ids in found] == [known.encode_ordinary(text) for text in texts]
