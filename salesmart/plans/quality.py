@@ -161,22 +161,25 @@ def profile_all_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
     )
 
 
-def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.005) -> DataFrame:
+def approx_distinct_profile(tables: dict[str, DataFrame], lg_buckets: int = 14) -> DataFrame:
     """HyperLogLog estimate of the distinct non-NULL values of every column.
 
     Each table is unpivoted to (column, value as text) and aggregated per
     column with a fixed-size sketch: each task keeps one sketch per column, so
-    memory and shuffle do not grow with the data. ``rsd`` 0.005 (a standard
-    error of about 0.5%) keeps every estimate well inside 5% of the exact
-    count, also over a hundred columns at once.
+    memory and shuffle do not grow with the data. 2 to the power 14 buckets (a
+    standard error of about 0.8%) keep every estimate well inside 5% of the
+    exact count, also over a hundred columns at once.
     """
     parts = []
     for t, df in tables.items():
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in df.columns])
+        # Sketches skip empty strings, hence the sign before each value.
+        cells = F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.concat(F.lit("="), F.col(f"`{c}`").cast("string")).alias("v")) for c in df.columns]
+        )
         est = (
             df.select(F.inline(cells))
             .groupBy("column_name")
-            .agg(F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("v", lg_buckets)).cast("double").alias("approx_distinct"))
         )
         names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
         parts.append(
@@ -184,8 +187,7 @@ def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.005) ->
                 F.lit(t).alias("table_name"), "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct")
             )
         )
-    out = union_all(parts)
-    return out
+    return union_all(parts)
 
 
 def profile_before_after(metrics: DataFrame) -> DataFrame:

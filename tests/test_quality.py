@@ -43,6 +43,14 @@ def test_approx_distinct_within_five_percent(spark):
         assert (approx[k] == 0) if n == 0 else abs(approx[k] - n) <= 0.05 * n, (k, n, approx[k])
 
 
+def test_approx_distinct_counts_empty_text_but_not_null(spark):
+    rows = spark.createDataFrame([("", None, 1), ("a", None, 1), (None, None, 2), ("A", None, None)], "s string, n string, i int")
+    found = quality.approx_distinct_profile({"t": rows, "none": rows.limit(0)}).collect()
+    assert {(r.table_name, r.column_name): r.approx_distinct for r in found} == {
+        ("t", "s"): 3.0, ("t", "n"): 0.0, ("t", "i"): 2.0, ("none", "s"): 0.0, ("none", "n"): 0.0, ("none", "i"): 0.0,
+    }
+
+
 def test_validate_bronze_schema(spark, odd_bronze):
     rows = quality.validate_bronze_schema(spark, odd_bronze).collect()
     assert rows and all(r.status == "ok" for r in rows)
