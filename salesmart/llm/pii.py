@@ -44,6 +44,16 @@ def passes_mod_97(value: Column) -> Column:
     return F.aggregate(F.split(moved, "(?!^)(?!$)"), F.lit(0), add) == 1
 
 
+# Characters of an account number by country, registered or in use.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_LENGTHS.items())
+
+
 def _count_between(value: Column, low: int, high: int) -> Column:
     return F.length(_digits(value)).between(low, high)
 
@@ -55,6 +65,9 @@ class Kind:
     ``score`` is what a confirmed match is worth; one of the ``words`` shortly
     before it adds 0.4. Patterns start only where a run of their characters
     starts or where the last match ended, so long runs are read once.
+
+    With ``step``, the pattern takes only so many characters and its first group
+    looks ahead at the whole match: what looks like one hides none that starts inside it.
     """
 
     name: str
@@ -63,6 +76,11 @@ class Kind:
     confirm: Callable[[Column], Column]
     score: float
     words: str
+    step: int = 0
+
+    def taken(self, found: Column) -> Column:
+        """The part of a match after which the search goes on."""
+        return F.substring(found, 1, self.step) if self.step else found
 
 
 KINDS = (
@@ -83,8 +101,8 @@ KINDS = (
         lambda v: _count_between(v, 9, 15), 0.6, "phone|call|tel|fax",
     ),
     Kind(
-        "iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-        passes_mod_97, 0.6, "iban|account|bank",
+        "iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}",
+        passes_mod_97, 0.6, "iban|account|bank", step=2,
     ),
     Kind(
         "local_phone", r"[0-9]{3}-[0-9]{4}", r"(?<![0-9+(-])(?<![0-9)-] )\(?[0-9]{3}\)?[ -][0-9]{3}-[0-9]{4}(?![0-9-])",
@@ -121,11 +139,11 @@ def _with_spans(docs: DataFrame, text: str, into: str, order: int, kind: Kind) -
     value = F.coalesce(F.col(text), F.lit(""))
     marked = value.contains(kind.marker) if kind.marker in ("@", "+") else value.rlike(kind.marker)
     pattern = F.lit(kind.pattern)
-    docs = docs.withColumn("_found", F.when(marked, F.regexp_extract_all(value, pattern, F.lit(0))))
+    docs = docs.withColumn("_found", F.when(marked, F.regexp_extract_all(value, pattern, F.lit(1 if kind.step else 0))))
     docs = docs.withColumn("_between", F.when(F.size("_found") > 0, F.split(value, pattern, -1)))
     docs = docs.withColumn(
         "_start",
-        F.when(F.size("_found") > 0, _totals_before(F.zip_with("_found", "_between", lambda m, b: F.coalesce(F.length(m), F.lit(0)) + F.length(b)))),
+        F.when(F.size("_found") > 0, _totals_before(F.zip_with("_found", "_between", lambda m, b: F.coalesce(F.length(kind.taken(m)), F.lit(0)) + F.length(b)))),
     )
 
     def span(found: Column, place: Column) -> Column:
@@ -148,8 +166,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii_spa
     """``docs`` with the spans of personal data of each whole text in column ``into``.
 
     A span has its start, end, kind and score, and spans are sorted by start, then
-    by kind as listed in ``KINDS``. Spans of one kind never overlap, those of
-    different kinds may. A null text has none. Every row stays; a column called
+    by kind as listed in ``KINDS``. Spans of different kinds may overlap, and so may
+    two account numbers that both pass their check. A null text has none. Every row stays; a column called
     ``into`` is replaced, and so are ``_found``, ``_between`` and ``_start``.
     """
     docs = docs.withColumn(into, F.array().cast(_SPANS))

@@ -109,6 +109,20 @@ def test_personal_data_spans(spark):
     assert [r.text for r in masked][:3] + [masked[7].text] == ["Mail <EMAIL> or <EMAIL><EMAIL>", "é🎉 <PHONE>", "256.1.1.1 and <IP>", None]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers in made-up sentences.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    texts = {
+        f"{british} Please pay": [british], f"{german} Thanks": [german], f"{german} BIC COBADEFFXXX": [german], f"Pay {german} 5 days": [german],
+        f"{british} {german} NO93 8601 1117 947 A": [british, german, "NO93 8601 1117 947"], f"Room ES12 {british} 7": [british],
+        f"{german}1 and {german[:-1]} 1 and GB82 WEST 1234 5698 7654 33 OK": [],
+    }
+    docs = _docs(spark, list(enumerate(texts)))
+    rows = pii.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [[r.text[s.start : s.end] for s in r.pii_spans if s.kind == "iban"] for r in rows] == list(texts.values())
+    assert pii.mask_personal_data(docs).orderBy("doc_id").first().text == "<IBAN> Please pay"
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, small):
     copies = spark.range(3000).select((-F.col("id") - 1).alias("doc_id"), F.lit("the same text " * 30).alias("text"))
     docs = small("documents").select("doc_id", "text").union(copies).union(_docs(spark, ODD).select("doc_id", "text"))
