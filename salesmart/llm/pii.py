@@ -146,17 +146,24 @@ def _with_spans(docs: DataFrame, text: str, into: str, order: int, kind: Kind) -
         F.when(F.size("_found") > 0, _totals_before(F.zip_with("_found", "_between", lambda m, b: F.coalesce(F.length(kind.taken(m)), F.lit(0)) + F.length(b)))),
     )
 
-    def span(found: Column, place: Column) -> Column:
-        start = place["_start"] + F.length(place["_between"])
-        near = F.lower(F.substring(place["_between"], -CONTEXT, CONTEXT)).rlike(kind.words)
+    # Every match has a character at least, so the last CONTEXT places reach far enough back.
+    docs = docs.withColumn(
+        "_tail",
+        F.when(F.size("_found") > 0, F.zip_with("_found", "_between", lambda m, b: F.substring(F.concat(b, F.coalesce(kind.taken(m), F.lit(""))), -CONTEXT, CONTEXT))),
+    )
+
+    def span(place: Column, i: Column) -> Column:
+        found, start = place["_found"], place["_start"] + F.length(place["_between"])
+        earlier = F.array_join(F.slice("_tail", F.greatest(i - CONTEXT, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT))), "")
+        near = F.lower(F.substring(F.concat(earlier, place["_between"]), -CONTEXT, CONTEXT)).rlike(kind.words)
         return F.struct(
             start.alias("start"), F.lit(order).alias("kind_order"), (start + F.length(found)).alias("end"), F.lit(kind.name).alias("kind"),
             F.when(kind.confirm(found), F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)).otherwise(0.0).alias("score"),
         )
 
     places = F.arrays_zip("_found", "_start", "_between")
-    spans = F.filter(F.transform(F.filter(places, lambda p: p["_found"].isNotNull()), lambda p: span(p["_found"], p)), lambda s: s["score"] >= LEAST_SCORE)
-    return docs.withColumn(into, F.when(F.size("_found") > 0, F.concat(into, spans)).otherwise(F.col(into))).drop("_found", "_between", "_start")
+    spans = F.filter(F.transform(F.filter(places, lambda p: p["_found"].isNotNull()), span), lambda s: s["score"] >= LEAST_SCORE)
+    return docs.withColumn(into, F.when(F.size("_found") > 0, F.concat(into, spans)).otherwise(F.col(into))).drop("_found", "_between", "_start", "_tail")
 
 
 _SPANS = "array<struct<start:int,kind_order:int,end:int,kind:string,score:double>>"
@@ -167,8 +174,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii_spa
 
     A span has its start, end, kind and score, and spans are sorted by start, then
     by kind as listed in ``KINDS``. Spans of different kinds may overlap, and so may
-    two account numbers that both pass their check. A null text has none. Every row stays; a column called
-    ``into`` is replaced, and so are ``_found``, ``_between`` and ``_start``.
+    two account numbers that both pass their check. A null text has none. Every row
+    stays; a column called ``into`` is replaced, and so are ``_found``, ``_between``,
+    ``_start`` and ``_tail``.
     """
     docs = docs.withColumn(into, F.array().cast(_SPANS))
     for order, kind in enumerate(KINDS):

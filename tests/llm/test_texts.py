@@ -123,6 +123,16 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert pii.mask_personal_data(docs).orderBy("doc_id").first().text == "<IBAN> Please pay"
 
 
+def test_context_reaches_across_earlier_matches(spark):
+    # Made-up numbers. The word counts up to 40 characters before a number, whatever stands between them.
+    texts = ["call 555-123-4567 or 555-987-6543", "é🎉 call 555-123-4567, 555-987-6543, 555-987-6544, 555-987-6545",
+             "call" + "." * 36 + " 555-123-4567", "call" + "." * 35 + " 555-123-4567", "call 555-123-4567" + "." * 40 + " 555-987-6543"]
+    rows = pii.find_personal_data(_docs(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    near = [[m.start() for m in re.finditer(r"555-\d{3}-\d{4}", t) if re.search("call", t[max(0, m.start() - 40) : m.start()])] for t in texts]
+    assert [[s.start for s in r.pii_spans] for r in rows] == near and list(map(len, near)) == [2, 3, 0, 1, 1]
+    assert pii.mask_personal_data(_docs(spark, [(1, texts[0])])).first().text == "call <LOCAL_PHONE> or <LOCAL_PHONE>"
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, small):
     copies = spark.range(3000).select((-F.col("id") - 1).alias("doc_id"), F.lit("the same text " * 30).alias("text"))
     docs = small("documents").select("doc_id", "text").union(copies).union(_docs(spark, ODD).select("doc_id", "text"))
