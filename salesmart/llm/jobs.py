@@ -74,21 +74,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of the distinct documents by source, language and tokenizer version.
+    """Token totals of all documents by source, language and tokenizer version, and without copies in further columns.
 
-    All documents come in as one batch; a second batch takes out the rows whose text an earlier document has.
+    Rough counts by length make first totals of all documents, and exact ones replace them.
+    Totals without copies leave out the rows whose text an earlier document has.
     """
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, folder, "documents").withColumn("tokenizer", F.lit(RANK_FILE))
+    rough = docs.withColumn("n_tokens", F.coalesce(F.ceil(F.octet_length("text") / 4), F.lit(0)))
+    everything = token_counts.TokenTotals(spark, shared_folder(spark, "token-totals"))
+    everything.commit("rough", token_counts.inserted(rough))
     counts = staged(docs.select(
-        "doc_id", "source", "lang", F.lit(RANK_FILE).alias("tokenizer"), F.md5("text").alias("digest"),
+        "doc_id", "source", "lang", "tokenizer", F.md5("text").alias("digest"),
         token_counts.count_tokens(F.col("text"), read_ranks()).alias("n_tokens"),
     ))
+    everything.commit("exact", token_counts.revised(rough, counts))
+
     first = counts.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = counts.join(first, "digest").where("doc_id != first")
-    totals = token_counts.TokenTotals(spark, shared_folder(spark, "token-totals"))
-    totals.commit("documents", token_counts.inserted(counts))
-    totals.commit("copies", token_counts.deleted(copies))
-    return totals.totals()
+    distinct = token_counts.TokenTotals(spark, shared_folder(spark, "distinct-token-totals"))
+    distinct.commit("documents", token_counts.inserted(counts))
+    distinct.commit("copies", token_counts.deleted(copies))
+
+    measures, none = token_counts.MEASURES, F.lit(0).cast("long")
+    both = everything.totals().withColumns({f"{m}_distinct": none for m in measures}).unionByName(
+        distinct.totals().withColumns({f"{m}_distinct": F.col(m) for m in measures}).withColumns({m: none for m in measures})
+    )
+    return both.groupBy(*token_counts.KEYS).agg(*(F.sum(m).alias(m) for m in (*measures, *(f"{m}_distinct" for m in measures))))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

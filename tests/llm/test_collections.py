@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import chat, neighbours, token_counts, warc
+from salesmart.llm import bpe, chat, jobs, neighbours, token_counts, warc
 from salesmart.llm.staging import staged
 
 
@@ -83,3 +83,13 @@ def test_token_totals_follow_changes_once(spark):
     # An attempt that never reached the list of commits does not count.
     rows(("a", "en", "v1", 99)).withColumn("n_docs", F.lit(1).cast("long")).write.parquet(f"{totals.folder}/sums/attempt=dead")
     assert Counter(map(tuple, totals.totals().collect())) == Counter([("a", "en", "v1", 1, 10), ("a", "en", "v2", 1, 6), (None, None, "v1", 1, 1)])
+
+
+def test_token_totals_cover_all_documents(spark):
+    docs = [(1, "same text", "a", "en"), (2, "same text", "b", "en"), (3, "same text", "b", "en"), (4, "another one", "b", "en"), (5, None, None, None), (6, "", "a", "en")]
+    folder = tempfile.mkdtemp()
+    spark.createDataFrame(docs, "doc_id long, text string, source string, lang string").write.parquet(f"{folder}/documents.parquet")
+    same, other = (len(ids) for ids in bpe.tokenizer(jobs.read_ranks()).encode(["same text", "another one"]))
+    totals = jobs.token_totals(spark, folder).drop("tokenizer").collect()
+    assert Counter(map(tuple, totals)) == Counter([
+        ("a", "en", 2, same, 2, same), ("b", "en", 3, 2 * same + other, 1, other), (None, None, 1, 0, 1, 0)])
