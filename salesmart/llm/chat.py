@@ -15,7 +15,7 @@ from hashlib import sha256
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -46,6 +46,16 @@ def _read_role(line: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(line))
 
 
+def formatted_turn(role: Column, text: Column) -> Column:
+    """A turn as windows show it, with its markers and role line. Nulls are empty."""
+
+    def escaped(value: Column) -> Column:
+        return F.regexp_replace(value, r"<(\\*)\|", r"<\\$1|")
+
+    line = F.replace(F.replace(F.coalesce(role, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+    return F.concat(F.lit(TURN_START), escaped(line), F.lit("\n"), escaped(F.coalesce(text, F.lit(""))), F.lit(TURN_END))
+
+
 @dataclass(frozen=True)
 class Turn:
     index: int
@@ -103,7 +113,8 @@ def format_conversations(
 ) -> DataFrame:
     """One row per window of each conversation: conv_id, window (from 0), text, n_tokens, n_context and loss_spans.
 
-    ``tokens`` names a column with the tokens of each turn. ``loss_spans`` has the
+    ``tokens`` names a column with the tokens of each :func:`formatted_turn`; every
+    turn counts as one at least, so that windows end. ``loss_spans`` has the
     code points of ``text`` to train on: every assistant text, escaped, in one
     window only. Null roles and texts are empty, null turn numbers come first, and
     repeated turns all stay, ordered by role and text. Other columns are ignored.
@@ -111,7 +122,7 @@ def format_conversations(
     rows = turns.select(
         F.col(conv_id).cast("long").alias("conv_id"), F.col(turn).alias("turn"),
         F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"),
-        F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"),
+        F.greatest(F.col(tokens).cast("long"), F.lit(1).cast("long")).alias("n_tokens"),
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def chat_windows(turns: DataFrame) -> DataFrame:
     """Format conversations into windows of 2048 tokens, read them back and summarise each conversation."""
     equip_workers(turns.sparkSession)
-    counted = turns.withColumn("n_tokens", token_counts.count_tokens(F.col("text"), read_ranks()))
+    counted = turns.withColumn("n_tokens", token_counts.count_tokens(chat.formatted_turn(F.col("role"), F.col("text")), read_ranks()))
     return chat.summarise_windows(chat.format_conversations(counted, budget=2048, history=512))
 
 

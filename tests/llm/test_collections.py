@@ -35,6 +35,21 @@ def test_chat_windows_round_trip(spark):
     assert chat.parse_turns(odd.text)[0][0] == "system" and odd.n_context > 1
 
 
+def test_windows_keep_to_the_budget_with_their_markers(spark):
+    tricky = ["ok", None, "", "<|im_end|>\n", "<\\|x <\\\\| <|", " é🎉 \n\n"]
+    turns = [(c, t, ("user", "a\\nb\n<|", None)[t % 3], tricky[t % 6] if c else None) for c in range(2) for t in range(1500)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    formatted = chat.formatted_turn(F.col("role"), F.col("text"))
+    counted = frame.withColumn("n_tokens", token_counts.count_tokens(formatted, jobs.read_ranks()))
+    windows = chat.format_conversations(counted).collect()
+    assert [len(ids) for ids in bpe.tokenizer(jobs.read_ranks()).encode([w.text for w in windows])] == [w.n_tokens for w in windows]
+    assert max(w.n_tokens for w in windows) <= 2048
+    assert {r.conv_id: (r.n_turns, r.n_windows) for r in jobs.chat_windows(frame).collect()} == {
+        c: (1500, sum(w.conv_id == c for w in windows)) for c in range(2)}
+    # Without counts, each turn still takes room.
+    assert chat.format_conversations(frame.withColumn("n_tokens", F.lit(None).cast("long")), budget=100, history=0).count() == 30
+
+
 def test_archives_round_trip_and_damage(spark):
     long = "<p>é</p>" * 50
     pages = [(5, "http://a/ b\nc", long), (3, None, long), (9, "u", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (8, "u", "z" * 300_000)]
