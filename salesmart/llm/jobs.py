@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, chat, decontamination, neighbours, pii, quality, sharding, simhash, token_counts, warc
+from salesmart.llm import bpe, chat, context_tree, decontamination, neighbours, pii, quality, sharding, simhash, token_counts, warc
 from salesmart.llm.staging import equip_workers, shared_folder, staged
 
 # Vocabulary for texts in several languages; its folder is named by TOKENIZER_DIR.
@@ -133,3 +133,10 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document's text is to a byte model and to word shares, learned outside the held-out seventh."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = context_tree.score_documents(_table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
