@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import bpe, chat, context_tree, decontamination, neighbours, pii, quality, sharding, simhash, token_counts, warc
+from salesmart.llm import bpe, chat, context_tree, decontamination, hard_negatives, neighbours, periodic_runs, pii, quality, sharding, simhash, token_counts, warc
 from salesmart.llm.staging import equip_workers, shared_folder, staged
 
 # Vocabulary for texts in several languages; its folder is named by TOKENIZER_DIR.
@@ -140,3 +140,22 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = context_tree.score_documents(_table(spark, folder, "documents"), ~held_out)
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def hard_negatives_of(vectors: DataFrame) -> DataFrame:
+    """Up to three hard negatives for each of the five positives of every fiftieth labelled vector."""
+    equip_workers(vectors.sparkSession)
+    return hard_negatives.mine_hard_negatives(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all runs and of the text without repeats."""
+    equip_workers(docs.sparkSession)
+    found = periodic_runs.find_periodic_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
