@@ -110,26 +110,33 @@ KINDS = (
     ),
 )
 
-# Lengths are added up in blocks of this size, so that very many matches stay cheap.
+# Positions are carried along in blocks of this size, so that very many matches stay cheap.
 _BLOCK = 256
+# Characters in a piece of text that is cut; cutting reads a piece from its start.
+_PIECE = 4096
 
 
-def _add_up(numbers: Column, start: Column) -> Column:
-    """``start``, then ``start`` plus each leading part of the array's sum."""
-    return F.aggregate(numbers, F.array(start), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once per row and not again wherever it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _totals_before(numbers: Column) -> Column:
-    """For each number of a non-empty array, the sum of those before it."""
+def _fold(numbers: Column, start: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``start``, then its combination with each leading part of the array."""
+    return F.aggregate(numbers, F.array(start), lambda done, n: F.concat(done, F.array(combine(F.element_at(done, -1), n))))
+
+
+def _before_each(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of a non-empty array, zero combined with all those before it."""
     blocks = F.transform(
         F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / _BLOCK).cast("int")),
         lambda b: F.slice(numbers, b * _BLOCK + 1, _BLOCK),
     )
-    sums = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, n: a + n))
+    whole = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
     return F.flatten(
         F.zip_with(
-            blocks, _add_up(sums, F.lit(0)),
-            lambda block, start: F.when(block.isNotNull(), F.slice(_add_up(block, start), 1, F.size(block))).otherwise(F.array().cast("array<int>")),
+            blocks, _fold(whole, F.lit(0), combine),
+            lambda block, start: F.when(block.isNotNull(), F.slice(_fold(block, start, combine), 1, F.size(block))).otherwise(F.array().cast("array<int>")),
         )
     )
 
@@ -141,29 +148,28 @@ def _with_spans(docs: DataFrame, text: str, into: str, order: int, kind: Kind) -
     pattern = F.lit(kind.pattern)
     docs = docs.withColumn("_found", F.when(marked, F.regexp_extract_all(value, pattern, F.lit(1 if kind.step else 0))))
     docs = docs.withColumn("_between", F.when(F.size("_found") > 0, F.split(value, pattern, -1)))
-    docs = docs.withColumn(
-        "_start",
-        F.when(F.size("_found") > 0, _totals_before(F.zip_with("_found", "_between", lambda m, b: F.coalesce(F.length(kind.taken(m)), F.lit(0)) + F.length(b)))),
-    )
 
-    # Every match has a character at least, so the last CONTEXT places reach far enough back.
-    docs = docs.withColumn(
-        "_tail",
-        F.when(F.size("_found") > 0, F.zip_with("_found", "_between", lambda m, b: F.substring(F.concat(b, F.coalesce(kind.taken(m), F.lit(""))), -CONTEXT, CONTEXT))),
-    )
+    def taken(found: Column) -> Column:
+        return F.coalesce(kind.taken(found), F.lit(""))
 
-    def span(place: Column, i: Column) -> Column:
-        found, start = place["_found"], place["_start"] + F.length(place["_between"])
-        earlier = F.array_join(F.slice("_tail", F.greatest(i - CONTEXT, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT))), "")
-        near = F.lower(F.substring(F.concat(earlier, place["_between"]), -CONTEXT, CONTEXT)).rlike(kind.words)
+    def spans(lengths: Column) -> Column:
+        # Every match has a character at least, so the last CONTEXT places reach far enough back.
+        tails = F.zip_with("_found", "_between", lambda m, b: F.substring(F.concat(b, taken(m)), -CONTEXT, CONTEXT))
+        places = F.arrays_zip(F.col("_found").alias("found"), F.col("_between").alias("between"), _before_each(lengths, lambda a, n: a + n).alias("start"))
+        return _once(tails, lambda tail: F.transform(F.filter(places, lambda p: p["found"].isNotNull()), lambda place, i: span(place, i, tail)))
+
+    def span(place: Column, i: Column, tail: Column) -> Column:
+        found, start = place["found"], place["start"] + F.length(place["between"])
+        earlier = F.array_join(F.slice(tail, F.greatest(i - CONTEXT, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT))), "")
+        near = F.lower(F.substring(F.concat(earlier, place["between"]), -CONTEXT, CONTEXT)).rlike(kind.words)
         return F.struct(
             start.alias("start"), F.lit(order).alias("kind_order"), (start + F.length(found)).alias("end"), F.lit(kind.name).alias("kind"),
             F.when(kind.confirm(found), F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)).otherwise(0.0).alias("score"),
         )
 
-    places = F.arrays_zip("_found", "_start", "_between")
-    spans = F.filter(F.transform(F.filter(places, lambda p: p["_found"].isNotNull()), span), lambda s: s["score"] >= LEAST_SCORE)
-    return docs.withColumn(into, F.when(F.size("_found") > 0, F.concat(into, spans)).otherwise(F.col(into))).drop("_found", "_between", "_start", "_tail")
+    lengths = F.zip_with("_found", "_between", lambda m, b: F.length(taken(m)) + F.length(b))
+    confirmed = F.filter(_once(lengths, spans), lambda s: s["score"] >= LEAST_SCORE)
+    return docs.withColumn(into, F.when(F.size("_found") > 0, F.concat(into, confirmed)).otherwise(F.col(into))).drop("_found", "_between")
 
 
 _SPANS = "array<struct<start:int,kind_order:int,end:int,kind:string,score:double>>"
@@ -175,8 +181,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii_spa
     A span has its start, end, kind and score, and spans are sorted by start, then
     by kind as listed in ``KINDS``. Spans of different kinds may overlap, and so may
     two account numbers that both pass their check. A null text has none. Every row
-    stays; a column called ``into`` is replaced, and so are ``_found``, ``_between``,
-    ``_start`` and ``_tail``.
+    stays; a column called ``into`` is replaced, and so are ``_found`` and ``_between``.
+    Time grows in proportion to the text and its matches.
     """
     docs = docs.withColumn(into, F.array().cast(_SPANS))
     for order, kind in enumerate(KINDS):
@@ -190,26 +196,25 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     Spans that overlap are replaced as one, named by the first. Null texts stay null.
     """
     found = find_personal_data(docs, text, "_spans")
-    joined = F.aggregate(
-        "_spans", F.array().cast("array<struct<start:int,end:int,kind:string>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (s["start"] < F.element_at(done, -1)["end"]),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(
-                    F.element_at(done, -1)["start"].alias("start"),
-                    F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                    F.element_at(done, -1)["kind"].alias("kind"),
-                )),
-            ),
-        ).otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))),
-    )
-    found = found.withColumn("_spans", F.when(F.size("_spans") > 0, joined))
-
-    def piece(s: Column, i: Column) -> Column:
-        begin = F.when(i > 0, F.get(F.col("_spans"), i - 1)["end"]).otherwise(0)
-        return F.concat(F.substring(F.col(text), begin + 1, s["start"] - begin), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
 
-    rest = F.substring(F.col(text), F.element_at("_spans", -1)["end"] + 1, F.length(text))
-    masked = F.concat(F.array_join(F.transform("_spans", piece), ""), rest)
-    return found.withColumn(text, F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text))).select(docs.columns)
+    def masked(pieces: Column) -> Column:
+        def cut(start: Column, stop: Column) -> Column:
+            first = F.floor(start / _PIECE).cast("int")
+            parts = F.transform(
+                F.slice(pieces, first + 1, F.floor((stop - 1) / _PIECE).cast("int") - first + 1),
+                lambda piece, i: F.substring(
+                    piece, F.greatest(start - (first + i) * _PIECE, F.lit(0)) + 1,
+                    stop - F.greatest(start, (first + i) * _PIECE),
+                ),
+            )
+            return F.when(stop > start, F.array_join(parts, "")).otherwise("")
+
+        # A span that starts before an earlier one ends belongs to that one.
+        reached = _once(F.transform("_spans", lambda s: s["end"]), lambda ends: _before_each(ends, lambda a, b: F.greatest(a, b)))
+        shown = F.zip_with("_spans", reached, lambda s, end: F.when(
+            s["start"] >= end, F.concat(cut(end, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        ).otherwise(""))
+        return F.concat(F.array_join(shown, ""), cut(F.array_max(F.transform("_spans", lambda s: s["end"])), F.length(text)))
+
+    pieces = F.regexp_extract_all(F.col(text), F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return found.withColumn(text, F.when(F.size("_spans") > 0, _once(pieces, masked)).otherwise(F.col(text))).select(docs.columns)
