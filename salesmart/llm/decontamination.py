@@ -62,8 +62,15 @@ def _slots_column(words: Column, length: Column) -> Column:
     return place(words, length)
 
 
-def _passages_column(text: Column, tables: dict[int, tuple[int, bytes]]) -> Column:
-    """Word count, and the stretches of words that may hold a window.
+def _overlapping(first: int, stop: int, window: int) -> list[tuple[int, int]]:
+    """Pieces of a stretch of words, few windows long each, so that every window lies within one."""
+    step = 4 * window
+    starts = [i for i in range(first, stop, step) if i == first or i + window <= stop]
+    return [(i, min(stop, i + step + window - 1)) for i in starts]
+
+
+def _passages_column(text: Column, tables: dict[int, tuple[int, bytes]], window: int) -> Column:
+    """Word count, and the stretches of words that may hold a window, in :func:`_overlapping` pieces.
 
     ``tables`` has, by shingle length, the fewest shingles in a row that a window
     has and the table of the shingles that items hold.
@@ -84,7 +91,8 @@ def _passages_column(text: Column, tables: dict[int, tuple[int, bytes]]) -> Colu
                         inside[first : stop + length - 1] = 1
             edges = np.flatnonzero(np.diff(inside, prepend=np.int8(0)))
             rows.append({"n_words": len(words), "passages": [
-                {"first": a, "words": [w.decode(errors="replace") for w in words[a:b]]} for a, b in edges.reshape(-1, 2).tolist()
+                {"first": a, "words": [w.decode(errors="replace") for w in words[a:b]]}
+                for stretch in edges.reshape(-1, 2).tolist() for a, b in _overlapping(*stretch, window)
             ]})
         return pa.array(rows, pa.struct([
             ("n_words", pa.int64()),
@@ -111,7 +119,7 @@ def find_benchmark_passages(
     docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 3,
     doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit, item_ids and contaminated.
+    """One row per document: doc_id, text_hash, n_words, n_hit, item_ids and contaminated.
 
     ``n_hit`` counts the words inside any copy of a window, ``item_ids`` are the
     ids of the items behind them as sorted strings. Null and blank texts have no
@@ -129,8 +137,8 @@ def find_benchmark_passages(
         tables[n] = (shortest - n + 1, np.packbits(table).tobytes())
 
     read = staged(
-        docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"), _passages_column(F.col(text), tables).alias("found"))
-        .select("doc_id", "row", "found.*")
+        docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.monotonically_increasing_id().alias("row"), _passages_column(F.col(text), tables, window).alias("found"))
+        .select("doc_id", "text_hash", "row", "found.*")
     )
     stretches = read.select("row", F.inline("passages"))
     shingles = None
@@ -138,7 +146,7 @@ def find_benchmark_passages(
         own = stretches.where(F.size("words") >= n).select("row", "first", "words", F.posexplode(_runs("words", F.lit(n))).alias("at", "shingle"))
         shingles = own if shingles is None else shingles.union(own)
     if shingles is None:
-        return read.select("doc_id", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"), F.lit(False).alias("contaminated"))
+        return read.select("doc_id", "text_hash", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"), F.lit(False).alias("contaminated"))
 
     rarity = shingles.groupBy("shingle").count()
     rarest = (
@@ -168,7 +176,7 @@ def find_benchmark_passages(
     sources = sources.groupBy("row").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     hits = spans.select("row", count.alias("n_hit")).join(sources, "row")
     return read.join(hits, "row", "left").select(
-        "doc_id", "n_words",
+        "doc_id", "text_hash", "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
@@ -176,5 +184,9 @@ def find_benchmark_passages(
 
 
 def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``found`` calls contaminated. Documents with a null id stay."""
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that ``found`` calls contaminated.
+
+    A document is known by its id and text, so a clean one stays even if its id also stands on a contaminated one.
+    """
+    hit = found.where("contaminated").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_id"]) & (F.xxhash64(docs["text"]) == hit["_hash"]), "left_anti")

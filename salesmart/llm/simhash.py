@@ -133,29 +133,39 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row (doc_id, fingerprint, component_id) per document.
+    """One row (doc_id, text_hash, fingerprint, component_id, link_class) per document.
 
     ``component_id`` is the smallest id that links lead to, the document's own
     included. Texts without words (null, empty, blank) share fingerprint zero and
     are linked like any other. Repeated rows and ids give a row each; null ids
-    never name a component unless it has no other. Other columns are ignored.
+    never name a component unless it has no other. Rows are linked if and only if they share their
+    ``link_class``, also where ids repeat. Other columns are ignored.
     """
-    prints = staged(docs.select(F.col(doc_id).alias("doc_id"), simhash_column(F.col(text), words_per_shingle).alias("fingerprint")))
+    prints = staged(docs.select(
+        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), simhash_column(F.col(text), words_per_shingle).alias("fingerprint")
+    ))
     classes = link_fingerprints(prints, max_bits)
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(classes, "fingerprint")
     names = firsts.groupBy("link_class").agg(F.min("first_id").alias("component_id"))
-    named = firsts.join(names, "link_class").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = firsts.join(names, "link_class").select("fingerprint", "component_id", "link_class")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "link_class")
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay: of each group of near duplicates, the document that names it.
+    """The rows of ``docs`` that stay: of each group of near duplicates, one document with the smallest id.
 
-    ``groups`` is the result of :func:`near_duplicates` over ``docs``. Documents
-    with a null id stay. Of rows that repeat both id and text, one stays.
+    ``groups`` is the result of :func:`near_duplicates` over ``docs``. A document is known by its id
+    and text, so one whose id also stands on a copy stays. Documents without an id stay only where
+    their group has no other. Of rows that repeat both id and text, one stays.
     """
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    several = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(several).select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = groups.groupBy("link_class").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
+    rows = groups.groupBy("doc_id", "text_hash").agg((F.count("*") > 1).alias("repeated"))
+    chosen = first.join(rows, first["doc_id"].eqNullSafe(rows["doc_id"]) & (first["text_hash"] == rows["text_hash"])).select(
+        first["doc_id"].alias("_id"), first["text_hash"].alias("_hash"), "repeated"
+    )
+
+    def those(which: DataFrame) -> DataFrame:
+        return docs.join(which, docs["doc_id"].eqNullSafe(which["_id"]) & (F.xxhash64(docs["text"]) == which["_hash"]), "left_semi")
+
+    return those(chosen.where("not repeated")).unionByName(those(chosen.where("repeated")).dropDuplicates(["doc_id", "text"]))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from time import perf_counter
 
 import numpy as np
 import tiktoken
@@ -57,6 +58,27 @@ def test_near_duplicates_of_odd_rows_and_empty_tables(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_document_stays_although_its_id_stands_on_a_copy(spark):
+    copied, unique = "one text that two documents share word for word", "quite another one that nobody else has written down so far"
+    docs = _docs(spark, [(3, copied), (5, copied), (5, unique), (None, copied), (7, unique + " yet"), (7, None)])
+    kept = simhash.keep_one_per_group(docs, simhash.near_duplicates(docs, max_bits=0)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(3, copied), (5, unique), (7, ""), (7, unique + " yet")]
+    items = spark.createDataFrame([("q", "two documents share word")], "item_id string, text string")
+    clean = decontamination.drop_contaminated(docs, decontamination.find_benchmark_passages(docs, items, window=4))
+    assert clean.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in clean.collect()) == [(5, unique), (7, ""), (7, unique + " yet")]
+
+
+def test_long_copied_passage_takes_time_in_proportion(spark):
+    item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
+    items = spark.createDataFrame([("q", item)], "item_id string, text string")
+    docs = _docs(spark, [(1, f"{item} " * 8000 + "end"), (2, "alpha beta gamma delta epsilon zeta eta theta iota")])
+    start = perf_counter()
+    rows = {r.doc_id: r for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert (rows[1].n_words, rows[1].n_hit, rows[1].item_ids, rows[2].n_hit) == (96_001, 96_000, ["q"], 0)
+    assert perf_counter() - start < 60
+
+
 def test_benchmark_passages_match_brute_force(spark, small):
     items = [(1, "A b c d e f g h i j k"), (2, "short one"), (3, "b c d e f g h i j k"), (4, None), (5, "!!"), (5, "word")]
     docs = [(1, "x a B c, d e f g h i j k y"), (2, "a short one, short-one"), (3, None), (4, ""), (4, "b c d e f g h i j"), (5, "word word wörd"), (None, "word")]
@@ -109,6 +131,42 @@ def test_personal_data_spans(spark):
     assert [r.text for r in masked][:3] + [masked[7].text] == ["Mail <EMAIL> or <EMAIL><EMAIL>", "é🎉 <PHONE>", "256.1.1.1 and <IP>", None]
 
 
+# The four basic kinds by their definition, with the check that a match must pass.
+BASIC = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 12 <= len(d) <= 19 and sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(d[::-1])) % 10 == 0),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 9 <= len(d) <= 15),
+}
+
+
+def test_basic_personal_data_matches_its_definition(spark, small):
+    def defined(text):
+        found = [(m.start(), order, m.end(), kind) for order, (kind, (pattern, holds)) in enumerate(BASIC.items())
+                 for m in re.finditer(pattern, text) if holds(m[0], re.sub("[^0-9]", "", m[0]))]
+        return [(kind, start, end) for start, _, end, kind in sorted(found)]
+
+    rng = random.Random(8)
+    made_up = ["".join(rng.choices(["4111111111111111", "10.0.0.7", "a@b.co", "+1 555", "-", " ", ".", "7", "(", "é", "@"], k=30)) for _ in range(300)]
+    docs = small("documents").select("doc_id", "text").union(spark.createDataFrame(list(enumerate(made_up, 10**6)), "doc_id long, text string"))
+    for r in pii.find_personal_data(docs).collect():
+        assert [(s.kind, s.start, s.end) for s in r.pii_spans if s.kind in BASIC] == defined(r.text or ""), r.doc_id
+
+
+def test_many_matches_take_time_in_proportion(spark):
+    def seconds(n, job):
+        docs = _docs(spark, [(1, " ".join(f"10.0.{i % 250}.7 to" for i in range(n)))])
+        start = perf_counter()
+        return job(docs).first(), perf_counter() - start
+
+    for job in (pii.find_personal_data, pii.mask_personal_data):
+        seconds(10, job)
+        _, few = seconds(5000, job)
+        row, many = seconds(50_000, job)
+        assert many < 12 * few
+        assert row.text == " ".join(["<IP> to"] * 50_000) if job is pii.mask_personal_data else len(row.pii_spans) == 50_000
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Published example numbers in made-up sentences.
     british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
