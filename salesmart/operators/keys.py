@@ -74,13 +74,14 @@ def reduce_key_map(key_map: DataFrame, key: str = "BusinessEntityID", target: st
     return key_map.groupBy(key).agg(F.min(target).alias(target))
 
 
-def _spread_nulls(df: DataFrame, fk: str) -> Column:
+def _spread_nulls(df: DataFrame, fk: str, row_key: str | None) -> Column:
     """Zero for rows with a key. NULL keys match nothing, so each row gets one of many other numbers.
 
     Joined to a constant zero next to the key, it deals out rows without a key
-    over all partitions instead of sending them to one.
+    over all partitions instead of sending them to one. Only the row's own key is
+    read for that, so that scans stay narrow.
     """
-    return F.when(df[fk].isNull(), F.pmod(F.xxhash64(*(df[c] for c in df.columns)), F.lit(NULL_SPREAD)) + 1).otherwise(F.lit(0))
+    return F.when(df[fk].isNull(), F.pmod(F.xxhash64(df[row_key or df.columns[0]]), F.lit(NULL_SPREAD)) + 1).otherwise(F.lit(0))
 
 
 def remap_foreign_key(
@@ -89,35 +90,36 @@ def remap_foreign_key(
     key_map: DataFrame,
     key: str = "BusinessEntityID",
     target: str = "smallest",
+    row_key: str | None = None,
 ) -> DataFrame:
     """Rewrite ``fk`` through a key map, one hop. Unmapped and NULL keys pass through.
 
     The map is reduced to one row per key first, so the left join never
-    multiplies rows.
+    multiplies rows. ``row_key`` names the column that tells rows apart, the first one by default.
     """
     reduced = reduce_key_map(key_map, key, target).select(
         F.col(key).alias("_map_key"), F.col(target).alias("_map_target"), F.lit(0).cast("bigint").alias("_keyed")
     )
     cols = df.columns
     filled = F.coalesce(df[fk], F.lit(0)) == reduced["_map_key"]
-    joined = df.join(reduced, filled & (_spread_nulls(df, fk) == reduced["_keyed"]), "left")
+    joined = df.join(reduced, filled & (_spread_nulls(df, fk, row_key) == reduced["_keyed"]), "left")
     return joined.select(
         *[F.coalesce(F.col("_map_target"), df[fk]).alias(fk) if c == fk else df[c] for c in cols]
     )
 
 
 def dimension_lookup(
-    fact: DataFrame, dim: DataFrame, fk: str, pk: str, aliases: dict[str, str]
+    fact: DataFrame, dim: DataFrame, fk: str, pk: str, aliases: dict[str, str], row_key: str | None = None
 ) -> DataFrame:
     """Left join that adds renamed dimension attributes; the fact's row count is kept.
 
     ``aliases`` maps dimension column to output name. The dimension must be
-    unique on ``pk``.
+    unique on ``pk``. ``row_key`` names the column that tells fact rows apart, the first one by default.
     """
     tag = f"_lk_{fk}"
     side = dim.select(F.col(pk).alias(tag), *[F.col(f"`{c}`").alias(a) for c, a in aliases.items()], F.lit(0).cast("bigint").alias("_keyed"))
     filled = F.coalesce(fact[fk], F.lit(0)) == side[tag]
-    return fact.join(side, filled & (_spread_nulls(fact, fk) == side["_keyed"]), "left").drop(tag, "_keyed")
+    return fact.join(side, filled & (_spread_nulls(fact, fk, row_key) == side["_keyed"]), "left").drop(tag, "_keyed")
 
 
 def resolve_key_chains(

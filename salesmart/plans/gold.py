@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.keys import dimension_lookup
 from salesmart.plans.reports import revenue
+from salesmart.schemas import FACT_SALES
 
 VIEW_NAME = "FullView"
 
@@ -114,7 +115,7 @@ def full_view(tables: dict[str, DataFrame], lookups: Iterable[str] | None = None
     view = tables["FactSales"]
     for name in lookups if lookups is not None else LOOKUPS:
         dim, fk, pk, aliases = LOOKUPS[name]
-        view = dimension_lookup(view, tables[dim], fk, pk, aliases)
+        view = dimension_lookup(view, tables[dim], fk, pk, aliases, row_key=FACT_SALES.key)
     return view
 
 

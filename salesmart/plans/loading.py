@@ -25,12 +25,14 @@ from salesmart.plans.gold import publish_full_view
 from salesmart.plans.profiles import profile
 from salesmart.plans.quality import require_valid_schema
 from salesmart.plans.silver import DIMENSIONS, fact_sales, store_duplicate_map
-from salesmart.sources.archive import read_key_map, write_key_map_archive
-from salesmart.sources.landing import current_snapshot, land_bronze_snapshots
+from salesmart.plans.summary import update_sales_totals
+from salesmart.sources.archive import read_key_map, read_key_map_archive, write_key_map_archive
+from salesmart.sources.landing import current_snapshot, extracts_after, land_bronze_snapshots
 from salesmart.sources.warehouse import Warehouse
 
 METRICS_LOG = "DataQuality"
 QUARANTINE_LOG = "Quarantine"
+_ARCHIVE_SIZES = "StoreMapArchiveSizes"
 QUARANTINE_DDL = "TableName string, Rule string, RowKey bigint, Row string, CreatedAt date"
 
 
@@ -60,12 +62,15 @@ def load_table(
     sort_output: bool = False,
     check_unique: bool = True,
     replace: bool = False,
+    keep_totals: bool = False,
 ) -> DataFrame:
     """Upsert ``cleaned`` into ``spec``'s table with Before/After profiles.
 
-    With ``sort_output`` the stored table is written in primary-key order. With
+    Only the buckets that hold a key of the batch are written again. With
+    ``sort_output`` the whole stored table is written in primary-key order instead. With
     ``replace`` the stored row of every key in ``raw`` goes, even where its new
-    version was dropped or quarantined.
+    version was dropped or quarantined. With ``keep_totals`` the stored sales totals
+    follow the changed rows, in the same commit.
 
     Returns the (lazy) metric rows appended for this load; the Before profile is
     logged first, so that it is there if the load fails. ``token`` names this
@@ -81,9 +86,16 @@ def load_table(
     try:
         clean = flagged.where(F.col("rule").isNull()).drop("rule")
         bad = flagged.where(F.col("rule").isNotNull())
-        stored = wh.read(spec.name, spec.schema)
-        merged = upsert_by_key(stored, clean, spec.key, raw if replace else None)
-        wh.write(spec.name, sort_by_key(merged, spec.key) if sort_output else merged)
+        with wh.one_commit():
+            stored = wh.read(spec.name, spec.schema)
+            touched = raw if replace else None
+            if keep_totals:
+                keys = clean.select(spec.key) if touched is None else clean.select(spec.key).union(touched.select(spec.key))
+                update_sales_totals(wh, stored, wh.stored_rows(spec.name, spec.schema, keys, spec.key), clean)
+            if sort_output:
+                wh.write(spec.name, sort_by_key(upsert_by_key(stored, clean, spec.key, touched), spec.key))
+            else:
+                wh.upsert(spec.name, spec.schema, clean, spec.key, touched)
         wh.append(QUARANTINE_LOG, _quarantine_rows(bad, spec, run_date), token)
     finally:
         flagged.unpersist()
@@ -105,6 +117,18 @@ def load_dimension(wh: Warehouse, source: str, raw: DataFrame, run_date: _dt.dat
     return load_table(wh, source, spec.table, raw, spec.transform(raw, run_date), run_date, token)
 
 
+def _archive_store_duplicates_once(wh: Warehouse, store: DataFrame, archive_path: str, token: str) -> None:
+    """Archive a refresh's store map, unless an earlier attempt of the same refresh did.
+
+    The archive's size before the refresh is noted first, so a larger archive has this map already.
+    """
+    size = read_key_map_archive(store.sparkSession, archive_path).count()
+    wh.append(_ARCHIVE_SIZES, store.sparkSession.createDataFrame([(size,)], "archived bigint"), token)
+    noted = wh.read_log(_ARCHIVE_SIZES, "archived bigint, part string").where(F.col("part") == token).first()["archived"]
+    if size == noted:
+        archive_store_duplicates(store, archive_path)
+
+
 def archive_store_duplicates(store: DataFrame, archive_path: str) -> DataFrame:
     """Append this run's duplicate-store map to the archive and return the map."""
     require_valid_schema("store", store)
@@ -121,6 +145,7 @@ def load_fact(
     run_date: _dt.date,
     token: str,
     replace: bool = False,
+    keep_totals: bool = False,
 ) -> DataFrame:
     """Load FactSales; store keys go through the archived duplicate map.
 
@@ -133,7 +158,7 @@ def load_fact(
     spark = orders.sparkSession
     store_map = read_key_map(spark, archive_path)
     cleaned = fact_sales(orders, customers, store_map)
-    return load_table(wh, "sales_order_header", S.FACT_SALES, orders, cleaned, run_date, token, check_unique=False, replace=replace)
+    return load_table(wh, "sales_order_header", S.FACT_SALES, orders, cleaned, run_date, token, check_unique=False, replace=replace, keep_totals=keep_totals)
 
 
 # Load order of a refresh: dimensions first, the store map before the stores
@@ -150,6 +175,14 @@ REFRESH_ORDER = [
 ]
 
 
+def finished_tables(wh: Warehouse, run_date: _dt.date, run_id: str) -> list[str]:
+    """The sources whose load this refresh has finished: their After metrics are logged last."""
+    log = f"{METRICS_LOG}/CreatedAt={run_date.isoformat()}"
+    last = {f"{run_id}-{source}-after": source for source in REFRESH_ORDER}
+    done = wh.parts.records().where((F.col("log") == log) & F.col("token").isin(*last)).select("token").collect()
+    return sorted((last[row["token"]] for row in done), key=REFRESH_ORDER.index)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     bronze: dict[str, DataFrame],
@@ -158,18 +191,25 @@ def refresh_warehouse(
     run_date: _dt.date,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Run the whole bronze-to-silver refresh; return the metric rows it appended."""
+    """Run the whole bronze-to-silver refresh; return the metric rows it appended.
+
+    A refresh that stopped is resumed by calling it again with the same ``run_id``, extracts and
+    ``run_date``. It skips the tables it has finished, and each metric, quarantined row and store pair is there once.
+    """
+    finished = finished_tables(wh, run_date, run_id) if run_id else []
     run_id = run_id or new_run_id()
     tokens = []
     for source in REFRESH_ORDER:
         token = f"{run_id}-{source}"
+        tokens += [f"{token}-before", f"{token}-after"]
+        if source in finished:
+            continue
         if source == "sales_order_header":
             load_fact(wh, bronze[source], bronze["sales_customer"], archive_path, run_date, token)
         else:
             if source == "store":
-                archive_store_duplicates(bronze["store"], archive_path)
+                _archive_store_duplicates_once(wh, bronze["store"], archive_path, run_id)
             load_dimension(wh, source, bronze[source], run_date, token)
-        tokens += [f"{token}-before", f"{token}-after"]
     return read_metrics(wh).where(F.col("part").isin(tokens)).drop("part")
 
 
@@ -189,17 +229,17 @@ def incremental_fact_load(
     archive_path: str,
     run_date: _dt.date,
     token: str,
+    keep_totals: bool = False,
 ) -> DataFrame:
     """Bring FactSales up to date with only the extracts newer than its high-water mark.
 
-    Parquet keeps no usable statistics for ExtractedAt, so rows of older extracts
-    are read and filtered out unless the extracts lie in folders by date. The new mark is recorded only after the
+    Of ``orders`` from :func:`read_order_extracts`, folders of days before the mark are not read; other
+    frames are read whole and filtered. The new mark is recorded only after the
     upsert has committed; a failed run leaves the old mark and is simply run
-    again.
+    again. With ``keep_totals`` the stored sales totals are brought up to date in the same commit.
     """
-    mark = fact_high_water(wh)
-    new = orders if mark is None else orders.where(F.col("ExtractedAt") > F.lit(mark))
-    load_fact(wh, new, customers, archive_path, run_date, token, replace=True)
+    new = extracts_after(orders, fact_high_water(wh))
+    load_fact(wh, new, customers, archive_path, run_date, token, replace=True, keep_totals=keep_totals)
     newest = new.agg(F.max("ExtractedAt").alias("ExtractedAt"))
     if newest.first()[0] is not None:
         wh.append(HIGH_WATER_LOG, newest, token)

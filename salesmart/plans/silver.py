@@ -278,7 +278,7 @@ def fact_sales_from_current(
     from its measured size.
     """
     joined = order_customer_join(current, customers, keep)
-    remapped = remap_foreign_key(joined, "StoreID", store_map)
+    remapped = remap_foreign_key(joined, "StoreID", store_map, row_key=S.FACT_SALES.key)
     exprs = {
         "OrderDate": cast_date("OrderDate"),
         "DueDate": cast_date("DueDate"),

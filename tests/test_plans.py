@@ -37,6 +37,15 @@ def test_scans_read_only_needed_columns(spark):
     assert scan and "Comment" not in scan[0] and "Demographics" not in plan
 
 
+def test_reports_with_store_keys_read_few_order_columns(spark):
+    """Repairing and looking up keys must not make the scan read whole order rows."""
+    import re
+
+    plan = _plan(jobs.revenue_by_store(spark, data_dir("sf0.001")))
+    read = {re.search(r"ReadSchema: struct<(.*?)>", line)[1] for line in plan.splitlines() if "sales_order_header" in line and "ReadSchema" in line}
+    assert [{column.split(":")[0] for column in columns.split(",")} for columns in read] == [{"SalesOrderID", "CustomerID", "TotalDue", "ExtractedAt"}]
+
+
 def test_incremental_filter_reaches_the_scan(spark):
     import datetime as dt
 

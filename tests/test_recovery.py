@@ -56,6 +56,42 @@ def test_corrected_order_leaves_the_fact_as_in_a_full_load(spark):
     assert _rows(out) == _rows(full)
 
 
+class _Stopping(Warehouse):
+    """A warehouse whose writer fails at one step."""
+
+    stop_at = ""
+
+    def append(self, name, df, token):
+        if self.stop_at and token.endswith(self.stop_at):
+            raise RuntimeError("made up failure")
+        super().append(name, df, token)
+
+
+def test_a_stopped_refresh_resumes_where_it_stopped(spark):
+    bronze = read_all_bronze(spark, data_dir("sf0.001"))
+    root, archive = tempfile.mkdtemp(prefix="wh-"), f"{tempfile.mkdtemp()}/archive.csv"
+    for stop_at, finished in (("ship_method-after", 2), ("store-before", 4), ("store-after", 4), ("", 8)):
+        wh = _Stopping(spark, root)
+        wh.stop_at = stop_at
+        if stop_at:
+            with pytest.raises(RuntimeError, match="made up"):
+                loading.refresh_warehouse(spark, bronze, wh, archive, RUN, "nightly")
+        else:
+            metrics = loading.refresh_warehouse(spark, bronze, wh, archive, RUN, "nightly")
+        assert loading.finished_tables(Warehouse(spark, root), RUN, "nightly") == loading.REFRESH_ORDER[:finished]
+    assert metrics.count() == loading.read_metrics(wh).count() == 128
+    pairs = _rows(read_key_map_archive(spark, archive))
+    assert pairs and len(pairs) == len(set(pairs))
+    model = SilverModel(bronze, RUN).tables()
+    versions = {name: wh.paths(name) for name in model}
+    for name, expected in model.items():
+        assert _rows(wh.read(name)) == _rows(expected), name
+    # Resuming a finished refresh changes nothing.
+    loading.refresh_warehouse(spark, bronze, Warehouse(spark, root), archive, RUN, "nightly")
+    again = Warehouse(spark, root)
+    assert {name: again.paths(name) for name in model} == versions and _rows(read_key_map_archive(spark, archive)) == pairs
+
+
 def test_rows_without_a_key_are_spread(spark):
     rows = spark.range(20_000).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 50).alias("fk"))
     key_map = spark.createDataFrame([(4, 1), (8, 2), (0, 7)], "BusinessEntityID bigint, smallest bigint")
