@@ -528,3 +528,19 @@ def order_status_summary(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def sales_by_person_type(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Orders and revenue by the buying person's type."""
     return gold.sales_by_person_type(_view(spark, bronze_dir, ["person"]))
+
+
+def revenue_in_currencies(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Monthly revenue in every currency of the rate table, at the last rate known on each order's date."""
+    return currency.revenue_in_currencies(_fact(spark, bronze_dir), _rates(spark, bronze_dir))
+
+
+def similar_store_names(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Pairs of stores whose names differ by a typing error, for review before the next refresh."""
+    return stores.similar_store_names(read_bronze(spark, bronze_dir, "store"))
+
+
+def reconcile_revenue(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Why the reporting view shows less revenue than the source holds, per year."""
+    m = _model(spark, bronze_dir)
+    return quality.reconcile_revenue(m.bronze["sales_order_header"], m.bronze["sales_customer"], m.store_map())

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.asof import latest_up_to
+
 
 def usd_rates(dim_rates: DataFrame) -> DataFrame:
     return dim_rates.where(
@@ -92,3 +94,23 @@ def currency_rate_monthly(dim_rates: DataFrame) -> DataFrame:
             F.max("EndOfDayRate").alias("max_eod"),
         )
     )
+
+
+def revenue_in_currencies(fact: DataFrame, dim_rates: DataFrame) -> DataFrame:
+    """Monthly revenue in every currency that has rates, each order at the last rate known on its date.
+
+    ``orders`` have a date and an amount, and ``converted`` of them a rate. Orders of one day share
+    their rate, so the fact is added up by day before any rate is looked up.
+    """
+    rates = usd_rates(dim_rates).select("currency", F.col("CurrencyRateDate").alias("day"), "AverageRate", "CurrencyRateID")
+    priced = fact.where(F.col("OrderDate").isNotNull() & F.col("TotalDue").isNotNull())
+    days = priced.groupBy(F.col("OrderDate").alias("day")).agg(F.count("*").alias("orders"), F.sum("TotalDue").cast("decimal(20,4)").alias("amount"))
+    currencies = rates.agg(F.collect_set("currency").alias("c")).scalar()
+    wanted = days.withColumn("currency", F.explode(currencies))
+    latest = latest_up_to(wanted.select("currency", "day"), rates, "currency", "day", "CurrencyRateID")
+    rate = F.col("latest.AverageRate")
+    return wanted.join(latest, ["currency", "day"]).groupBy(F.trunc("day", "month").alias("order_month"), "currency").agg(
+        F.sum("orders").alias("orders"),
+        F.coalesce(F.sum(F.when(rate.isNotNull(), F.col("orders"))), F.lit(0)).alias("converted"),
+        F.sum(F.col("amount") * rate).cast("decimal(31,8)").alias("revenue"),
+    )

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from salesmart import schemas as S
 from salesmart.operators.constraints import flag_violations
+from salesmart.operators.frames import union_all
 from salesmart.operators.keys import duplicate_key_map, remap_foreign_key, sort_by_key
 from salesmart.operators.upsert import upsert_by_key
 from salesmart.plans.gold import publish_full_view
-from salesmart.plans.profiles import profile
+from salesmart.plans.profiles import PROFILES, profile
 from salesmart.plans.quality import require_valid_schema
 from salesmart.plans.silver import DIMENSIONS, fact_sales, store_duplicate_map
 from salesmart.plans.summary import update_sales_totals
@@ -213,6 +214,17 @@ def refresh_warehouse(
     return read_metrics(wh).where(F.col("part").isin(tokens)).drop("part")
 
 
+def refresh_report(wh: Warehouse) -> DataFrame:
+    """One row per silver table: source, table_name, its stored rows and the rows about it in the metrics log."""
+    metrics = read_metrics(wh).groupBy("TableName").agg(F.count("*").alias("metric_rows"))
+    tables = []
+    for source in REFRESH_ORDER:
+        spec = S.FACT_SALES if source == "sales_order_header" else DIMENSIONS[source].table
+        rows = wh.read(spec.name, spec.schema).agg(F.count("*").alias("stored_rows"))
+        tables.append(rows.select(F.lit(source).alias("source"), F.lit(PROFILES[source][0]).alias("TableName"), F.lit(spec.name).alias("table_name"), "stored_rows"))
+    return union_all(tables).join(metrics, "TableName", "left").select("source", "table_name", "stored_rows", F.coalesce("metric_rows", F.lit(0)).alias("metric_rows"))
+
+
 HIGH_WATER_LOG = "FactSalesHighWater"
 _HIGH_WATER_DDL = "ExtractedAt timestamp_ntz, part string"
 

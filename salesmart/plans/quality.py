@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import schemas as S
+from salesmart.functions.cleaning import cast_date, cast_decimal
 from salesmart.operators.constraints import constraint_counts, flag_violations
 from salesmart.operators.frames import union_all
 from salesmart.operators.keys import group_smallest
@@ -260,3 +261,25 @@ def quarantined_rows(bronze: dict[str, DataFrame], run_date: _dt.date) -> DataFr
     parts.append(_quarantined(flag_violations(fact, S.FACT_SALES, check_unique=False), S.FACT_SALES))
     out = union_all(parts)
     return out
+
+
+def reconcile_revenue(orders: DataFrame, customers: DataFrame, store_map: DataFrame) -> DataFrame:
+    """What became of the source's order value, per order year and outcome.
+
+    The current version of an order is ``reported``, or missing from the reporting view's revenue
+    for the first reason that applies: it has ``no_customer``, it was ``quarantined``, its total is
+    ``unreadable``, or ``too_large`` for the fact's column.
+    """
+    current = current_order_snapshot(orders).withColumn("source_total", cast_decimal("TotalDue", 20, 4))
+    unknown = current.join(customers.select("CustomerID"), "CustomerID", "left_anti").select(
+        cast_date("OrderDate").alias("OrderDate"), "source_total", F.lit("no_customer").alias("outcome")
+    )
+    fact = flag_violations(fact_sales_from_current(current, customers, store_map, keep=["source_total"]), S.FACT_SALES, check_unique=False)
+    outcome = (
+        F.when(F.col("rule").isNotNull(), "quarantined").when(F.col("source_total").isNull(), "unreadable")
+        .when(F.col("TotalDue").isNull(), "too_large").otherwise("reported")
+    )
+    every = unknown.unionByName(fact.select("OrderDate", "source_total", outcome.alias("outcome")))
+    return every.groupBy(F.year("OrderDate").alias("order_year"), "outcome").agg(
+        F.count("*").alias("orders"), F.sum("source_total").cast("decimal(30,4)").alias("source_revenue")
+    )

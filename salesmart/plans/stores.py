@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import duplicate_rows, reduce_key_map, resolve_key_chains
@@ -75,3 +75,33 @@ def snapshot_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame
         .select(F.coalesce("_old", "_new").alias(key), change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"))
         .where("changed_columns is null or size(changed_columns) > 0")
     )
+
+
+def _shortened(name: Column) -> Column:
+    """Hashes of the name with none, one or two of its characters left out."""
+    end = F.length(name) + 1
+
+    def without(text: Column, place: Column) -> Column:
+        return F.concat(F.substring(text, F.lit(1), place - 1), F.substring(text, place + 1, F.length(text)))
+
+    # A place behind the last character leaves out nothing.
+    each = F.transform(F.sequence(F.lit(1), end), lambda i: F.transform(F.sequence(i, end), lambda j: F.xxhash64(without(without(name, j), i))))
+    return F.array_distinct(F.flatten(each))
+
+
+def similar_store_names(store: DataFrame) -> DataFrame:
+    """Pairs of stores whose cleaned names differ in one or two characters, whatever their case.
+
+    Names that close share a text once two characters at most are left out of each, so they are
+    joined on those texts and then compared. Only close names meet, also where many names share
+    their words. Stores of one name count as the one with the smallest id; NULL names take no part.
+    """
+    cleaned = store.select("BusinessEntityID", clean_store_name("Name").alias("Name")).where(F.col("Name").isNotNull())
+    names = cleaned.groupBy("Name").agg(F.min("BusinessEntityID").alias("BusinessEntityID"))
+    keyed = names.withColumn("shared", F.explode(_shortened(F.lower("Name"))))
+    other = keyed.select(F.col("BusinessEntityID").alias("similar_id"), F.col("Name").alias("similar_name"), "shared")
+    distance = F.levenshtein(F.lower("Name"), F.lower("similar_name"), 2)
+    pairs = keyed.join(other, "shared").where(F.col("BusinessEntityID") < F.col("similar_id")).drop("shared").distinct()
+    return pairs.withColumn("distance", distance).where("distance between 1 and 2").select(
+        "BusinessEntityID", "Name", "similar_id", "similar_name", "distance"
+    )
