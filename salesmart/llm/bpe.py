@@ -30,6 +30,10 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Characters of text that are split before their new pieces are merged together.
 CHARACTERS_AT_ONCE = 1 << 18
 
+# Pieces of a longer text that are looked up at once, and bytes of new pieces that are merged together.
+PIECES_AT_ONCE = 1 << 16
+MERGED_BYTES = 1 << 18
+
 # Characters of known pieces beyond which a worker forgets them and starts anew.
 REMEMBERED_CHARACTERS = 5_000_000
 
@@ -45,6 +49,7 @@ class BytePairTokenizer:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.split = regex.compile(pattern).findall
+        self.pieces = regex.compile(pattern).finditer
         self.ranks = ranks
         self.merges = {token: rank for token, rank in ranks.items() if len(token) > 1 and _BORDER not in token}
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
@@ -126,9 +131,28 @@ class BytePairTokenizer:
 
     def _learn(self, pieces: list[str]) -> None:
         """Add the ids of new pieces, in order; one that is a token as a whole is not split."""
-        whole = [self.ranks.get(piece.encode()) for piece in pieces]
-        merged = iter(self.merge_pieces([piece.encode() for piece, rank in zip(pieces, whole) if rank is None]))
-        self.piece_ids += [next(merged) if rank is None else rank.to_bytes(4, sys.byteorder) for rank in whole]
+        held: list[bytes] = []
+        places: list[int] = []
+        size = 0
+
+        def merge() -> None:
+            for place, ids in zip(places, self.merge_pieces(held)):
+                self.piece_ids[place] = ids
+            held.clear(), places.clear()
+
+        for piece in pieces:
+            encoded = piece.encode()
+            rank = self.ranks.get(encoded)
+            self.piece_ids.append(b"" if rank is None else rank.to_bytes(4, sys.byteorder))
+            if rank is None:
+                held.append(encoded)
+                places.append(len(self.piece_ids) - 1)
+                size += len(encoded)
+                if size >= MERGED_BYTES:
+                    merge()
+                    size = 0
+        if held:
+            merge()
 
     def _ids(self, texts: list[list[int]]) -> Iterator[np.ndarray]:
         """Token ids of texts given as numbers of pieces."""
@@ -141,10 +165,23 @@ class BytePairTokenizer:
         if self.known_characters > REMEMBERED_CHARACTERS:
             self._forget()
 
+    def _long_text(self, text: str) -> np.ndarray:
+        """Token ids of a text whose pieces are not all held at once."""
+        pieces = (match[0] for match in self.pieces(text))
+        parts = []
+        while some := [*map(self.numbers.__getitem__, islice(pieces, PIECES_AT_ONCE))]:
+            parts += self._ids([some])
+        return np.concatenate(parts)
+
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """Token ids of each text, as 32-bit integers."""
         ready, characters = [], 0
         for text in texts:
+            if len(text) > CHARACTERS_AT_ONCE:
+                yield from self._ids(ready)
+                ready, characters = [], 0
+                yield self._long_text(text)
+                continue
             ready.append([*map(self.numbers.__getitem__, self.split(text))])
             characters += len(text)
             if characters >= CHARACTERS_AT_ONCE:

@@ -82,7 +82,8 @@ def cut_windows(turns: Iterable[Turn], budget: int, history: int) -> Iterator[tu
 
     A window takes new turns while its tokens stay within ``budget``; it has one at
     least, however long. Context is the system turn that opens the conversation and
-    as many of the latest turns as fit into ``history`` tokens.
+    as many of the latest turns as fit into ``history`` tokens. A system turn of more than half the budget
+    is shown once, in the first window, as repeating it would leave little room for anything else.
     """
     system: Turn | None = None
     context: list[Turn] = []
@@ -94,7 +95,7 @@ def cut_windows(turns: Iterable[Turn], budget: int, history: int) -> Iterator[tu
         return opening + recent, len(opening) + len(context)
 
     for turn in turns:
-        if turn.index == 0 and turn.role == "system":
+        if turn.index == 0 and turn.role == "system" and 2 * turn.after <= budget:
             system = turn
         apart = system.after if system else 0
         recent = context + new
@@ -116,7 +117,7 @@ def format_conversations(
     ``tokens`` names a column with the tokens of each :func:`formatted_turn`; every
     turn counts as one at least, so that windows end. ``loss_spans`` has the
     code points of ``text`` to train on: every assistant text, escaped, in one
-    window only. Null roles and texts are empty, null turn numbers come first, and
+    window only. A system turn of up to half the budget opens every window. Null roles and texts are empty, null turn numbers come first, and
     repeated turns all stay, ordered by role and text. Other columns are ignored.
     """
     rows = turns.select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from math import lgamma, log, log10
 
 import numpy as np
@@ -206,11 +207,8 @@ def _counts_of(texts: list[bytes], training: list[bool], depth: int) -> tuple[np
         chosen = [t for t, own in zip(texts, training) if own == learn]
         for part in _in_chunks(chosen):
             lists = [plain_words(t) for t in chosen[part]]
-            for found in lists:
-                if learn:
-                    words.update(found)
-                else:
-                    words.update(dict.fromkeys(found, 0))
+            every = chain.from_iterable(lists)
+            words.update(every if learn else dict.fromkeys(every, 0))
             words[END] += len(lists) * learn
             gram, n = np.unique(contexts_of([b" ".join(found) + END for found in lists], depth), return_counts=True)
             grams.append(gram)
@@ -276,7 +274,7 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
             lists = [[*plain_words(t), END] for t in texts[part]]
             lines = [b" ".join(words[:-1]) + END for words in lists]
             sizes, lengths = np.array([*map(len, lists)]), np.array([*map(len, lines)])
-            n = seen[np.fromiter((place[word] for words in lists for word in words), np.int64, sizes.sum())]
+            n = seen[np.fromiter(map(place.__getitem__, chain.from_iterable(lists)), np.int64, sizes.sum())]
             first_word, first_byte = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
             codes = contexts_of(lines, depth)
             order = np.argsort(codes)

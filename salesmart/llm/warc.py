@@ -25,16 +25,17 @@ READ_BYTES = 1 << 18
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE = "urn:page:"
+_NO_PAGE = "urn:uuid:"
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, length: int, refers_to: int | None, date: str) -> bytes:
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, length: int, refers_to: int | None, date: str) -> bytes:
     """One record as a gzip member. A revisit keeps the headers of the page and no payload."""
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % length
     if refers_to is None:
         block += payload
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{_PAGE}{page_id}>",
+        "WARC-Record-ID": f"<{_NO_PAGE}{uuid.uuid4()}>" if page_id is None else f"<{_PAGE}{page_id}>",
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
@@ -130,8 +131,9 @@ def read_records(file: BinaryIO) -> Iterator[dict]:
         }
 
 
-def _page_id(uri: str) -> int:
-    return int(uri.strip("<>").removeprefix(_PAGE))
+def _page_id(uri: str) -> int | None:
+    name = uri.strip("<>")
+    return None if name.startswith(_NO_PAGE) else int(name.removeprefix(_PAGE))
 
 
 _FILES = pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())])
@@ -146,18 +148,18 @@ def find_repeats(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
 
     ``refers_to`` is set where a page with a smaller id has the same payload of at
     least ``least_bytes`` bytes. Null html is an empty payload. Rows that repeat
-    the id of the first page are kept in full, like it; null ids are left out.
+    the id of the first page are kept in full, like it. A page without an id may refer to another, but none refers to it.
     """
-    rows = pages.where("page_id is not null").select(
+    rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     ).withColumns({"digest": F.sha2("payload", 256), "length": F.octet_length("payload").cast("long")})
     first = (
         rows.where(F.col("length") >= least_bytes).groupBy("digest")
         .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
+    repeats = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
     return rows.join(first, "digest", "left").select(
-        "page_id", "url", F.when(F.coalesce(F.col("first") == F.col("page_id"), F.lit(True)), F.col("payload")).alias("payload"),
-        "digest", "length", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"),
+        "page_id", "url", F.when(~repeats, F.col("payload")).alias("payload"), "digest", "length", F.when(repeats, F.col("first")).alias("refers_to"),
     )
 
 

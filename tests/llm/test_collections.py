@@ -50,6 +50,29 @@ def test_windows_keep_to_the_budget_with_their_markers(spark):
     assert chat.format_conversations(frame.withColumn("n_tokens", F.lit(None).cast("long")), budget=100, history=0).count() == 30
 
 
+def test_a_long_system_turn_is_shown_once(spark):
+    turns = [(1, 0, "system", "rules", 3000)] + [(1, t, ("assistant", "user")[t % 2], f"turn {t}", 10) for t in range(1, 101)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, n_tokens long").withColumn("window", F.lit("clash"))
+    windows = staged(chat.format_conversations(frame))
+    assert windows.agg(F.sum("n_tokens")).first()[0] == 4000
+    summary = chat.summarise_windows(windows).first()
+    digest = sha256("".join(f"{role}\n{text}\n" for _, _, role, text, _ in turns).encode()).hexdigest()
+    assert (summary.n_turns, summary.turns_sha256) == (101, digest)
+    assert chat.format_conversations(frame.limit(0)).count() == chat.summarise_windows(windows.limit(0)).count() == 0
+
+
+def test_archives_keep_pages_without_an_id(spark):
+    long = "<p>é</p>" * 50
+    pages = [(None, "a", long), (None, "b", "z" * 200), (None, "c", "z" * 200), (4, "d", long), (6, None, long)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("clash"))
+    files = staged(warc.write_archives(warc.find_repeats(frame), tempfile.mkdtemp()))
+    rows = warc.read_archives(files, 2).collect()
+    assert sorted((str(r.page_id), str(r.url), r.record_type, str(r.refers_to)) for r in rows) == [
+        ("4", "d", "response", "None"), ("6", "None", "revisit", "4"), ("None", "a", "revisit", "4"), ("None", "b", "response", "None"), ("None", "c", "response", "None")]
+    nothing = staged(warc.write_archives(warc.find_repeats(frame.limit(0)), tempfile.mkdtemp()))
+    assert warc.read_archives(nothing, 1).count() == 0
+
+
 def test_archives_round_trip_and_damage(spark):
     long = "<p>é</p>" * 50
     pages = [(5, "http://a/ b\nc", long), (3, None, long), (9, "u", long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (8, "u", "z" * 300_000)]
@@ -82,6 +105,9 @@ def test_neighbours_match_brute_force(spark):
         expected += [(i, rank, int(ids[j]), float(distance[j])) for rank, j in enumerate(order, 1)]
     assert sorted(map(tuple, got)) == expected
     assert neighbours.nearest_neighbours(frame.limit(0), frame).count() == 0
+    twice = frame.where("vec_id = 20")
+    repeated = neighbours.nearest_neighbours(twice.union(twice).withColumn("score", F.lit("clash")), frame, k=5).collect()
+    assert sorted(map(tuple, repeated)) == sorted(2 * [r for r in expected if r[0] == 20])
 
 
 def test_token_totals_follow_changes_once(spark):

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 from time import perf_counter
 
@@ -217,6 +218,20 @@ def test_bpe_equals_tiktoken_and_decodes(spark, small):
         assert r.token_ids == known.encode_ordinary(r.text or "") and r.decoded == (r.text or "").encode()
 
 
+def test_bpe_of_a_very_long_text_of_new_words_takes_bounded_memory():
+    tokens = bpe.tokenizer(read_ranks())
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=tokens.ranks, special_tokens={})
+    chance = random.Random(2)
+    text = " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=9)) for _ in range(300_000))
+    list(tokens.encode(["warm"]))
+    tracemalloc.start()
+    first, long, last = tokens.encode(["one", text, "two"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert long.tolist() == known.encode_ordinary(text) and [first.tolist(), last.tolist()] == [known.encode_ordinary(t) for t in ("one", "two")]
+    assert peak < 300e6
+
+
 def test_bpe_merges_by_rank_whatever_the_order_of_the_vocabulary():
     """Ranks in random order, so that a merge can make a pair that goes before others already waiting."""
     chance = random.Random(5)
