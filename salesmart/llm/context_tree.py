@@ -21,15 +21,15 @@ from math import lgamma, log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.staging import shared_folder, staged
 
 # Bytes of text in a block, and bytes of it that are looked up at once.
-BLOCK_BYTES = 1 << 26
-BYTES_AT_ONCE = 1 << 21
+BLOCK_BYTES = 1 << 25
+BYTES_AT_ONCE = 1 << 20
 END = b"\n"
 
 # One binary choice in one context. ``node`` is the byte's bits so far after a leading 1.
@@ -183,16 +183,17 @@ def byte_model(counts: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _in_chunks(texts: list[bytes]) -> Iterator[slice]:
-    """Parts of the list with about BYTES_AT_ONCE bytes each."""
-    first = size = 0
-    for i, text in enumerate(texts):
-        size += len(text) + 1
+def _in_parts(texts: pa.ChunkedArray) -> Iterator[list[bytes]]:
+    """The texts in lists of about BYTES_AT_ONCE bytes each."""
+    part, size = [], 0
+    for text in texts.cast(pa.binary()):
+        part.append(text.as_py())
+        size += len(part[-1])
         if size >= BYTES_AT_ONCE:
-            yield slice(first, i + 1)
-            first, size = i + 1, 0
-    if first < len(texts):
-        yield slice(first, len(texts))
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -200,13 +201,12 @@ def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return different, np.bincount(at, np.concatenate(counts), len(different)).astype(np.int64)
 
 
-def _counts_of(texts: list[bytes], training: list[bool], depth: int) -> tuple[np.ndarray, np.ndarray, Counter]:
+def _counts_of(texts: pa.ChunkedArray, training: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray, Counter]:
     """Different grams and words of the texts, with how often each occurs in the training ones."""
     grams, counts, words, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], Counter(), 0
     for learn in (True, False):
-        chosen = [t for t, own in zip(texts, training) if own == learn]
-        for part in _in_chunks(chosen):
-            lists = [plain_words(t) for t in chosen[part]]
+        for part in _in_parts(texts.filter(training if learn else pc.invert(training))):
+            lists = [plain_words(t) for t in part]
             every = chain.from_iterable(lists)
             words.update(every if learn else dict.fromkeys(every, 0))
             words[END] += len(lists) * learn
@@ -214,16 +214,12 @@ def _counts_of(texts: list[bytes], training: list[bool], depth: int) -> tuple[np
             grams.append(gram)
             counts.append(n * learn)
             held += len(gram)
-            if held > BYTES_AT_ONCE:
+            if held > 2 * BYTES_AT_ONCE:
                 (gram, n), held = _merged(grams, counts), 0
                 grams, counts = [gram], [n]
     return *_merged(grams, counts), words
 
 
-def _binary(column: pa.ChunkedArray) -> list[bytes]:
-    return column.cast(pa.binary()).to_pylist()
-
-
 def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: how probable its text is, after learning from the rows where ``training`` holds.
 
@@ -242,7 +238,8 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
     ).withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
 
     def count(key: tuple, table: pa.Table) -> pa.Table:
-        gram, n, words = _counts_of(_binary(table["text"]), table["training"].to_pylist(), depth)
+        gram, n, words = _counts_of(table["text"], table["training"], depth)
+        pa.default_memory_pool().release_unused()
         return pa.table({
             "block": pa.repeat(key[0], len(gram) + len(words)),
             "gram": pa.chunked_array([pa.array(gram), pa.repeat(pa.scalar(-1, pa.int64()), len(words))]),
@@ -250,28 +247,32 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
             "n": pa.chunked_array([pa.array(n), pa.array(list(words.values()), pa.int64())]),
         })
 
-    # Rows of grams have an empty word, and rows of words have gram -1.
+    # Rows of grams have an empty word, and rows of words have gram -1. A block has one row at most for each.
+    same = Window.partitionBy("gram", "word")
+    asked = texts.groupBy("block").applyInArrow(count, "block long, gram long, word binary, n long")
     folder = shared_folder(docs.sparkSession, "contents")
-    texts.groupBy("block").applyInArrow(count, "block long, gram long, word binary, n long").write.parquet(folder)
-    asked = docs.sparkSession.read.parquet(folder)
-    of_words = asked.where("gram = -1").groupBy("word").agg(F.sum("n").alias("n"))
-    train_tokens, train_words = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    of_grams = byte_model(asked.where("gram >= 0").groupBy("gram").agg(F.sum("n").alias("n")), depth)
-    answers = asked.where("gram >= 0").drop("n").join(of_grams, "gram").select("block", "gram", "word", "score", F.lit(0).cast("long").alias("n")).union(
-        asked.where("gram = -1").drop("n").join(of_words, "word").select("block", "gram", "word", F.lit(0.0), "n")
+    asked.select(
+        "block", "gram", "word", F.sum("n").over(same).alias("n"), (F.row_number().over(same.orderBy("block")) == 1).alias("first")
+    ).write.parquet(folder)
+    counted = docs.sparkSession.read.parquet(folder)
+    of_words, of_grams = counted.where("gram = -1"), counted.where("gram >= 0")
+    train_tokens, train_words = of_words.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    model = byte_model(of_grams.where("first").select("gram", "n"), depth)
+    answers = of_words.select("block", "gram", "word", "n", F.lit(0.0).alias("score")).union(
+        of_grams.select("block", "gram").join(model, "gram").select("block", "gram", F.lit(b""), F.lit(0).cast("long"), "score")
     )
 
     result = pa.schema([("doc_id", docs.select(doc_id).limit(0).toArrow().schema.field(0).type), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("log_counts", pa.float64()), ("score", pa.float64()), ("n_bytes", pa.int64())])
 
     def score(table: pa.Table, values: pa.Table) -> pa.Table:
-        of_grams = values.filter(pc.greater_equal(values["gram"], 0)).sort_by("gram")
+        of_grams = values.select(["gram", "score"]).filter(pc.greater_equal(values["gram"], 0)).sort_by("gram")
         grams, scores = of_grams["gram"].to_numpy(), of_grams["score"].to_numpy()
-        of_words = values.filter(pc.less(values["gram"], 0))
+        of_words = values.select(["word", "n"]).filter(pc.less(values["gram"], 0))
         place = {word: i for i, word in enumerate(of_words["word"].to_pylist())}
         seen = of_words["n"].to_numpy()
-        texts, parts = _binary(table["text"]), []
-        for part in _in_chunks(texts):
-            lists = [[*plain_words(t), END] for t in texts[part]]
+        parts = []
+        for part in _in_parts(table["text"]):
+            lists = [[*plain_words(t), END] for t in part]
             lines = [b" ".join(words[:-1]) + END for words in lists]
             sizes, lengths = np.array([*map(len, lists)]), np.array([*map(len, lines)])
             n = seen[np.fromiter(map(place.__getitem__, chain.from_iterable(lists)), np.int64, sizes.sum())]
@@ -282,6 +283,7 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
             value[order] = scores[np.searchsorted(grams, codes[order])]
             parts.append((sizes, np.add.reduceat(n > 0, first_word, dtype=np.int64), np.add.reduceat(np.log10(n + 1.0), first_word), np.add.reduceat(value, first_byte), lengths))
         measures = [np.concatenate(column) for column in zip(*parts)]
+        pa.default_memory_pool().release_unused()  # a worker waits for its next block with little memory
         return pa.table([table["doc_id"], table["training"], *map(pa.array, measures)], result)
 
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
