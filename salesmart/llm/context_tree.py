@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from salesmart.llm.staging import shared_folder, staged
 
 # Bytes of text in a block, and bytes of it that are looked up at once.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 5 << 22
 BYTES_AT_ONCE = 1 << 20
 END = b"\n"
 
