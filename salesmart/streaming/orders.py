@@ -29,7 +29,7 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -59,7 +59,7 @@ def stream_fact_sales(
     def apply(batch: DataFrame, batch_id: int) -> None:
         load_fact(wh, batch, customers, archive_path, run_date, f"batch-{batch_id:09d}", replace=True)
 
-    _run(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)
+    run_batches(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)
     return wh.read(S.FACT_SALES.name, S.FACT_SALES.schema)
 
 
@@ -121,7 +121,7 @@ def stream_extract_monitor(
         wh.append("ExtractMonitorState", new_state, f"b{batch_id:09d}")
         wh.append("ExtractMonitor", rows, f"b{batch_id:09d}")
 
-    _run(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)
+    run_batches(read_extract_stream(spark, landing_dir, files_per_trigger), apply, checkpoint, available_now)
     return wh.read_log("ExtractMonitor", S_MONITOR).drop("part")
 
 
