@@ -29,7 +29,9 @@ from salesmart.llm.staging import shared_folder, staged
 
 # Bytes of text in a block, and bytes of it that are looked up at once.
 BLOCK_BYTES = 5 << 22
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 19
+# Rows that a worker hands back at once.
+ROWS_AT_ONCE = 1 << 14
 END = b"\n"
 
 # One binary choice in one context. ``node`` is the byte's bits so far after a leading 1.
@@ -196,28 +198,32 @@ def _in_parts(texts: pa.ChunkedArray) -> Iterator[list[bytes]]:
         yield part
 
 
+# Words stay in Arrow's memory, as Python's own objects take ten times as much.
+_WORD_COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64())])
+
+
 def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     different, at = np.unique(np.concatenate(grams), return_inverse=True)
     return different, np.bincount(at, np.concatenate(counts), len(different)).astype(np.int64)
 
 
-def _counts_of(texts: pa.ChunkedArray, training: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray, Counter]:
+def _counts_of(texts: pa.ChunkedArray, training: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """Different grams and words of the texts, with how often each occurs in the training ones."""
-    grams, counts, words, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], Counter(), 0
+    grams, counts, words, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [_WORD_COUNTS.empty_table()], 0
     for learn in (True, False):
         for part in _in_parts(texts.filter(training if learn else pc.invert(training))):
             lists = [plain_words(t) for t in part]
-            every = chain.from_iterable(lists)
-            words.update(every if learn else dict.fromkeys(every, 0))
-            words[END] += len(lists) * learn
-            gram, n = np.unique(contexts_of([b" ".join(found) + END for found in lists], depth), return_counts=True)
+            found = Counter(chain.from_iterable(lists))
+            found[END] = len(lists)
+            words.append(pa.table([list(found), [n * learn for n in found.values()]], _WORD_COUNTS))
+            gram, n = np.unique(contexts_of([b" ".join(words_of) + END for words_of in lists], depth), return_counts=True)
             grams.append(gram)
             counts.append(n * learn)
             held += len(gram)
-            if held > 2 * BYTES_AT_ONCE:
+            if held > BYTES_AT_ONCE:
                 (gram, n), held = _merged(grams, counts), 0
                 grams, counts = [gram], [n]
-    return *_merged(grams, counts), words
+    return *_merged(grams, counts), pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("n", "sum")])
 
 
 def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,12 +246,13 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
     def count(key: tuple, table: pa.Table) -> pa.Table:
         gram, n, words = _counts_of(table["text"], table["training"], depth)
         pa.default_memory_pool().release_unused()
-        return pa.table({
+        counted = pa.table({
             "block": pa.repeat(key[0], len(gram) + len(words)),
             "gram": pa.chunked_array([pa.array(gram), pa.repeat(pa.scalar(-1, pa.int64()), len(words))]),
-            "word": pa.chunked_array([pa.repeat(pa.scalar(b"", pa.binary()), len(gram)), pa.array(list(words), pa.binary())]),
-            "n": pa.chunked_array([pa.array(n), pa.array(list(words.values()), pa.int64())]),
+            "word": pa.chunked_array([pa.repeat(pa.scalar(b"", pa.binary()), len(gram)), *words["word"].chunks]),
+            "n": pa.chunked_array([pa.array(n), *words["n_sum"].chunks]),
         })
+        return pa.Table.from_batches(counted.to_batches(ROWS_AT_ONCE), counted.schema)
 
     # Rows of grams have an empty word, and rows of words have gram -1. A block has one row at most for each.
     same = Window.partitionBy("gram", "word")
@@ -268,14 +275,14 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
         of_grams = values.select(["gram", "score"]).filter(pc.greater_equal(values["gram"], 0)).sort_by("gram")
         grams, scores = of_grams["gram"].to_numpy(), of_grams["score"].to_numpy()
         of_words = values.select(["word", "n"]).filter(pc.less(values["gram"], 0))
-        place = {word: i for i, word in enumerate(of_words["word"].to_pylist())}
+        known_words = of_words["word"].combine_chunks()
         seen = of_words["n"].to_numpy()
         parts = []
         for part in _in_parts(table["text"]):
             lists = [[*plain_words(t), END] for t in part]
             lines = [b" ".join(words[:-1]) + END for words in lists]
             sizes, lengths = np.array([*map(len, lists)]), np.array([*map(len, lines)])
-            n = seen[np.fromiter(map(place.__getitem__, chain.from_iterable(lists)), np.int64, sizes.sum())]
+            n = seen[pc.index_in(pa.array(chain.from_iterable(lists), pa.binary()), known_words).to_numpy()]
             first_word, first_byte = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
             codes = contexts_of(lines, depth)
             order = np.argsort(codes)
