@@ -58,3 +58,14 @@ def test_one_batch_gives_the_same_days(spark):
     rows = stream_daily_sales_close(spark, landing, wh, checkpoint, files_per_trigger=100).collect()
     assert {tuple(r) for r in rows} == PUBLISHED
     assert sorted(r.SalesOrderID for r in read_late_orders(wh).collect()) == LATE
+
+
+def test_an_extract_of_several_files_is_one_batch(spark):
+    landing, root, checkpoint = _folders()
+    wh = Warehouse(spark, root)
+    for day in range(0, len(EXTRACTS), 2):
+        for extract in reversed(EXTRACTS[day : day + 2]):  # files of one delivery come in any order
+            _arrive(spark, landing, [[row] for row in extract])
+        rows = stream_daily_sales_close(spark, landing, wh, checkpoint, files_per_trigger=None).collect()
+    assert {tuple(r) for r in rows} == PUBLISHED
+    assert sorted(r.SalesOrderID for r in read_late_orders(wh).collect()) == LATE
