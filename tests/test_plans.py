@@ -129,3 +129,32 @@ def test_heavy_accounts_read_the_fact_once(spark):
     assert "ReusedExchange" in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "sales_order_header" in line]
     assert scans and all("TotalDue" not in s and "Comment" not in s for s in scans)
+
+
+def test_stored_view_shuffles_fact_rows_once(spark):
+    import contextlib
+    import datetime as dt
+    import io
+    import re
+
+    from salesmart.plans import gold
+    from salesmart.plans.model import SilverModel
+    from salesmart.sources.bronze import read_all_bronze
+
+    bronze = read_all_bronze(spark, data_dir("sf0.001"))
+    tables = SilverModel(bronze, dt.date(2025, 3, 4)).tables()
+    tables["FactSales"] = spark.createDataFrame(tables["FactSales"].collect(), tables["FactSales"].schema)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        large = {name: df.limit(0) if name in ("DimShipMethod", "DimTerritory") else df for name, df in tables.items()}
+        view = gold.publish_full_view(spark, large, "ShuffledOnce")
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            view.explain("formatted")
+        widths = [int(n) for n in re.findall(r"Exchange\nInput \[(\d+)\]", plan.getvalue())]
+        assert sum(n >= len(tables["FactSales"].columns) for n in widths) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shown, expected = gold.publish_full_view(spark, tables, "ShuffledOnce"), gold.full_view(tables)
+    assert shown.dtypes == expected.dtypes
+    assert sorted(map(repr, shown.collect())) == sorted(map(repr, expected.collect()))
