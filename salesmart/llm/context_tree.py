@@ -226,6 +226,19 @@ def _counts_of(texts: pa.ChunkedArray, training: pa.ChunkedArray, depth: int) ->
     return *_merged(grams, counts), pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("n", "sum")])
 
 
+def counts_of_words(words: pa.Array, known: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The count of each word, from the different ``known`` words, which hold them all.
+
+    Known words are looked up among the few different ones of ``words``, not the other way round, as a lookup
+    table of all known words takes longer to build than to use.
+    """
+    encoded = words.dictionary_encode()
+    at = pc.index_in(known, encoded.dictionary)
+    found = np.empty(len(encoded.dictionary), np.int64)
+    found[at.drop_null().to_numpy()] = counts[at.is_valid().to_numpy(zero_copy_only=False)]
+    return found[encoded.indices.to_numpy()]
+
+
 def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: how probable its text is, after learning from the rows where ``training`` holds.
 
@@ -282,7 +295,7 @@ def score_documents(docs: DataFrame, training: Column, depth: int = 5, doc_id: s
             lists = [[*plain_words(t), END] for t in part]
             lines = [b" ".join(words[:-1]) + END for words in lists]
             sizes, lengths = np.array([*map(len, lists)]), np.array([*map(len, lines)])
-            n = seen[pc.index_in(pa.array(chain.from_iterable(lists), pa.binary()), known_words).to_numpy()]
+            n = counts_of_words(pa.array(chain.from_iterable(lists), pa.binary()), known_words, seen)
             first_word, first_byte = np.cumsum(sizes) - sizes, np.cumsum(lengths) - lengths
             codes = contexts_of(lines, depth)
             order = np.argsort(codes)

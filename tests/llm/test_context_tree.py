@@ -5,10 +5,12 @@ from fractions import Fraction
 from functools import lru_cache
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm.context_tree import score_documents
+from salesmart.llm.context_tree import counts_of_words, score_documents
 
 SCHEMA = "doc_id long, text string, part string, score double"
 ROWS = [
@@ -89,3 +91,8 @@ def test_long_text_is_scored_like_its_start_and_rest_together(spark):
     rows = {r.doc_id: r for r in score_documents(frame, F.col("part") == "a").collect()}
     assert rows[1].n_tokens == rows[1].n_known == rows[1].train_tokens == 800_001
     assert rows[1].bits_per_byte < 2 and rows[2].score > rows[2].base_score - 3
+
+
+def test_counts_of_words_that_repeat():
+    known, counts = pa.array([b"cat", b"\n", b"the", b"", b"zebra"]), np.array([3, 9, 0, 4, 7])
+    assert counts_of_words(pa.array([b"the", b"zebra", b"the", b"\n", b"cat"]), known, counts).tolist() == [0, 7, 0, 9, 3]
