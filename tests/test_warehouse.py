@@ -260,3 +260,14 @@ def test_extract_monitor_resumes_after_a_stop(spark):
     whole_wh, _ = _fresh(spark)
     whole = _rows(stream_extract_monitor(spark, all_files, whole_wh, tempfile.mkdtemp(prefix="ckpt-"), files_per_trigger=3))
     assert resumed == whole
+
+
+def test_reading_a_log_shuffles_none_of_its_rows(spark):
+    wh, _ = _fresh(spark)
+    wh.append("Seen", spark.range(1000), "a")
+    wh.append("Seen", spark.range(5), "b")
+    wh.append("Seen", spark.range(7), "b")  # finished before, so it adds nothing
+    log = wh.read_log("Seen", "id bigint, part string").where("part = 'a'")
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(attempt" not in plan
+    assert log.count() == 1000 and wh.read_log("Seen", "id bigint, part string").count() == 1005
