@@ -76,8 +76,8 @@ def test_command_line_runs_a_job(tmp_path):
     assert pq.read_table(str(out)).column_names == ["StoreID", "StoreName", "orders", "revenue"]
 
 
-def test_hot_customer_is_split_across_tasks(spark):
-    """One customer holding a third of the orders: the join's hot partition is split."""
+def test_hot_customer_is_split_across_tasks(spark, tmp_path):
+    """One customer holding a third of the orders: the join's hot partition is split, also for stored customers."""
     from pyspark.sql import functions as F
 
     from salesmart.plans.silver import order_customer_join
@@ -108,12 +108,14 @@ def test_hot_customer_is_split_across_tasks(spark):
             F.col("id").alias("CustomerID"), F.col("id").alias("PersonID"), F.lit(None).cast("bigint").alias("StoreID"),
             F.lit(1).alias("TerritoryID"), F.concat(F.lit("AC"), F.col("id")).alias("AccountNumber"),
         ).where((F.col("CustomerID") == 7) | (F.col("CustomerID") >= 1000))
-        joined = order_customer_join(orders, customers)
-        rows = joined.collect()
-        assert len(rows) == n and sum(1 for r in rows if r.PersonID == 7) == n // 3
-        plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "isFinalPlan=true" in plan
-        assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
+        customers.write.parquet(str(tmp_path / "customers"))
+        for given in (customers, spark.read.parquet(str(tmp_path / "customers"))):
+            joined = order_customer_join(orders, given)
+            rows = joined.collect()
+            assert len(rows) == n and sum(1 for r in rows if r.PersonID == 7) == n // 3
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "isFinalPlan=true" in plan
+            assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
     finally:
         for k, v in old.items():
             if v is None:
